@@ -15,6 +15,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _value_counts(df: DataFrame, keys: Sequence[str], value: str, nulls: bool) -> DataFrame:
@@ -34,6 +35,14 @@ def _with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataF
     )
 
 
+def _sum_type(df: DataFrame, value: str) -> str:
+    """Type for an exact sum of ``value``: a decimal as wide as ``sum`` gives, so division keeps 18 places."""
+    dtype = df.schema[value].dataType
+    if isinstance(dtype, T.DecimalType):
+        return f"decimal({min(38, dtype.precision + 10)},{dtype.scale})"
+    return dtype.simpleString() if isinstance(dtype, T.DoubleType | T.FloatType) else "long"
+
+
 def band_means(df: DataFrame, keys: Sequence[str], value: str, bands: dict[str, tuple[int, int]],
                count_name: str = "num_records", mean_name: str | None = None) -> DataFrame:
     """Per group: row count and, per band, the mean of values numbered inside the band.
@@ -46,16 +55,18 @@ def band_means(df: DataFrame, keys: Sequence[str], value: str, bands: dict[str,
     non-null values.
     """
     pos = _with_positions(_value_counts(df, keys, value, nulls=True), keys, value)
+    total_type = _sum_type(df, value)
     aggs = [F.max("_n").alias(count_name)]
     if mean_name is not None:
         present = F.sum(F.when(F.col(value).isNotNull(), F.col("_c")))
-        aggs.append(F.when(present > 0, F.sum(F.col(value) * F.col("_c")) / present).alias(mean_name))
+        total = F.sum(F.col(value) * F.col("_c")).cast(total_type)
+        aggs.append(F.when(present > 0, total / present).alias(mean_name))
     for name, (lo, hi) in bands.items():
         first = F.call_function("div", F.col("_n") * lo + 99, F.lit(100))
         last = F.call_function("div", F.col("_n") * hi, F.lit(100))
         overlap = F.greatest(F.least(F.col("_end"), last) - F.greatest(F.col("_start"), first) + 1, F.lit(0))
         weight = F.when(F.col(value).isNotNull(), overlap).otherwise(F.lit(0))
-        total = F.sum(F.col(value) * weight)
+        total = F.sum(F.col(value) * weight).cast(total_type)
         rows = F.sum(weight)
         aggs.append(F.when(rows > 0, total / rows).alias(name))
     return pos.groupBy(*keys).agg(*aggs)
