@@ -30,7 +30,8 @@ def project_bernoulli(players: DataFrame, role: str, stat: str, metric: str, gam
     p = players.filter(F.col("position") == role).select("player_id", "name", _rate(stat).alias("rate_per_game"))
     return p.select(
         "player_id", "name", "rate_per_game",
-        (F.lit(float(games)) * F.least(F.lit(1.0), F.col("rate_per_game"))).alias("expected"),
+        F.when(F.col("rate_per_game").isNotNull(),
+               F.lit(float(games)) * F.least(F.lit(1.0), F.col("rate_per_game"))).alias("expected"),
         bernoulli_count("rate_per_game", "player_id", seed, metric, games).cast("int").alias("sampled"),
     )
 

@@ -584,7 +584,8 @@ def _bernoulli(role: str, stat: str, metric: str) -> str:
     return f"""WITH {PLAYERS},
 r AS (SELECT player_id, name, {_rate(stat)} AS rate_per_game FROM p WHERE position = '{role}'),
 d AS (SELECT player_id, g FROM r, range(1, 33) t(g))
-SELECT r.player_id, r.name, r.rate_per_game, 32 * least(1.0, r.rate_per_game) AS expected,
+SELECT r.player_id, r.name, r.rate_per_game,
+  CASE WHEN r.rate_per_game IS NOT NULL THEN 32 * least(1.0, r.rate_per_game) END AS expected,
   CASE WHEN r.rate_per_game IS NULL THEN NULL ELSE
     CAST((SELECT count(*) FROM d WHERE d.player_id = r.player_id AND {_draw(metric).replace('player_id', 'd.player_id')} < r.rate_per_game) AS INTEGER)
   END AS sampled
