@@ -20,10 +20,13 @@ from fieldfare.functions.buckets import (
 from fieldfare.functions.calendar import derive_calendar, differs, lead_days, month_name, weekday_name
 from fieldfare.functions.draws import (
     bernoulli_count,
-    poisson_mean_draws,
+    checked_poisson_rate,
+    poisson_cdf,
+    poisson_draw_total,
     poisson_quantile,
     rate_per_period,
     uniform_draw,
+    uniform_draws,
 )
 from fieldfare.functions.exact import (
     exact_mean,
@@ -62,12 +65,15 @@ __all__ = [
     "month_name",
     "narrow",
     "percent_of",
-    "poisson_mean_draws",
+    "checked_poisson_rate",
+    "poisson_cdf",
+    "poisson_draw_total",
     "poisson_quantile",
     "rate_per_period",
     "scaled_ratio",
     "season_of",
     "ticket_type",
     "uniform_draw",
+    "uniform_draws",
     "weekday_name",
 ]

@@ -45,40 +45,52 @@ def bernoulli_count(rate: str | Column, key: str | Column, seed: int, metric: st
     return F.when(r.isNotNull(), hits)
 
 
-def poisson_quantile(mean: Column, u: Column) -> Column:
-    """Smallest k >= 0 whose Poisson(mean) cumulative probability reaches ``u``.
+def _poisson_upper(mean: Column) -> Column:
+    return F.ceil(mean + F.sqrt(mean) * 10 + 10).cast("int")
 
-    An inverse-CDF fold over k = 0..K with K = mean + 10*sqrt(mean) + 10, far in
-    the tail.  If rounding keeps the cumulative sum below ``u``, K is returned.
+
+def poisson_cdf(mean: Column) -> Column:
+    """Cumulative Poisson(mean) probabilities for k = 0..K, K = mean + 10*sqrt(mean) + 10.
+
+    Built by the recurrence p(k) = p(k-1) * mean / k, far into the tail.
     """
-    upper = F.ceil(mean + F.sqrt(mean) * 10 + 10).cast("int")
-    start = F.struct(
-        F.lit(-1).alias("k"),
-        F.exp(-mean).alias("pmf"),
-        F.exp(-mean).alias("cdf"),
-    )
+    start = F.struct(F.exp(-mean).alias("pmf"), F.array(F.exp(-mean)).alias("cdf"))
 
     def step(acc: Column, k: Column) -> Column:
-        found = acc["k"] >= 0
-        pmf_k = F.when(k == 0, acc["pmf"]).otherwise(acc["pmf"] * mean / k)
-        cdf_k = F.when(k == 0, acc["cdf"]).otherwise(acc["cdf"] + pmf_k)
-        return F.struct(
-            F.when(found, acc["k"]).when(cdf_k >= u, k).otherwise(F.lit(-1)).alias("k"),
-            pmf_k.alias("pmf"),
-            cdf_k.alias("cdf"),
-        )
+        pmf_k = acc["pmf"] * mean / k
+        return F.struct(pmf_k.alias("pmf"), F.concat(acc["cdf"], F.array(F.element_at(acc["cdf"], -1) + pmf_k)).alias("cdf"))
+
+    return F.aggregate(F.sequence(F.lit(1), _poisson_upper(mean)), start, step)["cdf"]
+
+
+def poisson_quantile(cdf: Column, u: Column) -> Column:
+    """Smallest k whose cumulative probability in ``cdf`` reaches ``u`` (the last k if none does).
+
+    The cumulative probabilities never decrease, so that k is the number of
+    entries still below ``u``.
+    """
+    below = F.size(F.filter(cdf, lambda c: c < u))
+    return F.least(below, F.size(cdf) - 1)
 
-    folded = F.aggregate(F.sequence(F.lit(0), upper), start, step)
-    return F.when(folded["k"] >= 0, folded["k"]).otherwise(upper)
 
+def uniform_draws(seed: int, metric: str, key: str | Column, trials: int) -> Column:
+    """The draws for indexes 1..trials as one array column."""
+    return F.transform(F.sequence(F.lit(1), F.lit(trials)), lambda g: uniform_draw(seed, metric, key, g))
 
-def poisson_mean_draws(rate: str | Column, key: str | Column, seed: int, metric: str, trials: int) -> Column:
-    """Mean of ``trials`` Poisson draws at ``rate`` (double); null when rate is null."""
+
+def poisson_draw_total(cdf: str | Column, draws: str | Column) -> Column:
+    """Sum of the Poisson draws read off a cumulative distribution, one per uniform draw (long).
+
+    Pass both as columns already computed (see :func:`poisson_cdf` and
+    :func:`uniform_draws`) so each is evaluated once per row; null when
+    ``cdf`` is null.
+    """
+    c, d = _col(cdf), _col(draws)
+    total = F.aggregate(d, F.lit(0).cast("long"), lambda acc, u: acc + poisson_quantile(c, u).cast("long"))
+    return F.when(c.isNotNull(), total)
+
+
+def checked_poisson_rate(rate: str | Column) -> Column:
+    """The rate, failing the query for rates above 700 where exp(-rate) nears underflow."""
     r = _col(rate)
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.lit(trials)),
-        F.lit(0).cast("long"),
-        lambda acc, g: acc + poisson_quantile(r, uniform_draw(seed, metric, key, g)).cast("long"),
-    )
-    checked = F.when(r > F.lit(MAX_POISSON_RATE), F.raise_error(F.lit("Poisson rate above 700"))).otherwise(total)
-    return F.when(r.isNotNull(), checked)
+    return F.when(r > F.lit(MAX_POISSON_RATE), F.raise_error(F.lit("Poisson rate above 700"))).otherwise(r)

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfare.functions.draws import bernoulli_count, poisson_mean_draws, rate_per_period
+from fieldfare.functions.draws import (
+    bernoulli_count,
+    checked_poisson_rate,
+    poisson_cdf,
+    poisson_draw_total,
+    rate_per_period,
+    uniform_draws,
+)
 from fieldfare.functions.exact import half_away_quotient
 
 GAMES = 32
@@ -40,7 +47,11 @@ def project_poisson(players: DataFrame, role: str, stat: str, metric: str, games
                     seed: int = SEED) -> DataFrame:
     """Any number of events per game: ``sampled`` is the mean of Poisson draws, to 2 places."""
     p = players.filter(F.col("position") == role).select("player_id", "name", _rate(stat).alias("rate_per_game"))
-    total = poisson_mean_draws("rate_per_game", "player_id", seed, metric, games)
+    # The distribution and the draws are columns of their own, each computed once per player.
+    p = p.withColumn("_cdf", poisson_cdf(checked_poisson_rate("rate_per_game"))).withColumn(
+        "_u", uniform_draws(seed, metric, "player_id", games)
+    )
+    total = poisson_draw_total("_cdf", "_u")
     return p.select(
         "player_id", "name", "rate_per_game", F.col("rate_per_game").alias("expected"),
         (half_away_quotient(total * 100, F.lit(games)) / F.lit(100.0)).alias("sampled"),
