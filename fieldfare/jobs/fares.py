@@ -47,7 +47,9 @@ def load_fare_quotes(spark: SparkSession, source: str, fares_root: str) -> DataF
     dropped or altered.  Returns the published table.
     """
     feed = read_feed(spark, source)
-    unique = feed.dropDuplicates(["quote_id"])
+    # Rebalancing on the partition column lets adaptive execution size the
+    # files: a day's rows share files, and a heavy day is split across tasks.
+    unique = feed.dropDuplicates(["quote_id"]).hint("rebalance", FARES_PARTITION)
     write_snapshot(unique, fares_root, partition_by=[FARES_PARTITION])
     return read_snapshot(spark, fares_root, FARE_QUOTES_SCHEMA)
 
