@@ -612,6 +612,26 @@ SELECT r.player_id, r.name, r.rate AS rate_per_game, r.rate AS expected,
 FROM r LEFT JOIN t USING (player_id)"""
 
 
+FARES_BY_ALLIANCE = f"""WITH {UNIQUE}, {ECONOMY},
+l AS (SELECT e.airline_code, e.base_fare,
+        CASE WHEN e.airline_code IS NULL THEN 'unknown carrier'
+             WHEN instr(e.airline_code, '||') > 0 THEN 'multiple carriers'
+             WHEN c.airline_code IS NULL THEN 'unknown carrier'
+             WHEN c.alliance IS NULL THEN 'unaligned'
+             ELSE c.alliance END AS alliance
+      FROM e LEFT JOIN carriers c ON c.airline_code = e.airline_code)
+SELECT alliance, count(DISTINCT airline_code) AS num_carrier_codes, count(*) AS num_records, {STATS}
+FROM l GROUP BY 1"""
+
+HUB_ROUTE_FARES = f"""WITH {UNIQUE}, {ECONOMY},
+l AS (SELECT e.origin, e.destination, e.base_fare,
+        (CASE WHEN o.is_hub IS NULL THEN 'unknown' WHEN o.is_hub THEN 'hub' ELSE 'non-hub' END) || ' to ' ||
+        (CASE WHEN d.is_hub IS NULL THEN 'unknown' WHEN d.is_hub THEN 'hub' ELSE 'non-hub' END) AS route_type
+      FROM e LEFT JOIN airports o ON o.airport_code = e.origin LEFT JOIN airports d ON d.airport_code = e.destination)
+SELECT route_type, count(DISTINCT (origin, destination)) AS num_routes, count(*) AS num_records, {STATS}
+FROM l GROUP BY 1"""
+
+
 BY_QUERY: dict[str, str] = {
     "fare_overview": FARE_OVERVIEW,
     "cabin_mix": CABIN_MIX,
@@ -651,6 +671,8 @@ BY_QUERY: dict[str, str] = {
     "route_cabin_fare_quartiles": ROUTE_CABIN_FARE_QUARTILES,
     "airline_route_share": AIRLINE_ROUTE_SHARE,
     "quote_arrival_lag": QUOTE_ARRIVAL_LAG,
+    "fares_by_alliance": FARES_BY_ALLIANCE,
+    "hub_route_fares": HUB_ROUTE_FARES,
     "validate_fare_quotes": VALIDATE_FARE_QUOTES,
     "load_fare_quotes": LOAD_FARE_QUOTES,
     "stream_fare_ingest": LOAD_FARE_QUOTES,

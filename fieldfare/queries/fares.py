@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfare.plans import approx, fares, quality, regression
+from fieldfare.plans import approx, fares, network, quality, regression
 from fieldfare.sources.quotes import read_fare_quotes
+from fieldfare.sources.readers import read_table
 
 
 def fare_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,3 +227,18 @@ def approx_daily_distinct_quotes(spark: SparkSession, tables_dir: str) -> DataFr
 def fare_factor_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares effects of window, stops, weekday and refundability on economy fares."""
     return regression.fare_factor_regression(spark, read_fare_quotes(spark, tables_dir))
+
+
+def fares_by_alliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Economy fares per carrier alliance, using the carrier table."""
+    return network.fares_by_alliance(read_fare_quotes(spark, tables_dir), read_table(spark, tables_dir, "carriers"))
+
+
+def hub_route_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Economy fares by the hub status of each end of the route, using the airport table."""
+    return network.hub_route_fares(read_fare_quotes(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+def fares_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Economy fares per great-circle route-distance band, using the airport table."""
+    return network.fares_by_distance(read_fare_quotes(spark, tables_dir), read_table(spark, tables_dir, "airports"))
