@@ -23,6 +23,10 @@ operation and nothing is collected to the driver:
    ``(pool, role, cost)`` at the end.
 4. **Roles combined.**  Joined one role at a time on the pool, dropping
    totals over the budget and keeping the best squad per ``(pool, cost)``.
+
+After steps 3 and 4 only the cost frontier survives: a state that costs more
+than another of its key without scoring more is dropped, which is exact and
+keeps every table to a few rows per pool.
 5. **Best squad** per pool, exploded to one row per player.
 
 Costs must be non-negative integers (the budget prunes partial totals).
@@ -57,7 +61,11 @@ def prune_candidates(candidates: DataFrame, quotas: dict[str, int], max_cost: in
         & (F.col("cost") <= max_cost)
     ).withColumn("_k", _quota_of(quotas))
     per_cost = Window.partitionBy("pool_id", "role", "cost").orderBy(F.desc("score"), F.asc("player_id"))
-    top = c.withColumn("_r", F.row_number().over(per_cost)).filter(F.col("_r") <= F.col("_k"))
+    # The literal bound lets Spark keep only the top rows of each group in every
+    # task before the shuffle, so a crowded (pool, role, cost) never moves whole.
+    top = c.withColumn("_r", F.row_number().over(per_cost)).filter(
+        (F.col("_r") <= max(quotas.values())) & (F.col("_r") <= F.col("_k"))
+    )
 
     # Ordered by cost, then score descending, then id: every row that beats a
     # candidate comes before it, and a row before it beats it exactly when its
@@ -87,6 +95,20 @@ def prune_candidates(candidates: DataFrame, quotas: dict[str, int], max_cost: in
     )
 
 
+def cost_frontier(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep, per group of ``keys``, only rows that score more than every cheaper row.
+
+    Input holds one row per ``(keys, cost)``.  A row that costs more and scores no
+    more than another of its group can always be swapped for it without losing
+    score or raising cost, so dropping it never changes the best squad at any
+    budget.  A window over one group's distinct costs (at most budget + 1 rows).
+    """
+    cheaper = Window.partitionBy(*keys).orderBy("cost").rowsBetween(Window.unboundedPreceding, -1)
+    marked = df.withColumn("_best_before", F.max("score").over(cheaper))
+    kept = marked.filter(F.col("_best_before").isNull() | (F.col("score") > F.col("_best_before")))
+    return kept.drop("_best_before")
+
+
 def role_subsets(survivors: DataFrame, quotas: dict[str, int]) -> DataFrame:
     """Step 3: per ``(pool, role, cost)`` the best set of exactly ``quota`` players.
 
@@ -113,17 +135,20 @@ def role_subsets(survivors: DataFrame, quotas: dict[str, int]) -> DataFrame:
             (F.col("cost") + F.col("_c")).alias("cost"), (F.col("score") + F.col("_s")).alias("score"),
             F.concat("ids", F.array(F.col("_next"))).alias("ids"),
         )
-        partial = grown.groupBy("pool_id", "role", "_k", "_j", "_last", "cost").agg(
+        best = grown.groupBy("pool_id", "role", "_k", "_j", "_last", "cost").agg(
             F.min(F.struct((-F.col("score")).alias("neg"), F.col("ids").alias("ids"))).alias("_b")
         ).select(
             "pool_id", "role", "_k", "_j", "_last", "cost", (-F.col("_b.neg")).alias("score"), F.col("_b.ids").alias("ids")
         )
+        # Sets ending in the same id extend the same way, so only their cost frontier matters.
+        partial = cost_frontier(best, ["pool_id", "role", "_k", "_j", "_last"])
     every = finished[0]
     for f in finished[1:]:
         every = every.unionByName(f)
-    return every.groupBy("pool_id", "role", "cost").agg(
+    best = every.groupBy("pool_id", "role", "cost").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("ids").alias("ids"))).alias("_b")
     ).select("pool_id", "role", "cost", (-F.col("_b.neg")).alias("score"), F.col("_b.ids").alias("ids"))
+    return cost_frontier(best, ["pool_id", "role"])
 
 
 def squads_by_cost(subsets: DataFrame, role_order: Sequence[str], max_cost: int) -> DataFrame:
@@ -144,9 +169,10 @@ def squads_by_cost(subsets: DataFrame, role_order: Sequence[str], max_cost: int)
                 "pool_id", (F.col("cost") + F.col("_c")).alias("cost"), (F.col("score") + F.col("_s")).alias("score"),
                 F.concat("ids", "_ids").alias("ids"),
             )
-        acc = joined.filter(F.col("cost") <= max_cost).groupBy("pool_id", "cost").agg(
+        best = joined.filter(F.col("cost") <= max_cost).groupBy("pool_id", "cost").agg(
             F.min(F.struct((-F.col("score")).alias("neg"), F.col("ids").alias("ids"))).alias("_b")
         ).select("pool_id", "cost", (-F.col("_b.neg")).alias("score"), F.col("_b.ids").alias("ids"))
+        acc = cost_frontier(best, ["pool_id"])
     return acc
 
 
