@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfare.jobs.tables import read_snapshot, write_snapshot
+from fieldfare.jobs.tables import publish_tables, read_snapshot, write_snapshot
 from fieldfare.plans import fares, quality
 from fieldfare.session import new_run_folder
 from fieldfare.sources.readers import table_path
@@ -63,19 +63,18 @@ def validate_fare_quotes(spark: SparkSession, source: str, quarantine_root: str)
     return read_snapshot(spark, quarantine_root).select("quote_id", "reasons")
 
 
-def fare_analysis_report(spark: SparkSession, source: str, output_root: str) -> DataFrame:
+def fare_analysis_report(spark: SparkSession, source: str, output_root: str, concurrency: int = 8) -> DataFrame:
     """Load the fares table once, run the thirty statements over it and publish each result.
 
     The statements read the de-duplicated table, so none repeats the
-    de-duplicating shuffle.  Returns one row per statement: ``statement,
-    num_rows, path``.
+    de-duplicating shuffle.  They are independent, so up to ``concurrency`` of
+    them are submitted at once from driver threads and the scheduler runs their
+    stages side by side; each still scans only the columns it needs.  Returns
+    one row per statement, in reading order: ``statement, num_rows, path``.
     """
     loaded = load_fare_quotes(spark, source, os.path.join(output_root, "fares"))
-    index = []
-    for name in REPORT_STATEMENTS:
-        result = getattr(fares, name)(loaded, copies=False)
-        path = write_snapshot(result, os.path.join(output_root, name))
-        index.append((name, spark.read.parquet(path).count(), path))
+    statements = {name: getattr(fares, name)(loaded, copies=False) for name in REPORT_STATEMENTS}
+    index = publish_tables(spark, statements, output_root, concurrency)
     return spark.createDataFrame(index, "statement string, num_rows bigint, path string")
 
 

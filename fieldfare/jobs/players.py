@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfare.jobs.tables import read_snapshot, write_snapshot
+from fieldfare.jobs.tables import publish_tables, read_snapshot, write_snapshot
 from fieldfare.operators.aggregates import histogram
 from fieldfare.operators.joins import keep_members
 from fieldfare.plans import players, projections, squads
@@ -31,14 +31,6 @@ def load_player_exports(spark: SparkSession, source: str, players_root: str) ->
     return read_snapshot(spark, players_root, FANTASY_PLAYERS_SCHEMA)
 
 
-def _publish_all(spark: SparkSession, tables: dict[str, DataFrame], output_root: str) -> DataFrame:
-    index = []
-    for name, df in tables.items():
-        path = write_snapshot(df, os.path.join(output_root, name))
-        index.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(index, "table_name string, num_rows bigint, path string")
-
-
 def player_profile_report(spark: SparkSession, source: str, output_root: str) -> DataFrame:
     """Publish the tables behind each profile chart and leader line; return ``table_name, num_rows, path``."""
     raw = read_exports(spark, source)
@@ -60,7 +52,8 @@ def player_profile_report(spark: SparkSession, source: str, output_root: str) ->
         "position_totals_by_pool": players.position_totals_by_pool(table),
         "pool_leaders": players.pool_leaders(table),
     }
-    return _publish_all(spark, tables, output_root)
+    index = publish_tables(spark, tables, output_root)
+    return spark.createDataFrame(index, "table_name string, num_rows bigint, path string")
 
 
 def squad_selection_run(spark: SparkSession, source: str, output_root: str) -> DataFrame:
