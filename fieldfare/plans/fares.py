@@ -598,6 +598,50 @@ def route_lead_time_savings(quotes: DataFrame, copies: bool = True) -> DataFrame
     ).orderBy("route", bucket_position("booking_window", LEAD5))
 
 
+def route_fare_trajectory(quotes: DataFrame, copies: bool = True) -> DataFrame:
+    """Per route and earlier booking window: how the same departures' cheapest fare compares to the last week.
+
+    For every route and departure day, the cheapest economy fare is taken in each
+    five-step window (quotes with a fare, a departure day and a lead time of 0 or
+    more days).  A departure counts for a window when it has a cheapest fare in
+    that window and a positive one in '0-7 days'.  Per ``(route, window)``:
+    ``num_departures``; ``avg_fare_ratio``, the mean over those departures of the
+    window's cheapest fare divided by the last week's, rounded half away from
+    zero to 3 places; ``pct_below_last_week``, the share of them whose window
+    fare was strictly lower.  A ratio under 1 means booking that early paid off
+    for the same flights, which a comparison of window means cannot show.
+
+    One grouped pass per ``(route, departure day)`` folds every window into one
+    row (partial aggregates, so a busy route spreads over its departure days);
+    the rows are then unstacked and grouped per ``(route, window)``.
+    """
+    q = _quotes(quotes, ["origin", "destination", "departure_date", DAYS, FARE], economy=True, copies=copies,
+                where=F.col(FARE).isNotNull() & F.col("departure_date").isNotNull() & (F.col(DAYS) >= 0))
+    windows = list(LEAD5.labels)
+    last = windows.index(LAST_MINUTE)
+    window = bucket_ranges(DAYS, LEAD5)
+    per_departure = q.groupBy(route_label().alias("route"), "departure_date").agg(
+        *[F.min(F.when(window == w, F.col(FARE))).alias(f"_m{i}") for i, w in enumerate(windows)]
+    ).filter(F.col(f"_m{last}") > 0)
+    earlier = F.array(*[
+        F.struct(F.lit(w).alias("booking_window"), F.col(f"_m{i}").alias("_min"))
+        for i, w in enumerate(windows) if i != last
+    ])
+    stacked = per_departure.select("route", F.col(f"_m{last}").alias("_last"), F.inline(earlier)).filter(
+        F.col("_min").isNotNull()
+    )
+    g = stacked.groupBy("route", "booking_window").agg(
+        _count("num_departures"),
+        exact_mean(F.col("_min") / F.col("_last")).alias("_ratio"),
+        F.count(F.when(F.col("_min") < F.col("_last"), F.lit(1))).alias("_below"),
+    )
+    return g.select(
+        "route", "booking_window", "num_departures",
+        F.round("_ratio", 3).cast("decimal(10,3)").alias("avg_fare_ratio"),
+        percent_of("_below", "num_departures").alias("pct_below_last_week"),
+    ).orderBy("route", bucket_position("booking_window", LEAD5))
+
+
 QUARTILES = {"q1_fare": 0.25, "median_fare": 0.5, "q3_fare": 0.75}
 
 

@@ -229,6 +229,11 @@ def fare_factor_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.fare_factor_regression(spark, read_fare_quotes(spark, tables_dir))
 
 
+def route_fare_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.fares.route_fare_trajectory`."""
+    return fares.route_fare_trajectory(read_fare_quotes(spark, tables_dir))
+
+
 def fares_by_alliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Economy fares per carrier alliance, using the carrier table."""
     return network.fares_by_alliance(read_fare_quotes(spark, tables_dir), read_table(spark, tables_dir, "carriers"))
