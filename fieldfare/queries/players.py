@@ -125,6 +125,11 @@ def squad_budget_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return squads.squad_budget_frontier(read_players(spark, tables_dir))
 
 
+def pool_cost_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pool and role, candidates' score per unit of cost and the best-value player."""
+    return squads.pool_cost_efficiency(read_players(spark, tables_dir))
+
+
 def project_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected scoring games of every forward."""
     return projections.project_goals(read_players(spark, tables_dir))
