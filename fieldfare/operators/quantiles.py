@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Accuracy of the trailing quantile sketches: exact up to about this many values per
+# reference, and a rank error of a few tenths of a percent beyond.
+TRAILING_SKETCH_K = 1000
+
+
 def _value_counts(df: DataFrame, keys: Sequence[str], value: str, nulls: bool) -> DataFrame:
     src = df if nulls else df.filter(F.col(value).isNotNull())
     return src.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
@@ -144,3 +149,38 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, points: dic
 def median_of(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Exact interpolated median per group (the mean of the two middle values for an even count)."""
     return exact_quantiles(df, keys, value, {name: 0.5}, count_name="_num_values").drop("_num_values")
+
+
+def trailing_quantiles(df: DataFrame, keys: Sequence[str], day: str, value: str, points: dict[str, float],
+                       days: int, count_name: str = "num_values", k: int = TRAILING_SKETCH_K) -> DataFrame:
+    """Per group and day: quantiles of the bigint ``value`` seen on the ``days`` days before it.
+
+    For day ``d`` of a group the reference values are the group's non-null
+    values on days ``d - days`` to ``d - 1`` (the day itself excluded, so a
+    value is never compared with itself).  One row per group and day that has
+    values of its own and at least one reference value: ``keys, day,
+    count_name`` (the exact number of reference values) and one column per
+    point.
+
+    Each day is summarised by a KLL quantile sketch of accuracy ``k``, built with
+    partial aggregates, and a window over the group's days merges the sketches
+    of each trailing frame.  So the shuffle carries one sketch per group and
+    day, never copies of the rows, and a window partition holds one row per day
+    of a group however many rows the group has.  A quantile ``p`` is a value
+    that occurred; while a reference holds at most ``k`` values it is exactly the
+    value at 1-based position ``max(1, ceil(p * n))`` in ascending order, and
+    beyond that its rank is off by at most about ``1.7 / k ** 0.9`` of ``n``.
+    """
+    src = df.filter(F.col(value).isNotNull() & F.col(day).isNotNull())
+    daily = src.groupBy(*keys, day).agg(
+        F.kll_sketch_agg_bigint(F.col(value).cast("long"), k).alias("_s"), F.count(F.lit(1)).alias("_c")
+    )
+    frame = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(day))).rangeBetween(-days, -1)
+    merged = daily.select(
+        *keys, day, F.kll_merge_agg_bigint("_s", k).over(frame).alias("_m"), F.sum("_c").over(frame).alias(count_name)
+    ).filter(F.col(count_name) > 0)
+    quantiles = [
+        F.when(F.col(count_name) > 0, F.kll_sketch_get_quantile_bigint("_m", F.lit(float(_fraction(p))))).alias(name)
+        for name, p in points.items()
+    ]
+    return merged.select(*keys, day, count_name, *quantiles)

@@ -44,7 +44,7 @@ from fieldfare.functions.exact import (
     percent_of,
 )
 from fieldfare.operators.aggregates import arg_min_by, conditional_mean, count_nulls
-from fieldfare.operators.quantiles import band_means, exact_quantiles, percent_rank_within
+from fieldfare.operators.quantiles import band_means, exact_quantiles, percent_rank_within, trailing_quantiles
 from fieldfare.operators.windows import deviation_from_mean, mean_of_means, rank_within, rolling_mean
 from fieldfare.sources.quotes import is_economy, route_label, unique_quotes
 
@@ -642,6 +642,64 @@ def route_fare_trajectory(quotes: DataFrame, copies: bool = True) -> DataFrame:
     ).orderBy("route", bucket_position("booking_window", LEAD5))
 
 
+# Fare drop alerts: a quote is flagged when it is priced below this share of the
+# same route and cabin's fares over the preceding search days.
+ALERT_POINT = 0.2
+ALERT_LOOKBACK_DAYS = 30
+ALERT_MIN_REFERENCE = 20
+
+
+def fare_reference_lows(quotes: DataFrame, copies: bool = True, point: float = ALERT_POINT,
+                        lookback_days: int = ALERT_LOOKBACK_DAYS) -> DataFrame:
+    """Per route, cabin and search day: the low end of the fares of the preceding search days.
+
+    The reference of a day is the fares of that route and cabin on the
+    ``lookback_days`` search days before it, the day itself excluded (quotes
+    with a fare, a search day and a cabin; each quote once).  Columns:
+    ``origin, destination, cabin_class, search_date, reference_quotes`` (exact)
+    and ``reference_fare``, the nearest-rank ``point`` quantile from a quantile
+    sketch (see :func:`fieldfare.operators.quantiles.trailing_quantiles`).
+    """
+    keys = ["origin", "destination", "cabin_class"]
+    q = _quotes(quotes, [*keys, "search_date", FARE], economy=False, copies=copies,
+                where=F.col(FARE).isNotNull() & F.col("search_date").isNotNull() & F.col("cabin_class").isNotNull())
+    cents = q.select(*keys, "search_date", (F.col(FARE) * 100).cast("long").alias("_cents"))
+    lows = trailing_quantiles(cents, keys, "search_date", "_cents", {"_ref": point}, lookback_days,
+                              count_name="reference_quotes")
+    return lows.select(*keys, "search_date", "reference_quotes",
+                       (F.col("_ref").cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias("reference_fare"))
+
+
+def fare_drop_alerts(quotes: DataFrame, copies: bool = True, point: float = ALERT_POINT,
+                     lookback_days: int = ALERT_LOOKBACK_DAYS, min_reference: int = ALERT_MIN_REFERENCE) -> DataFrame:
+    """Quotes priced below the recent low end of their route and cabin: one row per flagged quote.
+
+    A quote with a fare, a search day and a cabin is flagged when its fare is
+    strictly below its day's ``reference_fare`` from :func:`fare_reference_lows`
+    (the 20th percentile of the same route and cabin over the 30 search days
+    before, by default) and that reference holds at least ``min_reference``
+    quotes.  ``pct_below_reference`` = 100 x (reference - fare) / reference,
+    rounded half away from zero to 1 place (null for a zero reference).  Each
+    quote counts once.
+
+    The result is a feed of alerts, as large as the flagged quotes, so it is
+    not sorted.  Quotes meet the references (one row per route, cabin and day)
+    in one equi-join on those keys.
+    """
+    keys = ["origin", "destination", "cabin_class", "search_date"]
+    q = _quotes(quotes, [*keys, "departure_date", "airline_name", FARE], economy=False, copies=copies,
+                where=F.col(FARE).isNotNull() & F.col("search_date").isNotNull() & F.col("cabin_class").isNotNull())
+    # The references read the same de-duplicated quotes, so the copies are collapsed once.
+    lows = fare_reference_lows(q, False, point, lookback_days).filter(F.col("reference_quotes") >= min_reference)
+    flagged = q.join(lows, keys).filter(F.col(FARE) < F.col("reference_fare"))
+    gap = F.col("reference_fare") - F.col(FARE)
+    return flagged.select(
+        "quote_id", route_label().alias("route"), "cabin_class", "search_date", "departure_date", "airline_name",
+        FARE, "reference_fare", "reference_quotes",
+        exact_scaled_ratio(gap, F.col("reference_fare"), 100, 1).alias("pct_below_reference"),
+    )
+
+
 QUARTILES = {"q1_fare": 0.25, "median_fare": 0.5, "q3_fare": 0.75}
 
 

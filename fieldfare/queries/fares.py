@@ -234,6 +234,11 @@ def route_fare_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.route_fare_trajectory(read_fare_quotes(spark, tables_dir))
 
 
+def fare_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.fares.fare_drop_alerts`."""
+    return fares.fare_drop_alerts(read_fare_quotes(spark, tables_dir))
+
+
 def fares_by_alliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Economy fares per carrier alliance, using the carrier table."""
     return network.fares_by_alliance(read_fare_quotes(spark, tables_dir), read_table(spark, tables_dir, "carriers"))
