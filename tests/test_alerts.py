@@ -102,8 +102,12 @@ def test_references_match_plain_python(spark, data_root, scale):
     assert scale == "sf0.01" or sketched > 0
 
 
-def test_alerts_match_plain_python(spark, small):
-    quotes = read_fare_quotes(spark, small)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alerts_match_plain_python(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    quotes = read_fare_quotes(spark, path)
     rows = _unique(quotes)
     refs = _references(rows, fares.ALERT_LOOKBACK_DAYS)
     assert max(len(v) for v in refs.values()) <= TRAILING_SKETCH_K // 2
@@ -116,4 +120,4 @@ def test_alerts_match_plain_python(spark, small):
     got = [r.quote_id for r in fares.fare_drop_alerts(quotes).select("quote_id").collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
-    assert want
+    assert want or folder == "odd"

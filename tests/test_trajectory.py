@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
+
 from builders import BASE_DAY, quote, quotes_df
 from fieldfare.plans import fares
 from fieldfare.sources.quotes import read_fare_quotes
@@ -73,8 +76,12 @@ def test_trajectory_edges(spark):
     ]
 
 
-def test_trajectory_matches_plain_python(spark, small):
-    quotes = read_fare_quotes(spark, small)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trajectory_matches_plain_python(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    quotes = read_fare_quotes(spark, path)
     got = {(r.route, r.booking_window): (r.num_departures, r.avg_fare_ratio, r.pct_below_last_week)
            for r in fares.route_fare_trajectory(quotes).collect()}
     seen, rows = set(), []
@@ -83,4 +90,4 @@ def test_trajectory_matches_plain_python(spark, small):
             seen.add(q.quote_id)
             rows.append((f"{q.origin} → {q.destination}", q.departure_date, q.days_until_flight, q.base_fare))
     assert got == _expected(rows)
-    assert got
+    assert got or folder == "odd"
