@@ -1,7 +1,7 @@
 """Approximate fare statistics for very large inputs.
 
 Quantiles use mergeable Greenwald-Khanna summaries and distinct counts use
-HyperLogLog++ sketches.  Both aggregate map-side into fixed-size state, so the
+HyperLogLog sketches.  Both aggregate map-side into bounded state, so the
 shuffle and the memory per group do not grow with the data.
 """
 
@@ -16,8 +16,9 @@ from fieldfare.sources.quotes import is_economy, route_label, unique_quotes
 
 # Rank error 1/10000 of the group size, well inside a 1% tolerance.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch (about 0.4% at 2^16 registers).
-DISTINCT_RSD = 0.005
+# Log2 of the distinct-count sketch's registers: 2^16 registers give a relative
+# standard error of about 0.4% on large counts, so 2% is about five of them.
+DISTINCT_LG_K = 16
 
 QUARTILE_POINTS = {"p25_fare": 0.25, "p50_fare": 0.5, "p75_fare": 0.75}
 
@@ -50,13 +51,17 @@ def approx_route_median_fare(quotes: DataFrame, copies: bool = True, accuracy: i
     )
 
 
-def approx_daily_distinct_quotes(quotes: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_distinct_quotes(quotes: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct quotes per search day, next to the exact row count (copies included).
 
-    No de-duplicating shuffle at all: each day's sketch absorbs the copies.
+    No de-duplicating shuffle at all: each day's HyperLogLog sketch absorbs the
+    copies.  The sketch keeps a short list of hashes while a day is small and
+    grows to ``2^lg_k`` registers only for large days, so small groups cost
+    little and their estimates are close to exact.
     """
     g = quotes.select("search_date", "quote_id").groupBy("search_date").agg(
-        F.approx_count_distinct("quote_id", rsd).alias("_est"), F.count(F.lit(1)).alias("num_rows")
+        F.hll_sketch_estimate(F.hll_sketch_agg("quote_id", lg_k)).alias("_est"),
+        F.count(F.lit(1)).alias("num_rows"),
     )
     return g.select(
         "search_date", F.least(F.col("_est"), F.col("num_rows")).alias("distinct_quotes"), "num_rows"
