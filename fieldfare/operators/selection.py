@@ -26,7 +26,9 @@ operation and nothing is collected to the driver:
 
 After steps 3 and 4 only the cost frontier survives: a state that costs more
 than another of its key without scoring more is dropped, which is exact and
-keeps every table to a few rows per pool.
+keeps every table to a few rows per pool.  The frontier is taken with windows
+right after each join, which already groups a pool's rows in one task, so
+the pruning adds no shuffle.
 5. **Best squad** per pool, exploded to one row per player.
 
 Costs must be non-negative integers (the budget prunes partial totals).
@@ -96,15 +98,19 @@ def prune_candidates(candidates: DataFrame, quotas: dict[str, int], max_cost: in
 
 
 def cost_frontier(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep, per group of ``keys``, only rows that score more than every cheaper row.
-
-    Input holds one row per ``(keys, cost)``.  A row that costs more and scores no
-    more than another of its group can always be swapped for it without losing
-    score or raising cost, so dropping it never changes the best squad at any
-    budget.  A window over one group's distinct costs (at most budget + 1 rows).
+    """Per group of ``keys``: the best row of each cost, kept only if it scores more than every cheaper one.
+
+    "Best" is the highest score, then the smallest ``ids``.  A state that costs
+    more and scores no more than another of its group can always be swapped for
+    it without losing score or raising cost, so dropping it never changes the
+    best squad at any budget.  Both steps are windows over the group, so input
+    already partitioned by a prefix of ``keys`` (as the join on the pool leaves
+    it) is not shuffled again, and one sort serves both.
     """
-    cheaper = Window.partitionBy(*keys).orderBy("cost").rowsBetween(Window.unboundedPreceding, -1)
-    marked = df.withColumn("_best_before", F.max("score").over(cheaper))
+    per_cost = Window.partitionBy(*keys, "cost").orderBy(F.desc("score"), F.asc("ids"))
+    cheaper = Window.partitionBy(*keys).orderBy("cost").rangeBetween(Window.unboundedPreceding, -1)
+    best = df.withColumn("_r", F.row_number().over(per_cost)).filter(F.col("_r") == 1).drop("_r")
+    marked = best.withColumn("_best_before", F.max("score").over(cheaper))
     kept = marked.filter(F.col("_best_before").isNull() | (F.col("score") > F.col("_best_before")))
     return kept.drop("_best_before")
 
@@ -135,20 +141,12 @@ def role_subsets(survivors: DataFrame, quotas: dict[str, int]) -> DataFrame:
             (F.col("cost") + F.col("_c")).alias("cost"), (F.col("score") + F.col("_s")).alias("score"),
             F.concat("ids", F.array(F.col("_next"))).alias("ids"),
         )
-        best = grown.groupBy("pool_id", "role", "_k", "_j", "_last", "cost").agg(
-            F.min(F.struct((-F.col("score")).alias("neg"), F.col("ids").alias("ids"))).alias("_b")
-        ).select(
-            "pool_id", "role", "_k", "_j", "_last", "cost", (-F.col("_b.neg")).alias("score"), F.col("_b.ids").alias("ids")
-        )
         # Sets ending in the same id extend the same way, so only their cost frontier matters.
-        partial = cost_frontier(best, ["pool_id", "role", "_k", "_j", "_last"])
+        partial = cost_frontier(grown, ["pool_id", "role", "_k", "_j", "_last"])
     every = finished[0]
     for f in finished[1:]:
         every = every.unionByName(f)
-    best = every.groupBy("pool_id", "role", "cost").agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("ids").alias("ids"))).alias("_b")
-    ).select("pool_id", "role", "cost", (-F.col("_b.neg")).alias("score"), F.col("_b.ids").alias("ids"))
-    return cost_frontier(best, ["pool_id", "role"])
+    return cost_frontier(every, ["pool_id", "role"])
 
 
 def squads_by_cost(subsets: DataFrame, role_order: Sequence[str], max_cost: int) -> DataFrame:
@@ -169,10 +167,7 @@ def squads_by_cost(subsets: DataFrame, role_order: Sequence[str], max_cost: int)
                 "pool_id", (F.col("cost") + F.col("_c")).alias("cost"), (F.col("score") + F.col("_s")).alias("score"),
                 F.concat("ids", "_ids").alias("ids"),
             )
-        best = joined.filter(F.col("cost") <= max_cost).groupBy("pool_id", "cost").agg(
-            F.min(F.struct((-F.col("score")).alias("neg"), F.col("ids").alias("ids"))).alias("_b")
-        ).select("pool_id", "cost", (-F.col("_b.neg")).alias("score"), F.col("_b.ids").alias("ids"))
-        acc = cost_frontier(best, ["pool_id"])
+        acc = cost_frontier(joined.filter(F.col("cost") <= max_cost), ["pool_id"])
     return acc
 
 
