@@ -482,6 +482,20 @@ PLAYER_SCORES = f"WITH {PLAYERS} SELECT player_id, position AS role, {SCORE} AS
 
 ELIGIBLE_PLAYERS = f"WITH {PLAYERS} SELECT pool_id, player_id FROM p WHERE NOT {EXCLUDED}"
 
+POOL_COST_EFFICIENCY = f"""WITH {PLAYERS},
+c AS (SELECT pool_id, player_id, name, position AS role, cost, {SCORE} AS score FROM p
+      WHERE position IS NOT NULL AND NOT {EXCLUDED} AND cost IS NOT NULL AND {SCORE} IS NOT NULL),
+g AS (SELECT pool_id, role, count(*) AS num_candidates, CAST(sum(cost) AS BIGINT) AS total_cost,
+             CAST(sum(score) AS BIGINT) AS total_score FROM c GROUP BY pool_id, role),
+b AS (SELECT pool_id, role, player_id, name, score, cost FROM c WHERE cost > 0
+      QUALIFY row_number() OVER (PARTITION BY pool_id, role
+                                 ORDER BY CAST(score AS DOUBLE) / cost DESC, cost, player_id) = 1)
+SELECT g.pool_id, g.role, num_candidates, total_cost, total_score,
+       CAST({_half_away('10000 * total_score', 'total_cost')} AS DOUBLE) / 100.0 AS score_per_100_cost,
+       b.player_id AS best_value_player_id, b.name AS best_value_name,
+       b.score AS best_value_score, b.cost AS best_value_cost
+FROM g LEFT JOIN b ON g.pool_id = b.pool_id AND g.role = b.role"""
+
 POOL_LEADERS = f"""WITH m AS (
   SELECT pool_id, row_no, player_id, name, 'goals_scored' AS metric, CAST(goals_scored AS DECIMAL(12,1)) AS v
     FROM fantasy_players
@@ -695,6 +709,7 @@ BY_QUERY: dict[str, str] = {
     "candidate_roles": CANDIDATE_ROLES,
     "player_scores": PLAYER_SCORES,
     "eligible_players": ELIGIBLE_PLAYERS,
+    "pool_cost_efficiency": POOL_COST_EFFICIENCY,
     "pool_leaders": POOL_LEADERS,
     "position_totals_by_pool": POSITION_TOTALS_BY_POOL,
     "select_squads": SELECT_SQUADS,
