@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfare.llm.components import connected_components
+from fieldfare.llm.storage import stored
 from fieldfare.llm.textbytes import LOWER, RangeHash, flat, mix, runs_hash, slices, word_spans
 from fieldfare.session import cut_lineage
 from fieldfare.sources.readers import table_path
@@ -127,19 +128,20 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
-    ``docs`` has unique ``doc_id`` and ``text``; other columns are ignored.  A component is
-    named by the smallest id that can be reached over links.  A text with fewer than
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A component is named by
+    the smallest id that can be reached over links.  Rows without an id are left out.  A text with fewer than
     ``width`` words is one shingle; a null text or one without words has none and links
     with nothing.  Equal texts always link if they have a word.
     """
-    sets = cut_lineage(_sets(docs, _rarity(docs, width), width, percent))
+    docs = docs.filter("doc_id is not null")
+    sets = stored(_sets(docs, _rarity(docs, width), width, percent), "shingle-sets")
     classes = sets.filter("n > 0").groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("class"))
     heads = sets.join(classes.select(F.col("class").alias("doc_id")), "doc_id")
     entries = heads.select("doc_id", "n", F.posexplode("first").alias("at", "shingle")).select(
         "shingle", "doc_id", "n", (F.col("n") - F.col("at")).alias("reach"))
     leaders = (entries.groupBy("shingle").agg(F.count("*").alias("held"), F.max(F.struct("reach", "n", "doc_id")).alias("top"))
                .filter("held > 1").select("shingle", "top"))
-    shared = cut_lineage(entries.join(leaders, "shingle"))
+    shared = stored(entries.join(leaders, "shingle"), "shared-shingles")
 
     def pair(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]

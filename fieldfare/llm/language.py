@@ -159,6 +159,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is not rejected.  All stay if no language was learned."""
+    if not model.languages:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, rows=ROWS):
+                yield part.filter(pa.array(~model.predict(part.column("text"))[2]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from learning: a quarter of them, by the checksum of the id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

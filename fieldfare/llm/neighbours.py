@@ -157,7 +157,7 @@ def build(points: np.ndarray) -> SmallWorld:
 def _usable(vectors: DataFrame) -> DataFrame:
     """Rows with a vector that has a length and a direction: no null, infinite or undefined part, not all zero."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(sound & F.exists("embedding", lambda x: x != 0))
+    return vectors.filter("vec_id is not null").filter(sound & F.exists("embedding", lambda x: x != 0))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

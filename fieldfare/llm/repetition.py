@@ -123,6 +123,17 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
+def keep_varied(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that the repetition rules keep."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(measure(part.column("text"))["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition measures and verdict of every row of ``documents``."""
     return repetition_rules(spark.read.parquet(table_path(tables_dir, "documents")))
