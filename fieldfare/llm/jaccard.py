@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from fieldfare.llm.components import connected_components
 from fieldfare.llm.storage import stored
 from fieldfare.llm.textbytes import LOWER, RangeHash, flat, mix, runs_hash, slices, word_spans
-from fieldfare.session import cut_lineage
 from fieldfare.sources.readers import table_path
 
 #: Shingles are counted in so many buckets (a power of two) to put rare ones first.  Any order gives the same links.
@@ -119,10 +118,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
                     good.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield part.select(["a", "b"]).filter(pa.array(good))
 
-    texts = docs.select("doc_id", "text")
-    return (pairs.join(texts.withColumnsRenamed({"doc_id": "a"}), "a")
+    # The texts needed are set apart first: few documents have a candidate, and pairs repeat them.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi"), "candidate-texts")
+    found = (pairs.join(texts.withColumnsRenamed({"doc_id": "a"}), "a")
             .join(texts.withColumnsRenamed({"doc_id": "b", "text": "other"}), "b")
             .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long"))
+    return stored(found, "document-links")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -147,9 +149,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
     near_top = _could_link(F.col("n"), F.col("reach"), F.col("top.n"), F.col("top.reach"), percent)
-    tried = cut_lineage(shared.filter(near_top & (F.col("doc_id") != F.col("top.doc_id")))
-                        .select(*pair("doc_id", "top.doc_id")).distinct())
-    links = cut_lineage(_linked(tried, docs, width, percent))
+    tried = stored(shared.filter(near_top & (F.col("doc_id") != F.col("top.doc_id")))
+                   .select(*pair("doc_id", "top.doc_id")).distinct(), "candidate-pairs")
+    links = _linked(tried, docs, width, percent)
     groups = connected_components(links)
 
     members = (shared.drop("top").join(groups, "doc_id", "left")
@@ -161,9 +163,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         _could_link(F.col("n"), F.col("reach"), F.col("least_n"), F.col("best"), percent))
     inside = members.select("shingle", F.col("group").alias("other_group"), F.col("doc_id").alias("other"),
                             F.col("n").alias("other_n"), F.col("reach").alias("other_reach"))
-    more = (opened.join(inside, ["shingle", "other_group"])
+    more = stored(opened.join(inside, ["shingle", "other_group"])
             .filter(_could_link(F.col("n"), F.col("reach"), F.col("other_n"), F.col("other_reach"), percent))
-            .select(*pair("doc_id", "other")).distinct().join(tried, ["a", "b"], "left_anti"))
+            .select(*pair("doc_id", "other")).distinct().join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
     found = connected_components(links.union(_linked(more, docs, width, percent)))
 
     return (sets.join(classes, ["d1", "d2", "n"], "left")
