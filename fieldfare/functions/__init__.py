@@ -20,7 +20,6 @@ from fieldfare.functions.buckets import (
 from fieldfare.functions.calendar import derive_calendar, differs, lead_days, month_name, weekday_name
 from fieldfare.functions.draws import (
     bernoulli_count,
-    checked_poisson_rate,
     poisson_cdf,
     poisson_draw_total,
     poisson_quantile,
@@ -65,7 +64,6 @@ __all__ = [
     "month_name",
     "narrow",
     "percent_of",
-    "checked_poisson_rate",
     "poisson_cdf",
     "poisson_draw_total",
     "poisson_quantile",

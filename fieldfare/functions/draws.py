@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 TWO_POW_32 = 4294967296.0
 # Poisson draws are refused above this rate: exp(-rate) approaches underflow.
-MAX_POISSON_RATE = 700.0
 
 
 def _col(c: str | Column) -> Column:
@@ -52,13 +51,15 @@ def _poisson_upper(mean: Column) -> Column:
 def poisson_cdf(mean: Column) -> Column:
     """Cumulative Poisson(mean) probabilities for k = 0..K, K = mean + 10*sqrt(mean) + 10.
 
-    Built by the recurrence p(k) = p(k-1) * mean / k, far into the tail.
+    Built by the recurrence log p(k) = log p(k-1) + log(mean / k), far into the tail.
+    Logarithms keep the first probabilities of a large mean from vanishing.
     """
-    start = F.struct(F.exp(-mean).alias("pmf"), F.array(F.exp(-mean)).alias("cdf"))
+    start = F.struct((-mean).alias("log_pmf"), F.array(F.exp(-mean)).alias("cdf"))
 
     def step(acc: Column, k: Column) -> Column:
-        pmf_k = acc["pmf"] * mean / k
-        return F.struct(pmf_k.alias("pmf"), F.concat(acc["cdf"], F.array(F.element_at(acc["cdf"], -1) + pmf_k)).alias("cdf"))
+        log_pmf = F.when(mean > 0, acc["log_pmf"] + F.log(mean / k)).otherwise(F.lit(float("-inf")))
+        reached = F.element_at(acc["cdf"], -1) + F.exp(log_pmf)
+        return F.struct(log_pmf.alias("log_pmf"), F.concat(acc["cdf"], F.array(reached)).alias("cdf"))
 
     return F.aggregate(F.sequence(F.lit(1), _poisson_upper(mean)), start, step)["cdf"]
 
@@ -89,8 +90,3 @@ def poisson_draw_total(cdf: str | Column, draws: str | Column) -> Column:
     total = F.aggregate(d, F.lit(0).cast("long"), lambda acc, u: acc + poisson_quantile(c, u).cast("long"))
     return F.when(c.isNotNull(), total)
 
-
-def checked_poisson_rate(rate: str | Column) -> Column:
-    """The rate, failing the query for rates above 700 where exp(-rate) nears underflow."""
-    r = _col(rate)
-    return F.when(r > F.lit(MAX_POISSON_RATE), F.raise_error(F.lit("Poisson rate above 700"))).otherwise(r)

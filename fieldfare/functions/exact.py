@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(16,2)"
-# Wide enough for any fare, mean or difference of means, with all 18 places.
-EXACT = "decimal(24,18)"
+# Ten digits before the point, as fares of decimal(12,2) have, with all 18 places of a mean.
+EXACT = "decimal(28,18)"
 
 
 def _col(c: str | Column) -> Column:
@@ -32,7 +32,7 @@ def exact_mean(col: str | Column) -> Column:
 
 
 def narrow(col: str | Column) -> Column:
-    """Cast an exact value to ``decimal(24,18)`` so further arithmetic keeps all places."""
+    """Cast an exact value to ``decimal(28,18)`` so further arithmetic keeps all places."""
     return _col(col).cast(EXACT)
 
 

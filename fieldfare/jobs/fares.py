@@ -57,8 +57,9 @@ def load_fare_quotes(spark: SparkSession, source: str, fares_root: str) -> DataF
 def validate_fare_quotes(spark: SparkSession, source: str, quarantine_root: str) -> DataFrame:
     """Publish the quarantine table (failing quotes with their reasons); return ``quote_id, reasons``."""
     feed = read_feed(spark, source)
-    unique = feed.dropDuplicates(["quote_id"])
-    failing = unique.withColumn("reasons", quality.failed_checks()).filter(F.size("reasons") > 0)
+    # Copies fail alike, so only failing quotes are shuffled to collapse them.
+    failing = (feed.withColumn("reasons", quality.failed_checks()).filter(F.size("reasons") > 0)
+               .dropDuplicates(["quote_id"]))
     write_snapshot(failing, quarantine_root)
     return read_snapshot(spark, quarantine_root).select("quote_id", "reasons")
 

@@ -13,7 +13,7 @@ from fieldfare.operators.joins import keep_members
 from fieldfare.plans import players, projections, squads
 from fieldfare.session import cut_lineage, new_run_folder
 from fieldfare.sources.players import normalize_positions
-from fieldfare.sources.readers import table_path
+from fieldfare.sources.readers import read_csv, table_path
 from fieldfare.sources.schemas import FANTASY_PLAYERS_SCHEMA
 
 PROFILE_BINS = 20
@@ -31,6 +31,12 @@ def load_player_exports(spark: SparkSession, source: str, players_root: str) ->
     return read_snapshot(spark, players_root, FANTASY_PLAYERS_SCHEMA)
 
 
+def load_player_csv(spark: SparkSession, source: str, players_root: str) -> DataFrame:
+    """Publish the players table from CSV exports with a header row; otherwise like :func:`load_player_exports`."""
+    write_snapshot(normalize_positions(read_csv(spark, source, FANTASY_PLAYERS_SCHEMA)), players_root)
+    return read_snapshot(spark, players_root, FANTASY_PLAYERS_SCHEMA)
+
+
 def player_profile_report(spark: SparkSession, source: str, output_root: str) -> DataFrame:
     """Publish the tables behind each profile chart and leader line; return ``table_name, num_rows, path``."""
     raw = read_exports(spark, source)

@@ -184,7 +184,7 @@ def select_squads(candidates: DataFrame, quotas: dict[str, int] | None = None, b
     """
     quotas = dict(quotas or DEFAULT_QUOTAS)
     order = list(role_order or quotas)
-    survivors = cut_lineage(prune_candidates(candidates, quotas, budget))
+    survivors = cut_lineage(prune_candidates(candidates, quotas, budget)).repartition("pool_id")
     by_cost = squads_by_cost(role_subsets(survivors, quotas), order, budget)
     best = by_cost.groupBy("pool_id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("cost").alias("cost"), F.col("ids").alias("ids"))).alias("_b")
@@ -203,7 +203,7 @@ def budget_frontier(candidates: DataFrame, budgets: Sequence[int], quotas: dict[
     quotas = dict(quotas or DEFAULT_QUOTAS)
     order = list(role_order or quotas)
     top = max(budgets)
-    survivors = cut_lineage(prune_candidates(candidates, quotas, top))
+    survivors = cut_lineage(prune_candidates(candidates, quotas, top)).repartition("pool_id")
     by_cost = squads_by_cost(role_subsets(survivors, quotas), order, top)
     spread = by_cost.select(
         "pool_id", "cost", "score", F.explode(F.array(*[F.lit(b) for b in sorted(budgets)])).alias("budget")

@@ -27,11 +27,11 @@ def approx_lead_time_quartiles(quotes: DataFrame, copies: bool = True, accuracy:
     """Approximate quartile fares of economy quotes per five-step booking window, exact counts."""
     q = unique_quotes(quotes, ["days_until_flight", "base_fare"], where=is_economy(), copies=copies)
     q = q.select(bucket_ranges("days_until_flight", LEAD5).alias("booking_window"), "base_fare")
-    counts = q.groupBy("booking_window").agg(F.count(F.lit(1)).alias("num_records"))
-    quartiles = approx_quantiles(q, ["booking_window"], "base_fare", QUARTILE_POINTS, accuracy)
+    points = F.percentile_approx("base_fare", list(QUARTILE_POINTS.values()), accuracy)
     return (
-        counts.join(quartiles, "booking_window", "left")
-        .select("booking_window", "num_records", *QUARTILE_POINTS)
+        q.groupBy("booking_window").agg(F.count(F.lit(1)).alias("num_records"), points.alias("_points"))
+        .select("booking_window", "num_records",
+                *[F.col("_points")[i].alias(name) for i, name in enumerate(QUARTILE_POINTS)])
         .orderBy(bucket_position("booking_window", LEAD5))
     )
 

@@ -125,7 +125,7 @@ def fares_by_distance(quotes: DataFrame, airports: DataFrame, copies: bool = Tru
     """Economy fares per route-distance band, with the mean distance and the fare per 100 miles.
 
     ``fare_per_100_miles`` is 100 x total fare / total distance over quotes with
-    a fare (a distance-weighted rate), rounded to 2 places.
+    a fare (a distance-weighted rate), rounded to 2 places; null where no distance is covered.
     """
     q = unique_quotes(quotes, ["origin", "destination", "base_fare"], where=is_economy(), copies=copies)
     per_route = _partial_fares(q, ["origin", "destination"])
@@ -139,7 +139,7 @@ def fares_by_distance(quotes: DataFrame, airports: DataFrame, copies: bool = Tru
     out = _combine(routes, ["distance_band"], [
         F.count(F.lit(1)).alias("num_routes"),
         (F.sum(F.col("_miles") * F.col("_rows")) / F.sum("_rows")).alias("_mean_miles"),
-        (F.sum(F.col("_sum").cast("double")) / F.sum(F.col("_miles") * F.col("_fares"))).alias("_per_mile"),
+        F.try_divide(F.sum(F.col("_sum").cast("double")), F.sum(F.col("_miles") * F.col("_fares"))).alias("_per_mile"),
     ])
     order = F.array_position(F.array(*[F.lit(b[1]) for b in DISTANCE_BANDS], F.lit(DISTANCE_DEFAULT),
                                      F.lit(UNKNOWN_DISTANCE)), F.col("distance_band"))

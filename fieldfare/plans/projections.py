@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fieldfare.functions.draws import (
     bernoulli_count,
-    checked_poisson_rate,
     poisson_cdf,
     poisson_draw_total,
     rate_per_period,
@@ -48,7 +47,7 @@ def project_poisson(players: DataFrame, role: str, stat: str, metric: str, games
     """Any number of events per game: ``sampled`` is the mean of Poisson draws, to 2 places."""
     p = players.filter(F.col("position") == role).select("player_id", "name", _rate(stat).alias("rate_per_game"))
     # The distribution and the draws are columns of their own, each computed once per player.
-    p = p.withColumn("_cdf", poisson_cdf(checked_poisson_rate("rate_per_game"))).withColumn(
+    p = p.withColumn("_cdf", poisson_cdf(F.col("rate_per_game"))).withColumn(
         "_u", uniform_draws(seed, metric, "player_id", games)
     )
     total = poisson_draw_total("_cdf", "_u")

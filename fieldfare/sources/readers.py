@@ -42,23 +42,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(tables_dir, name), SCHEMAS.get(name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             rename: dict[str, str] | None = None) -> DataFrame:
-    """Read a CSV file with a header row.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header row into the declared columns, matched by name in any order.
 
-    With ``schema`` the columns are typed as declared; without one Spark infers
-    them (convenient for exploration, not for production feeds).  ``rename``
-    maps header names to column names, e.g. the season export's headers.
+    A header that lacks a declared column, repeats one or has an unknown one fails and
+    names it.  Quoted text comes back exactly, with its quotes (doubled in the file), line
+    breaks and outer spaces; an empty quoted text is empty, an empty unquoted one is null.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
-    if schema is not None and rename is None:
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.option("inferSchema", schema is None).csv(path)
-    if rename:
-        df = df.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns])
-        if schema is not None:
-            df = df.select(*[
-                F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns
-            ])
-    return df
+    reader = (spark.read.option("header", True).option("mode", "FAILFAST").option("multiLine", True)
+              .option("escape", '"').option("nullValue", "\u0001null").option("enforceSchema", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    header = reader.csv(path).columns
+    declared = {field.name: field for field in schema.fields}
+    problems = [f"missing column {name}" for name in declared if name not in header]
+    problems += [f"unknown column {name}" for name in header if name not in declared]
+    if problems:
+        raise ValueError(f"{path}: " + "; ".join(problems))
+    return reader.schema(T.StructType([declared[name] for name in header])).csv(path).select(*declared)

@@ -7,7 +7,7 @@ a quote.
 
 * :func:`start_fare_ingest` appends each new quote to the fares table once.
   Copies are dropped against the set of quote ids already seen, held in the
-  state store (use the RocksDB provider for large feeds): copies can arrive
+  state store, which RocksDB holds on local disk: copies can arrive
   arbitrarily late, so there is no watermark and late rows are never dropped.
   The file sink commits each micro-batch atomically through its log.
 * :func:`start_daily_cheapest_fare` keeps the cheapest economy fare per search
@@ -52,16 +52,27 @@ def read_quote_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(stream_source(spark, source))
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold the state of streams started from now on in RocksDB instead of executor memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
 def start_fare_ingest(spark: SparkSession, source: str, fares_path: str, checkpoint: str,
                       available_now: bool = True, interval: str = "1 minute",
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append every new quote to the fares table (Parquet, partitioned by search date) exactly once."""
+                      max_files_per_trigger: int | None = None, files_per_day: int = 1) -> StreamingQuery:
+    """Append every new quote to the fares table (Parquet, partitioned by search date) exactly once.
+
+    A micro-batch writes ``files_per_day`` files at most for each search date; raise it where days are heavy.
+    """
+    _keep_state_on_disk(spark)
     quotes = read_quote_stream(spark, source, max_files_per_trigger)
-    unique = quotes.dropDuplicates(["quote_id"])
+    part = F.pmod(F.xxhash64("quote_id"), F.lit(files_per_day))
+    unique = quotes.dropDuplicates(["quote_id"]).repartition("search_date", part)
     writer = (
         unique.writeStream.format("parquet").outputMode("append").partitionBy("search_date")
         .option("checkpointLocation", checkpoint)
@@ -77,7 +88,7 @@ def read_ingested_fares(spark: SparkSession, fares_path: str) -> DataFrame:
 
 def _snapshot_each_batch(result_root: str):
     def publish(batch: DataFrame, epoch: int) -> None:
-        write_snapshot(batch, result_root, epoch=epoch)
+        write_snapshot(batch, result_root)
 
     return publish
 
@@ -103,6 +114,7 @@ def start_daily_cheapest_fare(spark: SparkSession, source: str, result_root: str
                               available_now: bool = True, interval: str = "1 minute",
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the cheapest economy fare per search date and route current as quotes arrive."""
+    _keep_state_on_disk(spark)
     state = daily_cheapest_fare_state(read_quote_stream(spark, source, max_files_per_trigger))
     writer = (
         state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
@@ -125,6 +137,7 @@ def start_route_daily_stats(spark: SparkSession, source: str, result_root: str,
                             available_now: bool = True, interval: str = "1 minute",
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per route, cabin and search day the quote count, mean and lowest fare current."""
+    _keep_state_on_disk(spark)
     state = route_daily_stats_state(read_quote_stream(spark, source, max_files_per_trigger))
     writer = (
         state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
