@@ -57,7 +57,11 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
 
 
 def _rarity(docs: DataFrame, width: int) -> np.ndarray:
-    """For each bucket of shingles, the logarithm of how many the documents hold."""
+    """For each bucket of shingles, its place in the order of how many the documents hold.
+
+    At any size most of a bucket's count comes from rare shingles and differs little between buckets, so a
+    shingle of many documents shows in the exact order of the counts, not in their magnitude.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTERS_LOG2, np.int64)
@@ -67,11 +71,12 @@ def _rarity(docs: DataFrame, width: int) -> np.ndarray:
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
 
-    levels = np.zeros(1 << COUNTERS_LOG2, np.uint8)
-    found = (docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-             .select("bucket", F.floor(F.log2("n")).cast("int").alias("level")).toArrow())
-    levels[found["bucket"].to_numpy()] = found["level"].to_numpy()
-    return levels
+    counts = np.zeros(1 << COUNTERS_LOG2, np.int64)
+    found = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    places = np.empty(len(counts), np.int64)
+    places[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    return (places >> (COUNTERS_LOG2 - 16)).astype(np.uint16)
 
 
 def _sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
