@@ -31,6 +31,8 @@ from fieldfare.sources.readers import table_path
 
 #: Shingles are counted in so many buckets (a power of two) to put rare ones first.  Any order gives the same links.
 COUNTERS_LOG2 = 18
+#: Buckets of a set whose parities are kept.  Sets of a few thousand shingles are still told apart.
+PARITIES = 1024
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,28 +82,33 @@ def _rarity(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Size and digest of every document's set, and the first of its shingles in the common order."""
+    """Size, digest and bucket parities of every document's set, and the first of its shingles in the common order."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found, places = shingles(part.column("text"), width)
-                sizes, digests, firsts = [], ([], []), []
+                sizes, digests, parities, firsts = [], ([], []), [], []
                 for start, end in zip(places[:-1], places[1:]):
                     own = np.unique(found[start:end])
                     sizes.append(len(own))
                     digests[0].append(int(own.sum(dtype=np.uint64).view(np.int64)))
                     digests[1].append(int(np.bitwise_xor.reduce(mix(own)).view(np.int64)) if len(own) else 0)
+                    held = np.bincount((own % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES)
+                    parities.append(np.packbits((held & 1).astype(np.uint8)).view(np.int64))
                     first = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                     order = np.argsort(levels[_counter(own)], kind="stable")[:first]
                     firsts.append(own[order].view(np.int64))
                 ends = np.append(0, np.cumsum([len(x) for x in firsts])).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts)))
+                bits = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * (PARITIES // 64)),
+                                                pa.array(np.concatenate(parities)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests[0], pa.int64()),
-                     pa.array(digests[1], pa.int64()), lists], ["doc_id", "n", "d1", "d2", "first"])
+                     pa.array(digests[1], pa.int64()), bits, lists], ["doc_id", "n", "d1", "d2", "parity", "first"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n long, d1 long, d2 long, first array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        read, "doc_id long, n long, d1 long, d2 long, parity array<long>, first array<long>")
 
 
 def _could_link(n: Column, reach: Column, other_n: Column, other_reach: Column, percent: int) -> Column:
@@ -109,6 +116,19 @@ def _could_link(n: Column, reach: Column, other_n: Column, other_reach: Column,
     return (100 + percent) * F.least(reach, other_reach) >= percent * (n + other_n)
 
 
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose parities rule a link out.
+
+    Every bucket of unequal parity holds a shingle that only one of the two sets has, and linked sets have few of those.
+    """
+    a, b = (sets.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("parity").alias(f"parity_{end}"))
+            for end in "ab")
+    unequal = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                          lambda total, bits: total + bits)
+    few = (100 + percent) * unequal <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(a, "a").join(b, "b").filter(few).select("a", "b").distinct()
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
 
@@ -144,8 +164,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = stored(_sets(docs, _rarity(docs, width), width, percent), "shingle-sets")
     classes = sets.filter("n > 0").groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("class"))
     heads = sets.join(classes.select(F.col("class").alias("doc_id")), "doc_id")
+    # Dealt out by shingle once, for the leaders and for the join with them.
     entries = heads.select("doc_id", "n", F.posexplode("first").alias("at", "shingle")).select(
-        "shingle", "doc_id", "n", (F.col("n") - F.col("at")).alias("reach"))
+        "shingle", "doc_id", "n", (F.col("n") - F.col("at")).alias("reach")).repartition("shingle")
     leaders = (entries.groupBy("shingle").agg(F.count("*").alias("held"), F.max(F.struct("reach", "n", "doc_id")).alias("top"))
                .filter("held > 1").select("shingle", "top"))
     shared = stored(entries.join(leaders, "shingle"), "shared-shingles")
@@ -154,8 +175,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
     near_top = _could_link(F.col("n"), F.col("reach"), F.col("top.n"), F.col("top.reach"), percent)
-    tried = stored(shared.filter(near_top & (F.col("doc_id") != F.col("top.doc_id")))
-                   .select(*pair("doc_id", "top.doc_id")).distinct(), "candidate-pairs")
+    tried = shared.filter(near_top & (F.col("doc_id") != F.col("top.doc_id"))).select(*pair("doc_id", "top.doc_id"))
+    tried = stored(_near(tried.distinct(), sets, percent), "candidate-pairs")
     links = _linked(tried, docs, width, percent)
     groups = connected_components(links)
 
@@ -168,9 +189,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         _could_link(F.col("n"), F.col("reach"), F.col("least_n"), F.col("best"), percent))
     inside = members.select("shingle", F.col("group").alias("other_group"), F.col("doc_id").alias("other"),
                             F.col("n").alias("other_n"), F.col("reach").alias("other_reach"))
-    more = stored(opened.join(inside, ["shingle", "other_group"])
+    more = (opened.join(inside, ["shingle", "other_group"])
             .filter(_could_link(F.col("n"), F.col("reach"), F.col("other_n"), F.col("other_reach"), percent))
-            .select(*pair("doc_id", "other")).distinct().join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
+            .select(*pair("doc_id", "other")).distinct().join(tried, ["a", "b"], "left_anti"))
+    more = stored(_near(more, sets, percent), "candidate-pairs")
     found = connected_components(links.union(_linked(more, docs, width, percent)))
 
     return (sets.join(classes, ["d1", "d2", "n"], "left")
