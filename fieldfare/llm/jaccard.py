@@ -33,6 +33,8 @@ from fieldfare.sources.readers import table_path
 COUNTERS_LOG2 = 18
 #: Buckets of a set whose parities are kept.  Sets of a few thousand shingles are still told apart.
 PARITIES = 1024
+#: Bytes of text handled at once; hashing takes about a hundred times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ def _rarity(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTERS_LOG2, np.int64)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 total += np.bincount(_counter(shingles(part.column("text"), width)[0]), minlength=len(total))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
@@ -86,7 +88,7 @@ def _sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> Data
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 found, places = shingles(part.column("text"), width)
                 sizes, digests, parities, firsts = [], ([], []), [], []
                 for start, end in zip(places[:-1], places[1:]):
@@ -134,7 +136,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, limit=SLICE_BYTES):
                 (left, lp), (right, rp) = (shingles(part.column(name), width) for name in ("text", "other"))
                 good = []
                 for i in range(len(part)):
@@ -164,9 +166,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = stored(_sets(docs, _rarity(docs, width), width, percent), "shingle-sets")
     classes = sets.filter("n > 0").groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("class"))
     heads = sets.join(classes.select(F.col("class").alias("doc_id")), "doc_id")
-    # Dealt out by shingle once, for the leaders and for the join with them.
     entries = heads.select("doc_id", "n", F.posexplode("first").alias("at", "shingle")).select(
-        "shingle", "doc_id", "n", (F.col("n") - F.col("at")).alias("reach")).repartition("shingle")
+        "shingle", "doc_id", "n", (F.col("n") - F.col("at")).alias("reach"))
     leaders = (entries.groupBy("shingle").agg(F.count("*").alias("held"), F.max(F.struct("reach", "n", "doc_id")).alias("top"))
                .filter("held > 1").select("shingle", "top"))
     shared = stored(entries.join(leaders, "shingle"), "shared-shingles")
