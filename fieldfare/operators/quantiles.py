@@ -13,14 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Accuracy of the trailing quantile sketches: exact up to about this many values per
-# reference, and a rank error of a few tenths of a percent beyond.
-TRAILING_SKETCH_K = 1000
+# Values are banded by size, so many bands to each doubling, to find quantiles over sliding windows.
+BANDS_PER_DOUBLING = 32
 
 
 def _value_counts(df: DataFrame, keys: Sequence[str], value: str, nulls: bool) -> DataFrame:
@@ -85,18 +84,27 @@ def _fraction(p: float) -> Fraction:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, points: dict[str, float],
-                    count_name: str = "num_values") -> DataFrame:
+                    count_name: str = "num_values", rows_name: str | None = None) -> DataFrame:
     """Per group: count of non-null values and each interpolated quantile, exactly.
 
     With the non-null values sorted as ``x0..x(n-1)``, quantile ``p`` is the
     linear interpolation at position ``(n-1)p``.  Computed in decimal
-    arithmetic, so the result is exact for decimal input.
+    arithmetic, so the result is exact for decimal input.  ``rows_name`` adds the
+    number of all rows, and then groups without any value appear too, with null quantiles.
     """
-    pos = _with_positions(_value_counts(df, keys, value, nulls=False), keys, value)
+    counts = _value_counts(df, keys, value, nulls=rows_name is not None)
+    pos = _with_positions(counts, keys, value)
+    if rows_name is None:
+        aggs = [F.max("_n").alias(count_name)]
+    else:  # nulls come first, so values are counted from behind them
+        nulls = F.sum(F.when(F.col(value).isNull(), F.col("_c")).otherwise(0)).over(Window.partitionBy(*keys))
+        pos = pos.withColumn("_nulls", nulls).withColumn("_rows", F.col("_n"))
+        for name in ("_start", "_end", "_n"):
+            pos = pos.withColumn(name, F.col(name) - F.col("_nulls"))
+        aggs = [F.max("_n").alias(count_name), F.max("_rows").alias(rows_name)]
     # 0-based positions: this value occupies _start-1 .. _end-1.
     lo0 = F.col("_start") - 1
     hi0 = F.col("_end") - 1
-    aggs = [F.max("_n").alias(count_name)]
     for name, p in points.items():
         frac = _fraction(p)
         h = (F.col("_n") - 1) * frac.numerator
@@ -151,36 +159,64 @@ def median_of(df: DataFrame, keys: Sequence[str], value: str, name: str = "media
     return exact_quantiles(df, keys, value, {name: 0.5}, count_name="_num_values").drop("_num_values")
 
 
+def _band_at(bands: Column, rank: Column) -> Column:
+    """The band that holds a rank, and how many values lie in lower bands; ``bands`` are sorted ``(_band, _n)``."""
+    none = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(-1).cast("long").alias("band"),
+                    F.lit(0).cast("long").alias("lower"))
+
+    def step(at: Column, band: Column) -> Column:
+        lower = F.when(band["_band"] == at["band"], at["lower"]).otherwise(at["seen"])
+        further = F.struct((at["seen"] + band["_n"]).alias("seen"), band["_band"].alias("band"), lower.alias("lower"))
+        return F.when(at["seen"] >= rank, at).otherwise(further)
+
+    return F.aggregate(bands, none, step)
+
+
 def trailing_quantiles(df: DataFrame, keys: Sequence[str], day: str, value: str, points: dict[str, float],
-                       days: int, count_name: str = "num_values", k: int = TRAILING_SKETCH_K) -> DataFrame:
-    """Per group and day: quantiles of the bigint ``value`` seen on the ``days`` days before it.
+                       days: int, count_name: str = "num_values") -> DataFrame:
+    """Per group and day: exact quantiles of the bigint ``value`` seen on the ``days`` days before it.
 
     For day ``d`` of a group the reference values are the group's non-null
     values on days ``d - days`` to ``d - 1`` (the day itself excluded, so a
     value is never compared with itself).  One row per group and day that has
     values of its own and at least one reference value: ``keys, day,
-    count_name`` (the exact number of reference values) and one column per
-    point.
-
-    Each day is summarised by a KLL quantile sketch of accuracy ``k``, built with
-    partial aggregates, and a window over the group's days merges the sketches
-    of each trailing frame.  So the shuffle carries one sketch per group and
-    day, never copies of the rows, and a window partition holds one row per day
-    of a group however many rows the group has.  A quantile ``p`` is a value
-    that occurred; while a reference holds at most ``k`` values it is exactly the
-    value at 1-based position ``max(1, ceil(p * n))`` in ascending order, and
-    beyond that its rank is off by at most about ``1.7 / k ** 0.9`` of ``n``.
+    count_name`` (the number of reference values) and one column per point.
+    Quantile ``p`` is the value at 1-based position ``max(1, ceil(p * n))`` in
+    ascending order.
+
+    Each day is summarised by how many values lie in each band of similar size, and
+    a window over the group's days adds these counts up to find the band that
+    holds the position.  Only that band's distinct values are then looked up on the days
+    before, so a day's values are never copied whole into every window that covers them.
     """
     src = df.filter(F.col(value).isNotNull() & F.col(day).isNotNull())
-    daily = src.groupBy(*keys, day).agg(
-        F.kll_sketch_agg_bigint(F.col(value).cast("long"), k).alias("_s"), F.count(F.lit(1)).alias("_c")
-    )
+    band = F.floor(F.log2(F.greatest(F.col(value), F.lit(0)) + 1) * BANDS_PER_DOUBLING).cast("long")
+    counts = _value_counts(src, [*keys, day], value, nulls=True).withColumn("_band", band)
+    daily = (counts.groupBy(*keys, day, "_band").agg(F.sum("_c").alias("_n"))
+             .groupBy(*keys, day).agg(F.collect_list(F.struct("_band", "_n")).alias("_bands")))
     frame = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(day))).rangeBetween(-days, -1)
-    merged = daily.select(
-        *keys, day, F.kll_merge_agg_bigint("_s", k).over(frame).alias("_m"), F.sum("_c").over(frame).alias(count_name)
-    ).filter(F.col(count_name) > 0)
-    quantiles = [
-        F.when(F.col(count_name) > 0, F.kll_sketch_get_quantile_bigint("_m", F.lit(float(_fraction(p))))).alias(name)
-        for name, p in points.items()
-    ]
-    return merged.select(*keys, day, count_name, *quantiles)
+    trailing = (
+        daily.select(*keys, day, F.array_sort(F.flatten(F.collect_list("_bands").over(frame))).alias("_bands"))
+        .withColumn(count_name, F.aggregate("_bands", F.lit(0).cast("long"), lambda total, b: total + b["_n"]))
+        .filter(F.col(count_name) > 0)
+    )
+    places = []
+    for name, p in points.items():
+        share = _fraction(p)
+        up = F.col(count_name) * share.numerator + (share.denominator - 1)
+        rank = F.greatest(F.call_function("div", up, F.lit(share.denominator)), F.lit(1).cast("long"))
+        places.append(F.struct(F.lit(name).alias("_point"), rank.alias("_rank"), _band_at(F.col("_bands"), rank).alias("_at")))
+    wanted = trailing.select(*keys, day, count_name, F.inline(F.array(*places))).select(
+        *keys, day, count_name, "_point", (F.col("_rank") - F.col("_at.lower")).alias("_rank"),
+        F.col("_at.band").alias("_band"), F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_back"))
+
+    left, right = wanted.alias("_l"), counts.alias("_r")
+    same = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
+    same += [F.date_sub(F.col(f"_l.{day}"), F.col("_l._back")) == F.col(f"_r.{day}"), F.col("_l._band") == F.col("_r._band")]
+    target = [*keys, day, count_name, "_point", "_rank"]
+    inside = left.join(right, same).select("_l.*", f"_r.{value}", "_r._c").groupBy(*target, value).agg(F.sum("_c").alias("_c"))
+    running = Window.partitionBy(*target).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hit = inside.withColumn("_end", F.sum("_c").over(running)).filter(
+        (F.col("_end") >= F.col("_rank")) & (F.col("_end") - F.col("_c") < F.col("_rank")))
+    return hit.groupBy(*keys, day, count_name).agg(
+        *[F.max(F.when(F.col("_point") == name, F.col(value))).alias(name) for name in points])

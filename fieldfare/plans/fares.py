@@ -557,11 +557,9 @@ def booking_summary(quotes: DataFrame, copies: bool = True) -> DataFrame:
 def median_fare_by_lead_time(quotes: DataFrame, copies: bool = True) -> DataFrame:
     """Economy median fare per nine-step booking window (exact; mean of the middle two when even)."""
     q = _by_window(_quotes(quotes, [DAYS, FARE], economy=True, copies=copies), LEAD9, "booking_window")
-    counts = q.groupBy("booking_window").agg(_count("num_flights"))
-    medians = exact_quantiles(q, ["booking_window"], FARE, {"_median": 0.5}, count_name="_k")
+    medians = exact_quantiles(q, ["booking_window"], FARE, {"_median": 0.5}, count_name="_k", rows_name="num_flights")
     return (
-        counts.join(medians, "booking_window", "left")
-        .select("booking_window", "num_flights", money("_median").alias("median_fare"))
+        medians.select("booking_window", "num_flights", money("_median").alias("median_fare"))
         .orderBy(bucket_position("booking_window", LEAD9))
     )
 
@@ -657,8 +655,8 @@ def fare_reference_lows(quotes: DataFrame, copies: bool = True, point: float = A
     ``lookback_days`` search days before it, the day itself excluded (quotes
     with a fare, a search day and a cabin; each quote once).  Columns:
     ``origin, destination, cabin_class, search_date, reference_quotes`` (exact)
-    and ``reference_fare``, the nearest-rank ``point`` quantile from a quantile
-    sketch (see :func:`fieldfare.operators.quantiles.trailing_quantiles`).
+    and ``reference_fare``, the exact nearest-rank ``point`` quantile
+    (see :func:`fieldfare.operators.quantiles.trailing_quantiles`).
     """
     keys = ["origin", "destination", "cabin_class"]
     q = _quotes(quotes, [*keys, "search_date", FARE], economy=False, copies=copies,
@@ -689,7 +687,7 @@ def fare_drop_alerts(quotes: DataFrame, copies: bool = True, point: float = ALER
     keys = ["origin", "destination", "cabin_class", "search_date"]
     q = _quotes(quotes, [*keys, "departure_date", "airline_name", FARE], economy=False, copies=copies,
                 where=F.col(FARE).isNotNull() & F.col("search_date").isNotNull() & F.col("cabin_class").isNotNull())
-    # The references read the same de-duplicated quotes, so the copies are collapsed once.
+    # The quotes are unique already, so the references need not collapse copies again.
     lows = fare_reference_lows(q, False, point, lookback_days).filter(F.col("reference_quotes") >= min_reference)
     flagged = q.join(lows, keys).filter(F.col(FARE) < F.col("reference_fare"))
     gap = F.col("reference_fare") - F.col(FARE)

@@ -5,14 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
 from builders import BASE_DAY, quote, quotes_df
-from fieldfare.operators.quantiles import TRAILING_SKETCH_K, trailing_quantiles
+from fieldfare.operators.quantiles import trailing_quantiles
 from fieldfare.plans import fares
 from fieldfare.sources.quotes import read_fare_quotes
 
@@ -86,23 +85,13 @@ def test_references_match_plain_python(spark, data_root, scale):
     want = _references(rows, fares.ALERT_LOOKBACK_DAYS)
     got = fares.fare_reference_lows(quotes).collect()
     assert len(got) == len(want)
-    sketched = 0
     for r in got:
         ref = want[(r.origin, r.destination, r.cabin_class, r.search_date)]
         assert r.reference_quotes == len(ref)
-        target = max(1, math.ceil(fares.ALERT_POINT * len(ref)))
-        if len(ref) <= TRAILING_SKETCH_K // 2:
-            assert r.reference_fare == _nearest_rank(ref, fares.ALERT_POINT)
-        else:
-            sketched += 1
-            # Beyond the sketch's exact range the rank may be off by a small share of the reference.
-            slack = 0.01 * len(ref)
-            assert bisect_left(ref, r.reference_fare) <= target - 1 + slack
-            assert bisect_right(ref, r.reference_fare) >= target - slack
-    assert scale == "sf0.01" or sketched > 0
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+        assert r.reference_fare == _nearest_rank(ref, fares.ALERT_POINT)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_alerts_match_plain_python(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
@@ -110,7 +99,6 @@ def test_alerts_match_plain_python(spark, data_root, folder):
     quotes = read_fare_quotes(spark, path)
     rows = _unique(quotes)
     refs = _references(rows, fares.ALERT_LOOKBACK_DAYS)
-    assert max(len(v) for v in refs.values()) <= TRAILING_SKETCH_K // 2
     want = set()
     for q in rows:
         ref = refs.get((q.origin, q.destination, q.cabin_class, q.search_date))
