@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfare.llm.textbytes import slices
-from fieldfare.llm.tokens import WordTokens
+from fieldfare.llm.tokens import BytePairTokens
 from fieldfare.sources.readers import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -120,16 +120,6 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], list(NAMES))
 
 
-def byte_bpe(vocabulary: str) -> WordTokens:
-    """The tokenizer of a byte-level BPE file, given as the file's content."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary)
-    encode = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
-    return WordTokens(lambda texts: [found.ids for found in encode(texts, add_special_tokens=False)])
-
-
 def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token sequences of at most ``size`` ids that hold every document, as one row for each piece.
 
@@ -144,7 +134,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> D
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(vocabulary.value)
+        encode = BytePairTokens(vocabulary.value)
         packer = SumOfSquares(size, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for part in slices(batch):
