@@ -8,7 +8,7 @@ along a path and keeping the least where paths meet (the tropical semiring).
 For a unigram model an arc weighs minus the piece's score.  For a byte-pair model an arc
 is free if the two pieces may stand side by side, that is if merging their characters
 gives back these two pieces, and forbidden if not; one path is left, which is the model's
-own encoding.
+own encoding, so it is searched for depth first.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ import os
 import re
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfare.llm.textbytes import flat, slices
-from fieldfare.llm.tokens import CACHE_WORDS, LONGEST_CACHED, WordTokens
+from fieldfare.llm.tokens import CACHE_WORDS, LONGEST_CACHED, WordTokens, packed
 from fieldfare.sources.readers import table_path
 
 SPACE = "▁"
@@ -33,6 +34,8 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 #: How much worse than the worst piece an unknown character is in a unigram model.
 UNKNOWN_PENALTY = 10.0
+#: Arcs whose answer is remembered at most; beyond it they are tried anew.
+MOST_ARCS = 2_000_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -91,9 +94,14 @@ class Transducer:
         self.unknown = next((i for i, kind in enumerate(self.kinds) if kind == UNKNOWN), 0)
         self.longest = max(map(len, self.ids), default=1)
         self.worst = min((self.scores[i] for i in self.ids.values()), default=0.0) - UNKNOWN_PENALTY
-        #: Every end of a piece, to stop looking for longer pieces, and by state the arcs tried so far.
-        self.tails = {piece[i:] for piece in self.ids for i in range(len(piece))}
+        #: Pieces that merging can give, and the length of the longest of them by its first two characters.
+        self.whole = {piece for piece in self.ids if self.kind == BPE and self._merged(piece) == [piece]}
+        self.reach: dict[str, int] = {}
+        for piece in self.whole:
+            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+        #: By state the arcs tried so far, and their number.
         self.states: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.tried = 0
         self.parts = self._borders() if self.kind == BPE else None
         self.known: dict[str, list[int]] = {}
         self._surface()
@@ -137,9 +145,11 @@ class Transducer:
         return parts
 
     def _may_follow(self, left: str, right: str) -> bool:
-        """Whether a byte-pair model can write ``right`` just after ``left``, which is empty at the start."""
-        if right not in self.ids or self._merged(right) != [right]:
-            return False
+        """Whether a byte-pair model can write the piece ``right`` just after ``left``, which is empty at the start."""
+        self.tried += 1
+        if self.tried > MOST_ARCS:
+            self.states.clear()
+            self.tried = 0
         return left not in self.ids or self._merged(left + right) == [left, right]
 
     def encode(self, text: str) -> list[int]:
@@ -171,27 +181,38 @@ class Transducer:
         return found
 
     def _only_path(self, text: str) -> list[str]:
-        """The path without forbidden arcs.  Each position is reached by one piece only, so one is kept for it."""
-        tails, states = self.tails, self.states
-        last = [""] * (len(text) + 1)
-        after = [states[""]]  # what is known of the arcs from the state at each position
-        for end in range(1, len(text) + 1):
-            start = end - 1
-            piece = found = text[start]
-            while piece in tails:
-                ok = after[start].get(piece)
-                if ok is None:
-                    ok = after[start][piece] = self._may_follow(last[start], piece)
-                if ok:
-                    found = piece
-                    break
-                if not start:
-                    break
-                start -= 1
-                piece = text[start:end]
-            last[end] = found
-            after.append(states[found])
-        return self._back(last, len(text))
+        """The path without forbidden arcs, longer pieces tried first.
+
+        Each position can be reached by one piece only, so one found to lead nowhere is never entered again.
+        """
+        whole, reach, states = self.whole, self.reach, self.states
+        path: list[str] = []
+        dead: set[int] = set()
+        at, size, last = 0, len(text), ""
+        while at < size:
+            tried = states[last]
+            end = min(size, at + reach.get(text[at : at + 2], 1))
+            while end > at:
+                piece = text[at:end]
+                if piece in whole and end not in dead:
+                    ok = tried.get(piece)
+                    if ok is None:
+                        ok = tried[piece] = self._may_follow(last, piece)
+                    if ok:
+                        break
+                end -= 1
+            else:
+                if text[at] in self.ids or at + 1 in dead:
+                    if not path:
+                        return self._merged(text)
+                    dead.add(at)
+                    at -= len(path.pop())
+                    last = path[-1] if path else ""
+                    continue
+                piece, end = text[at], at + 1
+            path.append(piece)
+            at, last = end, piece
+        return path
 
     def _least_path(self, text: str) -> list[str]:
         last = [""] * (len(text) + 1)
@@ -240,6 +261,19 @@ class Transducer:
         return self.kind == BPE and not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
 
 
+@lru_cache(maxsize=1)
+def _compiled(model: bytes) -> tuple[Transducer, Callable[[list[str]], list[bytes]]]:
+    """A model's transducer and its encoder of normalised texts, kept for the later tasks of a Python worker."""
+    transducer = Transducer(model)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [transducer.encode(text) for text in texts]
+
+    if transducer.splits_at_spaces():
+        return transducer, WordTokens(encode, SPACE)
+    return transducer, lambda texts: list(map(packed, encode(texts)))
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """The ids of every document, and whether decoding them gives back its text.
 
@@ -251,12 +285,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
-        encode = lambda texts: [transducer.encode(text) for text in texts]
-        if transducer.splits_at_spaces():
-            encoder = WordTokens(encode, SPACE)
-        else:
-            encoder = lambda texts: [np.array(ids, "<u4").tobytes() for ids in encode(texts)]
+        transducer, encoder = _compiled(model.value)
         for batch in batches:
             for part in slices(batch):
                 texts = [transducer.normalise(text or "") for text in part.column("text").to_pylist()]
@@ -279,7 +308,7 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         model = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
+        transducer, _ = _compiled(model.value)
         for batch in batches:
             texts = [transducer.decode(np.array(ids or [], np.int64)).decode(errors="replace")
                      for ids in batch.column("ids").to_pylist()]

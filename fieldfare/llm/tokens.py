@@ -5,18 +5,17 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from itertools import chain
 
-import numpy as np
-
 CACHE_WORDS = 300_000
 LONGEST_CACHED = 64
 
 
 def packed(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, dtype="<u4").tobytes()
+    return array("I", ids).tobytes()
 
 
 class BytePairTokens:
