@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from fieldfare.llm import html, jaccard, language, licenses, neighbours, packing, quality, repetition, sentencepiece, substrings
+from fieldfare.llm.tokens import BytePairTokens
 
 WORDS = "the river runs past old mills and quiet fields where nobody counts the grey birds of winter é über".split()
 
@@ -103,6 +104,18 @@ def test_packing_holds_every_id_once(odd_docs):
     assert digest.ids_crc32 == zlib.crc32(b"\0\0\0\0")
 
 
+def test_byte_pair_ids_equal_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = file.read()
+    # Made-up texts: a special token, white space of all kinds and lengths, and unusual characters.
+    texts = ["", " ", "a <|endoftext|> b", " " * 150_000 + "x", "\n\n  x \t y\u00a0 \u3000z", "it's we'll  DON'T", "中文²é😀\x00"]
+    tokenizer = Tokenizer.from_str(content)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in BytePairTokens(content)(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_sentencepiece_equals_the_public_library(spark, odd_docs):
     from sentencepiece import SentencePieceProcessor
 
