@@ -1,9 +1,8 @@
-"""Joins: attribute lookups, membership filters and set unions."""
+"""Joins: attribute lookups and membership filters."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +19,3 @@ def lookup_by_key(df: DataFrame, dim: DataFrame, keys: Sequence[str], columns: S
 def keep_members(df: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``members`` (a semi-join; never duplicates rows)."""
     return df.join(members.select(*keys), list(keys), "left_semi")
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Positional bag union; column names come from the first input."""
-    return reduce(DataFrame.union, dfs)

@@ -154,11 +154,6 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, points: dic
     return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def median_of(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Exact interpolated median per group (the mean of the two middle values for an even count)."""
-    return exact_quantiles(df, keys, value, {name: 0.5}, count_name="_num_values").drop("_num_values")
-
-
 def _band_at(bands: Column, rank: Column) -> Column:
     """The band that holds a rank, and how many values lie in lower bands; ``bands`` are sorted ``(_band, _n)``."""
     none = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(-1).cast("long").alias("band"),

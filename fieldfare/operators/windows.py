@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from fieldfare.functions.exact import narrow
@@ -19,14 +19,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def share_of_total(count: str | Column, keys: Sequence[str] = (), places: int = 1) -> Column:
-    """Each group's percentage of all rows within ``keys`` (or of everything), rounded half away from zero."""
-    from fieldfare.functions.exact import percent_of
-
-    total = F.sum(_col(count)).over(Window.partitionBy(*keys))
-    return percent_of(_col(count), total, places)
-
-
 def mean_of_means(mean: str | Column, keys: Sequence[str] = ()) -> Column:
     """Unweighted mean of the non-null group means within ``keys``, kept exact (``decimal(38,18)``)."""
     w = Window.partitionBy(*keys)
@@ -39,29 +31,11 @@ def deviation_from_mean(mean: str | Column, keys: Sequence[str] = ()) -> Column:
     return narrow(mean) - narrow(mean_of_means(mean, keys))
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "row_number",
-                size_name: str = "partition_size") -> DataFrame:
-    """Position of each row within its partition, and the partition's size."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w)).withColumn(size_name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-
-
 def rank_within(keys: Sequence[str], order: Sequence[Column]) -> Column:
     """Rank with gaps (1 + rows strictly ahead), partitioned by ``keys`` or global."""
     return F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("int")
 
 
-def percent_rank_column(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """``(rank - 1) / (n - 1)``, 0 for a lone row, over already-small partitions."""
-    return F.percent_rank().over(Window.partitionBy(*keys).orderBy(*order))
-
-
-def delta_from_first(value: str | Column, order: Sequence[Column], keys: Sequence[str] = ()) -> Column:
-    """Gap between each row's value and the value of the first row in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return narrow(value) - narrow(F.first(_col(value)).over(w))
-
-
 def rolling_mean(value: str | Column, keys: Sequence[str], order: Sequence[Column], rows: int) -> Column:
     """Mean of the non-null values over this row and up to ``rows - 1`` rows before it, exact."""
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - rows, 0)
