@@ -33,28 +33,40 @@ ENDS_PARAGRAPH = frozenset("""address article aside blockquote center details di
 #: Elements that end an open element of the same kind.
 ENDS_ALIKE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
               "th": ("td", "th"), "option": ("option",)}
-#: Words in class, id or role that mark what is not the article.
-UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|modal|"
-    r"overlay|newsletter|subscri\w*|signup|login|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|"
-    r"side|rail|widget\w*|related|recommend\w*|popular|trending|footer|masthead|toolbar|social|share|sharing|"
-    r"comments?|commentlist|disqus|respond|replies|reply|contentinfo|complementary|search|skip\w*|hidden)(?:$|[\s_-])", re.I)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Those of them that never hold anything but tools, scripts and data.
+NEVER_TEXT = frozenset("script style noscript iframe textarea title head select template svg canvas".split())
+#: What a class, id or role names that is not the article, and what may stand beside such a word.  A name counts
+#: only if it consists of nothing else: "related-posts" does, "related-work" and "has-sidebar" do not.
+CLUTTER = (r"ad|ads|advert\w*|adsense|banner|sponsor\w*|promo\w*|notice|alert|newsletter|subscri\w*|signup|login|nav|navbar|"
+           r"navigation|menu|breadcrumbs?|pagination|pager|sidebar|side|rail|widget\w*|related|recommend\w*|popular|trending|"
+           r"footer|masthead|toolbar|social|share|sharing|contentinfo|complementary|search|skip\w*")
+#: Texts of their own that may be longer than the article.
+APART = r"cookies?|consent|gdpr|popup|modal|overlay|comments?|commentlist|disqus|respond|replies|reply|hidden"
+BESIDE = (r"site|page|global|main|top|bottom|left|right|primary|secondary|header|blog|post|posts|article|articles|story|"
+          r"stories|items?|links?|list|buttons?|icons?|bar|box|block|area|wrap|wrapper|container|section|inner|form|policy|"
+          r"unit|slot|thread|to|content|\d+")
+UNWANTED = re.compile(rf"(?:(?:{BESIDE})[_-]+)*(?:(?P<apart>{APART})|{CLUTTER})(?:[_-]+(?:{APART}|{CLUTTER}|{BESIDE}))*", re.I)
+MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Elements whose id is the address of a place in the text.
+ADDRESSED = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd a span".split())
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>""", re.S)
 WHOLE_PAGE = frozenset(("html", "body", ""))
+#: Why an element is left out: a mark on it, a text of its own, its tag, or a tag that never holds text.
+MARKED, OWN_TEXT, BY_TAG, NEVER = 1, 2, 3, 4
 
 
 class Element:
     """An element of the page with its points; texts are kept in ``Page``."""
 
-    __slots__ = ("tag", "parent", "dropped", "linked", "points", "size", "link_size")
+    __slots__ = ("tag", "parent", "reason", "dropped", "linked", "points", "size", "link_size", "plain", "wanted")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, reason: int):
+        self.tag, self.parent, self.reason, self.dropped = tag, parent, reason, False
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.points = 0.0
         self.size = self.link_size = 0
+        self.plain = self.wanted = 0  # characters outside links: all, and those that no element inside keeps out
 
     def inside(self, others: set[Element]) -> bool:
         """Whether this is one of ``others`` or lies in one."""
@@ -66,49 +78,90 @@ class Element:
         return False
 
 
-def _unwanted(tag: str, attributes: str, parent: Element) -> bool:
+def _inside_article(element: Element | None) -> bool:
+    while element is not None and element.tag not in ("article", "main"):
+        element = element.parent
+    return element is not None
+
+
+def _reason(tag: str, attributes: str, parent: Element) -> int:
+    """Why an element looks unwanted; 0 if it does not."""
+    if tag in NEVER_TEXT:
+        return NEVER
+    if tag == "form":  # may be wrapped around the whole page
+        return MARKED
     if tag in LEFT_OUT:
-        return True
+        return BY_TAG
     if tag == "header":  # a header inside the article holds its title
-        at: Element | None = parent
-        while at is not None and at.tag not in ("article", "main"):
-            at = at.parent
-        return at is None
+        return 0 if _inside_article(parent) else BY_TAG
     if not attributes or tag in ("body", "html", "article", "main"):
-        return False
-    return bool(HIDDEN.search(attributes)) or any(UNWANTED.search(a or b or c) for a, b, c in MARKS.findall(attributes))
+        return 0
+    if HIDDEN.search(attributes):
+        return OWN_TEXT
+    found = 0
+    marks = [(kind.lower(), (a or b or c).split()) for kind, a, b, c in MARKS.findall(attributes)]
+    for kind, names in marks:
+        if kind == "id" and (tag in ADDRESSED or ((tag == "section" or ("class", "section") in (
+                (k, n.lower()) for k, ns in marks for n in ns)) and _inside_article(parent))):
+            continue
+        for name in names:
+            mark = UNWANTED.fullmatch(name)
+            if mark:
+                found = max(found, OWN_TEXT if mark["apart"] else MARKED)
+    return found
+
+
+def _drop(elements: list[Element]) -> None:
+    """Mark what is left out.  An element that holds the article, or most of the page's text, stays whatever its name."""
+    reasons: dict[Element, int] = {}
+    totals = [0] * 5
+    for e in elements:
+        reasons[e] = max(e.reason, reasons.get(e.parent, 0))
+        totals[reasons[e]] += e.plain
+    free, own = totals[0] + totals[MARKED], totals[OWN_TEXT]
+    if free < 200 and 10 * free < own:  # next to nothing but comments or hidden text: that is the page's text
+        free, most = free + own, OWN_TEXT
+    else:
+        most = MARKED
+    for e in elements:
+        e.wanted = e.plain if reasons[e] <= most else 0
+    unmarked = {e: e.plain if reasons[e] == 0 else 0 for e in elements}
+    for e in reversed(elements):
+        if e.parent is not None and e.reason != NEVER:
+            e.parent.plain += e.plain
+            e.parent.wanted += e.wanted
+            unmarked[e.parent] += unmarked[e]
+    articles = [e for e in elements if e.plain and (e.tag == "main" or e.tag == "article" and reasons[e] not in (OWN_TEXT, NEVER))]
+    article = max(articles, key=lambda e: e.plain, default=None)
+    if article is not None and article.tag == "article" and 2 * article.plain < unmarked[elements[0]] - unmarked[article]:
+        article = None  # a teaser beside a longer text
+    around = set()
+    at = article
+    while at is not None:
+        around.add(at)
+        at = at.parent
+    for e in elements:
+        stays = e in around or (article is None and e.reason <= most and 2 * e.wanted > free)
+        e.dropped = (e.parent is not None and e.parent.dropped) or e.reason == NEVER or (e.reason > 0 and not stays)
 
 
 def blocks(page: str) -> list[tuple[Element, str]]:
     """The blocks of text outside unwanted elements, in page order, each with the element that holds it."""
-    root = Element("", None, False)
-    stack = [root]
-    found: list[tuple[Element, str]] = []
-    line: list[str] = []
-    links = 0
-
-    def block_of() -> Element:
-        return next(e for e in reversed(stack) if e.tag not in INLINE)
+    root = Element("", None, 0)
+    stack, elements = [root], [root]
+    lines: list[list[tuple[Element, str]]] = [[]]
 
     def flush() -> None:
-        nonlocal links
-        text = " ".join("".join(line).split())
-        if text:
-            holder = block_of()
-            holder.size += len(text)
-            holder.link_size += min(links, len(text))
-            found.append((holder, text))
-        line.clear()
-        links = 0
+        if lines[-1]:
+            lines.append([])
 
     def say(raw: str) -> None:
-        nonlocal links
         top = stack[-1]
-        if raw and not top.dropped:
+        if raw and top.reason != NEVER:
             text = unescape(raw) if "&" in raw else raw
-            line.append(text)
-            if top.linked:
-                links += len(text)
+            lines[-1].append((top, text))
+            if not top.linked:
+                top.plain += len(text.strip())
 
     def close(i: int) -> None:
         if any(e.tag not in INLINE for e in stack[i:]):
@@ -147,14 +200,27 @@ def blocks(page: str) -> list[tuple[Element, str]]:
                 if stack[i].tag not in INLINE and stack[i].tag != "p":
                     break
             flush()
-        parent = stack[-1]
-        element = Element(name, parent, parent.dropped or _unwanted(name, tag[3], parent))
         if name in RAW and not tag[3].endswith("/"):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
+        parent = stack[-1]
+        element = Element(name, parent, _reason(name, tag[3], parent))
         stack.append(element)
-    flush()
+        elements.append(element)
+
+    _drop(elements)
+    found: list[tuple[Element, str]] = []
+    for line in lines:
+        pieces = [(e, text) for e, text in line if not e.dropped]
+        text = " ".join("".join(text for _, text in pieces).split())
+        if text:
+            holder = pieces[0][0]
+            while holder.tag in INLINE and holder.parent is not None:
+                holder = holder.parent
+            holder.size += len(text)
+            holder.link_size += min(sum(len(text) for e, text in pieces if e.linked), len(text))
+            found.append((holder, text))
     return found
 
 

@@ -184,6 +184,24 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [html.main_text(x) for x in (None, "", "<nav>menu</nav>", "plain < text")] == ["", "", "", "plain < text"]
 
 
+#: Made-up article text for the pages below.
+STORY = "The river runs past old mills, and quiet fields, where nobody counts the grey birds of winter. " * 5
+
+
+def test_names_that_merely_contain_an_unwanted_word_stay():
+    text = STORY.strip()
+    slugs = f"""<article><h1>T</h1><p>{STORY}</p><h2 id="related-work">Related work</h2><p>One.</p>
+      <section id="social-history"><p>Two.</p></section><section id="comments"><h3 id="search">Search</h3></section></article>"""
+    assert html.main_text(slugs) == f"T {text} Related work One. Two. Search"
+    side = '<div class="sidebar">Other, stories.</div>'
+    for name in ("content has-sidebar", "sidebar", "widget"):
+        assert html.main_text(f'<div class="{name}"><article><p>{STORY}</p></article></div>{side}') == text
+        assert html.main_text(f'<form><div class="{name}"><p>{STORY}</p></div>{side}</form>') == text
+    thread = f'<ol class="comment-list"><li><article class="comment"><p>{STORY * 5}</p></article></li></ol>'
+    assert html.main_text(f'<div class="post"><h1>T</h1><p>{STORY}</p></div>{thread}') == f"T {text}"
+    assert html.main_text(f'<article><p>{STORY}</p></article><div class="related-posts"><p>{STORY * 5}</p></div>') == text
+
+
 def test_licence_notices(spark):
     apache = licenses.NOTICES["Apache-2.0 header"]
     filler = _text(random.Random(4), 300)
