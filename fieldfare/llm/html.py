@@ -2,8 +2,8 @@
 
 Every block of text passes points for its length and commas to the elements around it,
 fewer with each step up.  An element's points are discounted by the share of its text
-that lies in links.  The best element is the article; siblings that look like parts of
-it are kept with it.  Elements that never hold article text are left out throughout.
+that lies in links.  The best element is the article.  Where its text goes on in elements
+beside it, their common container is the article, without blocks of links.  Elements that never hold article text are left out throughout.
 """
 
 from __future__ import annotations
@@ -52,6 +52,9 @@ ADDRESSED = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd a span".split())
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>""", re.S)
 WHOLE_PAGE = frozenset(("html", "body", ""))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that belong to the text they stand beside.
+TEXT_PARTS = HEADINGS | frozenset("ul ol dl table blockquote pre figure".split())
 #: Why an element is left out: a mark on it, a text of its own, its tag, or a tag that never holds text.
 MARKED, OWN_TEXT, BY_TAG, NEVER = 1, 2, 3, 4
 
@@ -59,15 +62,19 @@ MARKED, OWN_TEXT, BY_TAG, NEVER = 1, 2, 3, 4
 class Element:
     """An element of the page with its points; texts are kept in ``Page``."""
 
-    __slots__ = ("tag", "parent", "reason", "dropped", "linked", "points", "size", "link_size", "plain", "wanted")
+    __slots__ = ("tag", "kind", "parent", "reason", "dropped", "linked", "points", "size", "link_size", "plain", "wanted")
 
-    def __init__(self, tag: str, parent: Element | None, reason: int):
+    def __init__(self, tag: str, attributes: str, parent: Element | None, reason: int):
         self.tag, self.parent, self.reason, self.dropped = tag, parent, reason, False
+        self.kind = tag if tag == "section" else f"{tag} {attributes.strip()}"  # parts of one text are of one kind
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.points = 0.0
         self.size = self.link_size = 0
         self.plain = self.wanted = 0  # characters outside links: all, and those that no element inside keeps out
 
+    def mostly_links(self) -> bool:
+        return self.tag not in HEADINGS and 2 * self.link_size > self.size
+
     def inside(self, others: set[Element]) -> bool:
         """Whether this is one of ``others`` or lies in one."""
         at: Element | None = self
@@ -147,7 +154,7 @@ def _drop(elements: list[Element]) -> None:
 
 def blocks(page: str) -> list[tuple[Element, str]]:
     """The blocks of text outside unwanted elements, in page order, each with the element that holds it."""
-    root = Element("", None, 0)
+    root = Element("", "", None, 0)
     stack, elements = [root], [root]
     lines: list[list[tuple[Element, str]]] = [[]]
 
@@ -205,7 +212,7 @@ def blocks(page: str) -> list[tuple[Element, str]]:
             at = end.end() if end else len(page)
             continue
         parent = stack[-1]
-        element = Element(name, parent, _reason(name, tag[3], parent))
+        element = Element(name, tag[3], parent, _reason(name, tag[3], parent))
         stack.append(element)
         elements.append(element)
 
@@ -224,6 +231,40 @@ def blocks(page: str) -> list[tuple[Element, str]]:
     return found
 
 
+def _whole_article(best: Element, found: list[tuple[Element, str]]) -> tuple[Element, set[Element], set[Element]]:
+    """The outermost element where text like that of ``best`` lies beside it.
+
+    With it, the parts of it that are kept, and the containers whose own text is kept.
+    """
+    inside: dict[Element, dict[Element, None]] = {}
+    for holder, _ in found:
+        at = holder
+        while at.parent is not None and at not in inside.setdefault(at.parent, {}):
+            inside[at.parent][at] = None
+            at = at.parent
+    enough = 0.2 * (best.size - best.link_size)
+
+    def goes_on(at: Element, other: Element) -> bool:
+        if other is at or other.mostly_links():
+            return False
+        alike = other.kind == at.kind and (other.tag == "section" or other in inside)
+        return alike or other.size - other.link_size >= enough
+
+    top, at = best, best
+    while at.parent is not None:
+        if any(goes_on(at, other) for other in inside[at.parent]):
+            top = at.parent
+        at = at.parent
+    kept, containers, at = {best}, set(), best
+    while at is not top and at.parent is not None:
+        kept.update(other for other in inside[at.parent] if other is not at and not other.mostly_links())
+        at = at.parent
+        containers.add(at)
+    while top.parent is not None and len(inside[top.parent]) == 1:  # a title may stand beside an outer wrapper
+        top = top.parent
+    return top, kept, containers
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, joined by spaces; empty if there is none."""
     found = blocks(page or "")
@@ -251,10 +292,12 @@ def main_text(page: str | None) -> str:
     while around is not None and around.tag not in ("article", "main"):
         around = around.parent
     if around is not None:
-        best = around
-    kept = {best}
-    if best.tag not in WHOLE_PAGE and best.parent is not None:
+        best, kept, containers = around, {around}, set()
         least = max(10.0, 0.2 * scores.get(best, 0.0))
+    else:
+        least = max(10.0, 0.2 * scores[best])
+        best, kept, containers = _whole_article(best, found)
+    if best.tag not in WHOLE_PAGE and best.parent is not None:
         for holder, text in found:
             at = holder
             while at.parent is not None and at.parent is not best.parent:
@@ -262,9 +305,10 @@ def main_text(page: str | None) -> str:
             if at.parent is best.parent and at is not best and at not in kept:
                 loose = at.link_size / max(at.size, 1)
                 if scores.get(at, 0.0) >= least or at.tag in ("h1", "h2") or (
+                        around is None and at.tag in TEXT_PARTS and not at.mostly_links()) or (
                         at.tag == "p" and loose < 0.25 and (at.size > 80 or text.endswith((".", "!", "?")))):
                     kept.add(at)
-    return " ".join(text for holder, text in found if holder.inside(kept))
+    return " ".join(text for holder, text in found if holder in containers or holder.inside(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -202,6 +202,21 @@ def test_names_that_merely_contain_an_unwanted_word_stay():
     assert html.main_text(f'<article><p>{STORY}</p></article><div class="related-posts"><p>{STORY * 5}</p></div>') == text
 
 
+def test_text_in_several_wrappers_is_taken_whole():
+    text = STORY.strip()
+    parts = f"""<p>Lead.</p><section><h2>A</h2><p>{STORY * 3}</p><p>{STORY}</p></section><h3>Between</h3><ul><li>one</li><li>two</li></ul>Loose.
+      <ul><li><a href="/1">Other page</a></li><li><a href="/2">Next page</a></li></ul><blockquote>Quoted.</blockquote>
+      <table><tr><td>cell</td></tr></table><section><h2>B</h2><p>Short end.</p></section>"""
+    want = f"Lead. A {text} {text} {text} {text} Between one two Loose. Quoted. cell B Short end."
+    around = '<nav><a href="/">Home</a></nav>{}<div class="sidebar"><p>Other, stories.</p></div><footer>End</footer>'
+    assert html.main_text(around.format(parts)) == want
+    assert html.main_text(around.format(f'<h1>T</h1><div id="page"><div class="text">{parts}</div></div>')) == f"T {want}"
+    chapters = "".join(f'<div class="part"><div><h3>{i}</h3><p>{t}</p></div></div>' for i, t in enumerate((STORY, "Two.", "Three.")))
+    assert html.main_text(around.format(f"<div>{chapters}</div>")) == f"0 {text} 1 Two. 2 Three."
+    one = f'<div><section><p>{STORY}</p></section><h3>More</h3><ol><li>last</li></ol></div>'
+    assert html.main_text(around.format(one)) == f"{text} More last"
+
+
 def test_licence_notices(spark):
     apache = licenses.NOTICES["Apache-2.0 header"]
     filler = _text(random.Random(4), 300)
