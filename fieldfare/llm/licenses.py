@@ -5,7 +5,8 @@ overlapping windows twice as long as a template, and a window is compared with a
 template if one of their MinHash bands agrees.  A pair that holds most of a template
 has a similarity of ``LEAST_SIMILARITY`` at least, so ``BANDS`` bands of one hash miss it
 with a probability below one in ten thousand.  The share of the template's shingles in the
-window then decides.
+window then decides, together with the phrases that tell the licence from others of its
+family: a window without its name or version is not that licence.
 
 A band can only agree where the window holds the very shingle that is smallest in the
 template, so texts without any such shingle are passed over before windows are cut.
@@ -13,9 +14,12 @@ template, so texts without any such shingle are passed over before windows are c
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfare.llm.notices import NOTICES
 from fieldfare.sources.readers import table_path
 
 WORDS = 5
@@ -24,32 +28,6 @@ CONTAINED = 0.8
 LEAST_SIMILARITY = 0.19
 BANDS = 48
 
-#: Standard notices of common licences, as their publishers word them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0 header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    "MIT": "Released under the MIT License",
-    "MIT permission": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so"),
-    "BSD conditions": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"),
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
-}
-
 
 def _once(value: Column) -> Column:
     """``value`` made once for each row.  A plain column may be made anew wherever a later filter or lambda uses it."""
@@ -65,15 +43,34 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
     return hashed.withColumn("shingles", _once(run)).drop("words")
 
 
-def _templates(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+def _words(text: str) -> list[str]:
+    return [word for word in re.split(r"[^a-z0-9\x80-\U0010ffff]+", text.lower()) if word]
+
+
+def _named(text: str) -> tuple[str, list[list[int]]]:
+    """The words of a notice, and for each phrase in braces the places of the shingles that show it."""
+    words: list[str] = []
+    phrases = []
+    for i, part in enumerate(re.split(r"[{}]", text)):
+        start = len(words)
+        words += _words(part)
+        if i % 2:
+            phrases.append((start, len(words)))
+    places = range(len(words) - WORDS + 1)
+    return " ".join(words), [[i for i in places if (i <= a and b <= i + WORDS) or (a <= i and i + WORDS <= b)] for a, b in phrases]
+
+
+def _templates(spark: SparkSession, notices: dict[str, str | tuple[str, ...]]) -> DataFrame:
     """Templates by the shingles that are smallest in one of their bands, with those bands and the window step."""
-    texts = spark.createDataFrame(list(notices.items()), "license string, text string")
+    wordings = [(name, *_named(text)) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    texts = spark.createDataFrame(wordings, "license string, text string, places array<array<int>>")
     step = F.pow(2.0, F.ceil(F.log2(F.size("template")))).cast("int")
     bands = F.explode(F.sequence(F.lit(1), F.lit(BANDS)))
     least = F.array_min(F.transform("template", lambda s: F.struct(F.xxhash64(s, "band").alias("value"), s.alias("shingle"))))
+    names = F.transform("places", lambda phrase: F.transform(phrase, lambda i: F.get("shingles", i)))
     return (_with_shingles(texts).withColumn("template", _once(F.array_distinct("shingles"))).filter(F.size("template") > 0)
-            .withColumn("step", step).withColumn("band", bands).withColumn("least", least)
-            .groupBy("license", "template", "step", F.col("least.shingle").alias("shingle"))
+            .withColumn("names", names).withColumn("step", step).withColumn("band", bands).withColumn("least", least)
+            .groupBy("license", "template", "names", "step", F.col("least.shingle").alias("shingle"))
             .agg(F.collect_list(F.struct("band", "least.value")).alias("bands")))
 
 
@@ -82,19 +79,21 @@ def _agrees(bands: Column | str, window: Column | str) -> Column:
     return F.exists(bands, lambda b: F.forall(window, lambda s: F.xxhash64(s, b["band"]) >= b["value"]))
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """The notices found in every document: ``doc_id``, ``license``, ``contained``, ``first_word``, ``n_windows``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``notices`` maps
-    names to texts of five words or more.  ``contained`` is the largest share of the notice's
+    names to texts of five words or more, or to several wordings; a phrase in braces must be
+    there for the notice to count.  ``contained`` is the largest share of the notice's
     shingles found in one window, 0.8 at least, and ``first_word`` the place of the
     first such window.  Documents without a notice, null and empty texts give no row;
     repeated rows of a document count together.
     """
     spark = docs.sparkSession
     rows = _templates(spark, NOTICES if notices is None else notices).collect()
-    schema = ("license string, template array<long>, step int, shingle long, bands array<struct<band: int, value: long>>")
-    templates = spark.createDataFrame(rows, schema)
+    schema = ("license string, template array<long>, names array<array<long>>, step int, shingle long, "
+              "bands array<struct<band: int, value: long>>")
+    templates = F.broadcast(spark.createDataFrame(rows, schema))
     wanted = sorted({row.shingle for row in rows})
 
     # Only the places that hold a wanted shingle become rows, so the text's shingles are copied few times.
@@ -107,7 +106,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
                                                F.greatest(F.floor(F.col("at") / F.col("step")) - 1, F.lit(0)) * F.col("step"))))
     windows = (hits.join(templates, "shingle").withColumn("start", start)
                .withColumn("window", _once(F.slice("shingles", F.col("start").cast("int") + 1, 2 * F.col("step"))))
-               .filter(_agrees("bands", "window")))
+               .filter(_agrees("bands", "window"))
+               .filter(F.forall("names", lambda phrase: F.arrays_overlap(phrase, "window"))))
     share = F.size(F.array_intersect("template", "window")) / F.size("template")
     return (windows.select("doc_id", "license", "start", share.alias("contained")).filter(F.col("contained") >= CONTAINED)
             .groupBy("doc_id", "license")

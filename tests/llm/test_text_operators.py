@@ -225,3 +225,17 @@ def test_licence_notices(spark):
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == {(1, "Apache-2.0"), (1, "Apache-2.0 header"), (2, "MIT"), (6, "Apache-2.0")}
     assert all(r.contained >= 0.8 for r in found)
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+              "option) any later version.")
+    kinds = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
+             ("AGPL-3.0", "Affero ", "3")]
+    texts = [(f"{name} header", header.format(kind, version)) for name, kind, version in kinds]
+    texts += [(name, f"It is licensed under the GNU {kind}General Public License{mark}{version}.")
+              for name, kind, version in kinds for mark in (", version ", " v")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = licenses.find_licenses(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
