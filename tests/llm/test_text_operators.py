@@ -227,6 +227,25 @@ def test_licence_notices(spark):
     assert all(r.contained >= 0.8 for r in found)
 
 
+def test_common_licences_are_known(spark):
+    texts = {
+        "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                          "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "LGPL-2.1": "It is licensed under the GNU Lesser General Public License, version 2.1.",
+        "ISC": "Released under the ISC License.",
+        "CC0-1.0": "The author has waived all copyright and related or neighboring rights to this work.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                   "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "GPL-3.0 text": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+                        "<https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, "
+                        "but changing it is not allowed. Preamble The GNU General Public License is a free, copyleft license for "
+                        "software and other kinds of works."}
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_licences_of_one_family_are_told_apart(spark):
     header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
               "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
