@@ -98,9 +98,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Centroids for every ``lang`` of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     At most ``SAMPLE`` documents of each language are used, chosen by a hash of
-    ``doc_id``.  Rows with a null text or language teach nothing.
+    ``doc_id``.  Rows with a null language or a text without letters teach nothing.
     """
-    usable = labelled.filter("lang is not null and text is not null")
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= SAMPLE).select("doc_id").distinct())

@@ -174,6 +174,17 @@ def test_classifiers_take_odd_and_empty_tables(spark, odd_docs):
     assert jaccard.similar_documents(none).count() == 0
 
 
+def test_labelled_texts_without_letters_teach_nothing(spark):
+    rng = random.Random(5)
+    good = [(i, _text(rng, 60), "aa") for i in range(40)]
+    empty = [(100 + i, text, "aa") for i, text in enumerate(["", "123 456", " \n", "7", "--", "2024"])]
+    schema = "doc_id long, text string, lang string"
+    want = language.learn_languages(spark.createDataFrame(good, schema))
+    got = language.learn_languages(spark.createDataFrame(good + empty, schema))
+    assert np.isfinite(got.centroids).all() and (got.floors > 0).all()
+    assert np.allclose(got.centroids, want.centroids) and np.allclose(got.floors, want.floors)
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></head><body><header>Site</header>
       <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
