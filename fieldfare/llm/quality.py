@@ -92,12 +92,8 @@ def _calibrate(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def learn_quality(labelled: DataFrame) -> QualityModel:
-    """Fit the model to ``labelled`` (``doc_id``, ``text``, ``quality`` 0 or 1).
-
-    At most ``SAMPLE`` documents are used, chosen by a hash of ``doc_id``; rows with a
-    null label teach nothing.  Features are made where the texts are; one task fits.
-    """
+def _fitted(labelled: DataFrame) -> DataFrame:
+    """The fitted model as one row.  Only the sample's features, not its texts, go to the one task that fits."""
     usable = labelled.filter("quality in (0, 1)")
     chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
 
@@ -124,8 +120,17 @@ def learn_quality(labelled: DataFrame) -> QualityModel:
                                           "slope": [slope], "shift": [shift]})
 
     sample = usable.select("doc_id", "text", F.col("quality").cast("int")).join(chosen, "doc_id")
-    fitted = (sample.mapInArrow(features, "doc_id long, quality int, grams binary").coalesce(1)
-              .mapInArrow(fit, "weights binary, bias double, slope double, shift double").collect())
+    return (sample.mapInArrow(features, "doc_id long, quality int, grams binary").repartition(1)
+            .mapInArrow(fit, "weights binary, bias double, slope double, shift double"))
+
+
+def learn_quality(labelled: DataFrame) -> QualityModel:
+    """Fit the model to ``labelled`` (``doc_id``, ``text``, ``quality`` 0 or 1).
+
+    At most ``SAMPLE`` documents are used, chosen by a hash of ``doc_id``; rows with a
+    null label teach nothing.  Features are made where the texts are; one task fits.
+    """
+    fitted = _fitted(labelled).collect()
     if not fitted:
         return QualityModel(np.zeros(DIMS, np.float32), 0.0, 1.0, 0.0)
     model = fitted[0]

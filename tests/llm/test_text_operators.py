@@ -185,6 +185,13 @@ def test_labelled_texts_without_letters_teach_nothing(spark):
     assert np.allclose(got.centroids, want.centroids) and np.allclose(got.floors, want.floors)
 
 
+def test_quality_features_are_made_before_rows_meet_in_one_task(odd_docs):
+    fitted = quality._fitted(odd_docs.selectExpr("doc_id", "text", "at % 2 as quality"))
+    plan = fitted._jdf.queryExecution().optimizedPlan().toString()
+    fit, features = (i for i, line in enumerate(plan.splitlines()) if "MapInArrow" in line)
+    assert "Repartition 1, true" in "".join(plan.splitlines()[fit:features])
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></head><body><header>Site</header>
       <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
