@@ -34,11 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages out that an earlier document holds; characters cut in half go too."""
+    """Cut passages out that an earlier document holds; characters cut in half go too.
+
+    All other text stays as it is, and so do rows without an id.
+    """
     carry = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    found = substrings.remove_repeats(docs, carry=carry).withColumn("text", text)
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = substrings.remove_repeats(docs, carry=carry, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    found = found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return found.union(docs.filter("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

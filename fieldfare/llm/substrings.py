@@ -196,13 +196,14 @@ def _compare(open_runs: DataFrame, docs: DataFrame, span: int) -> DataFrame:
             .mapInArrow(scan, "doc_id long, at long, n long"))
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = SPAN, carry: tuple[str, ...] = (),
+                   whole_characters: bool = False) -> DataFrame:
     """What is left of every document without repeated strings of ``span`` bytes.
 
     ``docs`` has ``doc_id`` and ``text``; of its other columns, those named in ``carry`` are
     returned as they are.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs
     that do not touch) and ``kept`` (the bytes left, end to end; a removed run may end inside
-    a character).  A null text is empty; a text shorter than ``span`` stays whole.  Repeated
+    a character; with ``whole_characters``, what is left of such a character is not in ``kept``).  A null text is empty; a text shorter than ``span`` stays whole.  Repeated
     rows are one document and get the same result; rows without an id are left out.
     """
     docs = docs.filter("doc_id is not null")
@@ -228,6 +229,11 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, carry: tuple[str, ...] = (
                 begins[offsets[:-1][offsets[:-1] < len(gone)]] |= gone[offsets[:-1][offsets[:-1] < len(gone)]]
                 removed = np.diff(np.append(0, np.cumsum(gone))[offsets])
                 spans = np.diff(np.append(0, np.cumsum(begins))[offsets])
+                if whole_characters and gone.any():
+                    first = (data & 0xC0) != 0x80
+                    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+                    gone = np.repeat(np.logical_or.reduceat(gone, np.flatnonzero(first)),
+                                     np.diff(np.append(np.flatnonzero(first), len(data))))
                 left = np.append(0, np.cumsum(~gone))[offsets]
                 kept = data[~gone].tobytes()
                 yield pa.RecordBatch.from_arrays(

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fieldfare.llm import html, jaccard, language, licenses, neighbours, packing, quality, repetition, sentencepiece, substrings
 from fieldfare.llm.tokens import BytePairTokens
 
@@ -73,6 +74,15 @@ def test_long_repeats_are_cut_to_the_byte(odd_docs):
     assert sorted((r.doc_id, bytes(r.kept)) for r in twice) == sorted((i, w[3]) for i, w in want.items() for _ in "ab")
 
 
+def test_pipeline_cuts_only_what_repeats(spark):
+    # Made-up texts with replacement characters, as in badly decoded pages; the passage begins and ends inside characters.
+    passage = _text(random.Random(6), 40)
+    rows = [(1, f"a\ufffdb é{passage}é", 0), (2, f"c\ufffdd ĩ{passage}ê end", 0), (3, "clean \ufffd text", 0), (None, "no \ufffd id", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 2: "c\ufffdd  end", 3: rows[2][1], None: rows[3][1]}
+
+
 def test_repetition_measures(odd_docs):
     for i, row in _rows(repetition.repetition_rules(odd_docs)).items():
         text = _rows(odd_docs)[i].text or ""
