@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfare.llm import jaccard, language, packing, repetition, substrings
@@ -27,10 +27,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Of repeated rows with one id a single one stays.  Rows without an id are in no group and all stay.
+    """
     groups = jaccard.similar_documents(docs)
     first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("_place", place).filter("_place = 1").select(docs.columns)
+    return kept.union(docs.filter("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

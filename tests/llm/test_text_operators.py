@@ -74,6 +74,14 @@ def test_long_repeats_are_cut_to_the_byte(odd_docs):
     assert sorted((r.doc_id, bytes(r.kept)) for r in twice) == sorted((i, w[3]) for i, w in want.items() for _ in "ab")
 
 
+def test_pipeline_keeps_one_row_for_each_id(spark):
+    one, other = _text(random.Random(7), 60), _text(random.Random(8), 60)
+    rows = [(1, one), (1, one), (2, one), (3, other), (None, other), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (3, other), (None, other), (None, one)], key=str)
+
+
 def test_pipeline_cuts_only_what_repeats(spark):
     # Made-up texts with replacement characters, as in badly decoded pages; the passage begins and ends inside characters.
     passage = _text(random.Random(6), 40)
