@@ -1,7 +1,7 @@
 """A quality classifier of Naive Bayes support vectors.
 
-The features of a text say which hashed byte trigrams it holds and how often a word
-follows itself, each scaled by how much likelier it is in good documents than in bad ones.  A linear model with hinge loss is
+The features of a text say which n-grams it holds: hashed trigrams of bytes, and runs of
+words by which of them repeat the word before, whatever the word.  Each is scaled by how much likelier it is in good documents than in bad ones.  A linear model with hinge loss is
 fitted to them by dual coordinate descent, and its margin is turned into a probability.
 """
 
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfare.llm.language import ROWS, held_out
-from fieldfare.llm.textbytes import RangeHash, flat, gram_counts, per_text, slices, word_spans
+from fieldfare.llm.textbytes import RangeHash, flat, gram_counts, slices, word_spans
 from fieldfare.sources.readers import table_path
 
 TRIGRAMS = 16384
-#: Shares of words equal to the word before, each a feature of its own.
-ECHOES = (0.05, 0.1, 0.2, 0.4)
-DIMS = TRIGRAMS + len(ECHOES)
+#: Words of a run; each is told only by whether it repeats the one before.
+ECHO_WORDS = 4
+DIMS = TRIGRAMS + (1 << ECHO_WORDS)
 #: Labelled documents that the model is fitted to, at most.
 SAMPLE = 6000
 #: Bound of a document's weight in the dual problem.
@@ -41,21 +41,25 @@ class QualityModel:
 
     def score(self, column: pa.Array) -> np.ndarray:
         """The probability of every text to be good."""
-        present = _present(column)
-        size = np.sqrt(np.maximum(present.sum(axis=1), 1))
-        margin = (present @ self.weights).astype(float) / size + self.bias
+        features, ends = _features(column)
+        total = np.append(0.0, np.cumsum(self.weights[features], dtype=float))
+        margin = np.diff(total[ends]) / np.sqrt(np.maximum(np.diff(ends), 1)) + self.bias
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
 
 
-def _present(column: pa.Array) -> np.ndarray:
+def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of every text, end to end, and the n + 1 offsets of the texts."""
     data, offsets = flat(column)
     starts, ends, words = word_spans(data, offsets)
     hashes = RangeHash(data)(starts, ends)
-    same = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
-    same[words[:-1][words[:-1] < len(same)]] = False
-    share = per_text(same, words) / np.maximum(np.diff(words), 1)
-    grams = gram_counts(data, offsets, 256, TRIGRAMS) > 0
-    return np.hstack([grams, share[:, None] > np.array(ECHOES)]).astype(np.float32)
+    echo = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
+    echo[words[:-1][words[:-1] < len(echo)]] = False
+    last = np.repeat(words[1:], np.diff(words)) - np.arange(len(hashes)) >= ECHO_WORDS
+    runs = sum(np.roll(echo, -k).astype(np.int64) << k for k in range(ECHO_WORDS))[last]
+    present = np.zeros((len(column), DIMS), bool)
+    present[:, :TRIGRAMS] = gram_counts(data, offsets, 256, TRIGRAMS) > 0
+    present[np.repeat(np.arange(len(column)), np.diff(words))[last], TRIGRAMS + runs] = True
+    return np.nonzero(present)[1], np.append(0, np.cumsum(present.sum(axis=1)))
 
 
 def _descend(features: list[np.ndarray], ratio: np.ndarray, good: np.ndarray,
@@ -92,15 +96,16 @@ def _calibrate(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _fitted(labelled: DataFrame) -> DataFrame:
+def _fitted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The fitted model as one row.  Only the sample's features, not its texts, go to the one task that fits."""
-    usable = labelled.filter("quality in (0, 1)")
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    chosen = (labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, rows=ROWS):
-                grams = [np.flatnonzero(row).astype(np.int32).tobytes() for row in _present(part.column("text"))]
+                found, ends = _features(part.column("text"))
+                grams = [found[a:b].astype(np.int32).tobytes() for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), pa.array(grams, pa.binary())],
                                                  ["doc_id", "quality", "grams"])
 
@@ -119,18 +124,18 @@ def _fitted(labelled: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"weights": [weights.astype(np.float32).tobytes()], "bias": [float(bias)],
                                           "slope": [slope], "shift": [shift]})
 
-    sample = usable.select("doc_id", "text", F.col("quality").cast("int")).join(chosen, "doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # SAMPLE small rows at most
     return (sample.mapInArrow(features, "doc_id long, quality int, grams binary").repartition(1)
             .mapInArrow(fit, "weights binary, bias double, slope double, shift double"))
 
 
-def learn_quality(labelled: DataFrame) -> QualityModel:
-    """Fit the model to ``labelled`` (``doc_id``, ``text``, ``quality`` 0 or 1).
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit the model to the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.
 
-    At most ``SAMPLE`` documents are used, chosen by a hash of ``doc_id``; rows with a
-    null label teach nothing.  Features are made where the texts are; one task fits.
+    At most ``SAMPLE`` labels are used, chosen by a hash of ``doc_id``.  Null labels teach
+    nothing, and a document with both labels counts as 0.  Features are made where the texts are; one task fits.
     """
-    fitted = _fitted(labelled).collect()
+    fitted = _fitted(docs, labels).collect()
     if not fitted:
         return QualityModel(np.zeros(DIMS, np.float32), 0.0, 1.0, 0.0)
     model = fitted[0]
@@ -141,7 +146,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The probability of every document to be good, and whether it reaches ``ACCEPTED``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A null text is
-    scored as an empty one.  One narrow pass without a shuffle.
+    scored as an empty one, and repeated rows get equal scores.  One narrow pass without a shuffle.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,5 +164,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every row of ``documents``, learned from the labels of those not held out."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality").filter(~held_out())
-    found = score_quality(docs, learn_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+    found = score_quality(docs, learn_quality(docs, labels))
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
