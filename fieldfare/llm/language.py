@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfare.llm.textbytes import flat, gram_counts, per_text, slices
@@ -21,7 +21,7 @@ from fieldfare.sources.readers import table_path
 
 DIMS = 8192
 CENTROIDS = 4
-#: Documents of a language that its centroids are learned from, at most.
+#: Documents of a language that its centroids are learned from, about.
 SAMPLE = 1000
 #: A text is rejected below this share of the similarity that nearly all learned documents reach.
 REJECT_SHARE = 0.5
@@ -97,14 +97,15 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray,
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Centroids for every ``lang`` of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    At most ``SAMPLE`` documents of each language are used, chosen by a hash of
-    ``doc_id``.  Rows with a null language or a text without letters teach nothing.
+    About ``SAMPLE`` documents of each language are used, or all if it has fewer, chosen by a hash
+    of ``doc_id``.  Repeated rows teach as often as they stand there.  Rows with a null
+    language or a text without letters teach nothing.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= SAMPLE).select("doc_id").distinct())
-    sample = usable.select("doc_id", "text", "lang").join(chosen, "doc_id").persist()
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    # One small row for each language goes to all tasks, so no text moves before it is chosen.
+    shares = usable.groupBy("lang").agg((F.lit(SAMPLE) / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = usable.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).drop("share").persist()
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, present = 0, np.zeros(DIMS)
@@ -140,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The predicted language of every document, its similarity, and whether it is too far from all languages.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A text that is
-    null or has no letter is ``und`` with score 0 and is rejected.  Ties go to the
+    null or has no letter is ``und`` with score 0 and is rejected.  Repeated rows get equal results.  Ties go to the
     language that is first in order.  One narrow pass without a shuffle.
     """
     if not model.languages:
