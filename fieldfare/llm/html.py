@@ -9,6 +9,7 @@ beside it, their common container is the article, without blocks of links.  Elem
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -50,7 +51,8 @@ MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 #: Elements whose id is the address of a place in the text.
 ADDRESSED = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd a span".split())
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>""", re.S)
+#: A quote only holds a tag open where it begins an attribute's value.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 WHOLE_PAGE = frozenset(("html", "body", ""))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that belong to the text they stand beside.
@@ -62,11 +64,14 @@ MARKED, OWN_TEXT, BY_TAG, NEVER = 1, 2, 3, 4
 class Element:
     """An element of the page with its points; texts are kept in ``Page``."""
 
-    __slots__ = ("tag", "kind", "parent", "reason", "dropped", "linked", "points", "size", "link_size", "plain", "wanted")
+    __slots__ = ("tag", "kind", "parent", "block", "in_article", "reason", "dropped", "linked", "points", "size", "link_size",
+                 "plain", "wanted")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, reason: int):
         self.tag, self.parent, self.reason, self.dropped = tag, parent, reason, False
         self.kind = tag if tag == "section" else f"{tag} {attributes.strip()}"  # parts of one text are of one kind
+        self.block: Element = parent.block if parent is not None and tag in INLINE else self
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.points = 0.0
         self.size = self.link_size = 0
@@ -75,21 +80,6 @@ class Element:
     def mostly_links(self) -> bool:
         return self.tag not in HEADINGS and 2 * self.link_size > self.size
 
-    def inside(self, others: set[Element]) -> bool:
-        """Whether this is one of ``others`` or lies in one."""
-        at: Element | None = self
-        while at is not None:
-            if at in others:
-                return True
-            at = at.parent
-        return False
-
-
-def _inside_article(element: Element | None) -> bool:
-    while element is not None and element.tag not in ("article", "main"):
-        element = element.parent
-    return element is not None
-
 
 def _reason(tag: str, attributes: str, parent: Element) -> int:
     """Why an element looks unwanted; 0 if it does not."""
@@ -100,7 +90,7 @@ def _reason(tag: str, attributes: str, parent: Element) -> int:
     if tag in LEFT_OUT:
         return BY_TAG
     if tag == "header":  # a header inside the article holds its title
-        return 0 if _inside_article(parent) else BY_TAG
+        return 0 if parent.in_article else BY_TAG
     if not attributes or tag in ("body", "html", "article", "main"):
         return 0
     if HIDDEN.search(attributes):
@@ -109,7 +99,7 @@ def _reason(tag: str, attributes: str, parent: Element) -> int:
     marks = [(kind.lower(), (a or b or c).split()) for kind, a, b, c in MARKS.findall(attributes)]
     for kind, names in marks:
         if kind == "id" and (tag in ADDRESSED or ((tag == "section" or ("class", "section") in (
-                (k, n.lower()) for k, ns in marks for n in ns)) and _inside_article(parent))):
+                (k, n.lower()) for k, ns in marks for n in ns)) and parent.in_article)):
             continue
         for name in names:
             mark = UNWANTED.fullmatch(name)
@@ -125,13 +115,9 @@ def _drop(elements: list[Element]) -> None:
     for e in elements:
         reasons[e] = max(e.reason, reasons.get(e.parent, 0))
         totals[reasons[e]] += e.plain
-    free, own = totals[0] + totals[MARKED], totals[OWN_TEXT]
-    if free < 200 and 10 * free < own:  # next to nothing but comments or hidden text: that is the page's text
-        free, most = free + own, OWN_TEXT
-    else:
-        most = MARKED
+    free = totals[0] + totals[MARKED]
     for e in elements:
-        e.wanted = e.plain if reasons[e] <= most else 0
+        e.wanted = e.plain if reasons[e] <= MARKED else 0
     unmarked = {e: e.plain if reasons[e] == 0 else 0 for e in elements}
     for e in reversed(elements):
         if e.parent is not None and e.reason != NEVER:
@@ -148,15 +134,19 @@ def _drop(elements: list[Element]) -> None:
         around.add(at)
         at = at.parent
     for e in elements:
-        stays = e in around or (article is None and e.reason <= most and 2 * e.wanted > free)
+        stays = e in around or (article is None and e.reason <= MARKED and 2 * e.wanted > free)
         e.dropped = (e.parent is not None and e.parent.dropped) or e.reason == NEVER or (e.reason > 0 and not stays)
 
 
-def blocks(page: str) -> list[tuple[Element, str]]:
-    """The blocks of text outside unwanted elements, in page order, each with the element that holds it."""
+def blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """All elements of a page, and the blocks of text outside unwanted ones, each with the element that holds it.
+
+    Both are in page order, so an element comes after the one around it.
+    """
     root = Element("", "", None, 0)
     stack, elements = [root], [root]
     lines: list[list[tuple[Element, str]]] = [[]]
+    still_open: Counter[str] = Counter()
 
     def flush() -> None:
         if lines[-1]:
@@ -173,6 +163,7 @@ def blocks(page: str) -> list[tuple[Element, str]]:
     def close(i: int) -> None:
         if any(e.tag not in INLINE for e in stack[i:]):
             flush()
+        still_open.subtract(e.tag for e in stack[i:])
         del stack[i:]
 
     at = 0
@@ -187,7 +178,7 @@ def blocks(page: str) -> list[tuple[Element, str]]:
             continue
         name = tag[2].lower()
         if tag[1]:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in () if still_open[name] < 1 else range(len(stack) - 1, 0, -1):
                 if stack[i].tag == name:
                     close(i)
                     break
@@ -200,7 +191,7 @@ def blocks(page: str) -> list[tuple[Element, str]]:
             continue
         if name not in INLINE:
             ended = ("p",) if name in ENDS_PARAGRAPH else ENDS_ALIKE.get(name, ())
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if any(still_open[t] > 0 for t in ended) else ():
                 if stack[i].tag in ended:
                     close(i)
                     break
@@ -214,6 +205,7 @@ def blocks(page: str) -> list[tuple[Element, str]]:
         parent = stack[-1]
         element = Element(name, tag[3], parent, _reason(name, tag[3], parent))
         stack.append(element)
+        still_open[name] += 1
         elements.append(element)
 
     _drop(elements)
@@ -222,13 +214,14 @@ def blocks(page: str) -> list[tuple[Element, str]]:
         pieces = [(e, text) for e, text in line if not e.dropped]
         text = " ".join("".join(text for _, text in pieces).split())
         if text:
-            holder = pieces[0][0]
-            while holder.tag in INLINE and holder.parent is not None:
-                holder = holder.parent
+            holder = pieces[0][0].block
             holder.size += len(text)
             holder.link_size += min(sum(len(text) for e, text in pieces if e.linked), len(text))
             found.append((holder, text))
-    return found
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+        e.parent.link_size += e.link_size
+    return elements, found
 
 
 def _whole_article(best: Element, found: list[tuple[Element, str]]) -> tuple[Element, set[Element], set[Element]]:
@@ -267,20 +260,12 @@ def _whole_article(best: Element, found: list[tuple[Element, str]]) -> tuple[Ele
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, joined by spaces; empty if there is none."""
-    found = blocks(page or "")
+    elements, found = blocks(page or "")
     if not found:
         return ""
     candidates: dict[Element, None] = {}
-    seen: set[Element] = set()
     for holder, text in found:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        if holder not in seen:
-            seen.add(holder)
-            at, size, links = holder.parent, holder.size, holder.link_size
-            while at is not None:
-                at.size += size
-                at.link_size += links
-                at = at.parent
         up, step = holder.parent or holder, 1
         while up is not None and step < 6:
             up.points += points / (1 if step == 1 else 2 if step == 2 else 3 * step)
@@ -298,17 +283,21 @@ def main_text(page: str | None) -> str:
         least = max(10.0, 0.2 * scores[best])
         best, kept, containers = _whole_article(best, found)
     if best.tag not in WHOLE_PAGE and best.parent is not None:
+        beside: dict[Element, Element | None] = {}
+        for e in elements:  # the element beside the best one, or that one, that each lies in
+            beside[e] = e if e.parent is best.parent else beside.get(e.parent)
         for holder, text in found:
-            at = holder
-            while at.parent is not None and at.parent is not best.parent:
-                at = at.parent
-            if at.parent is best.parent and at is not best and at not in kept:
+            at = beside[holder]
+            if at is not None and at is not best and at not in kept:
                 loose = at.link_size / max(at.size, 1)
                 if scores.get(at, 0.0) >= least or at.tag in ("h1", "h2") or (
                         around is None and at.tag in TEXT_PARTS and not at.mostly_links()) or (
                         at.tag == "p" and loose < 0.25 and (at.size > 80 or text.endswith((".", "!", "?")))):
                     kept.add(at)
-    return " ".join(text for holder, text in found if holder in containers or holder.inside(kept))
+    for e in elements:
+        if e.parent in kept:
+            kept.add(e)
+    return " ".join(text for holder, text in found if holder in containers or holder in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -316,6 +305,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.  A null
     or empty page, or one without text outside menus and the like, gives an empty text.
+    Repeated rows get equal texts.
     One narrow pass without a shuffle.
     """
 
