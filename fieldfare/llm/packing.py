@@ -2,13 +2,15 @@
 
 Sum-of-squares packing: a document goes to the fill level that keeps the sum of the
 squared numbers of partly filled sequences, over all levels, smallest.  That spreads
-the open sequences over many levels, so some gap fits whatever comes next.  Each
+the open sequences over many levels, so some gap fits whatever comes next.  When the
+documents end, what is still open is filled by cutting the emptiest sequences up.  Each
 Spark task packs its own part of the documents, without a shuffle.
 """
 
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,6 @@ from fieldfare.llm.tokens import BytePairTokens
 from fieldfare.sources.readers import table_path
 
 SEQUENCE_TOKENS = 1024
-#: Open sequences a task holds at most; beyond it they are refilled by cutting their pieces.
-MOST_OPEN = 8192
 END_OF_DOCUMENT = 0
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -33,6 +33,13 @@ NAMES = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offse
 Piece = tuple[int, int, bytes, int]
 
 
+def _cut(piece: Piece, room: int) -> tuple[Piece, Piece | None]:
+    """The first ``room`` ids of a piece, and the rest of it if there is any."""
+    doc_id, start, ids, total = piece
+    rest = (doc_id, start + room, ids[4 * room :], total) if len(ids) > 4 * room else None
+    return (doc_id, start, ids[: 4 * room], total), rest
+
+
 class SumOfSquares:
     """Packs pieces into sequences, tracked in an array of how many are filled to each level."""
 
@@ -76,37 +83,38 @@ class SumOfSquares:
             return
         levels[level + length] += 1
         self.open[level + length].append(pieces)
-        if levels.sum() > MOST_OPEN:
-            self.refill(last=False)
 
-    def refill(self, last: bool = True) -> None:
-        """Cut the pieces of all open sequences so that they fill sequences exactly.
+    def refill(self) -> None:
+        """Fill the gaps of all open sequences, the fullest first, with pieces cut from the emptiest.
 
-        What is left at the very end is cut into lengths that are powers of two, which need no padding.
+        What is left of the last one is cut into lengths that are powers of two, which need no padding.
         """
-        pieces = [piece for level in reversed(self.open) for group in level for piece in group]
+        groups = deque((level, pieces) for level in range(self.size - 1, 0, -1) for pieces in self.open[level])
         self.open = [[] for _ in range(self.size)]
         self.levels[:] = 0
-        left = sum(len(piece[2]) // 4 for piece in pieces)
-        room = min(self.size, left)
-        current: list[Piece] = []
-        pieces.reverse()
-        while pieces:
-            if not current:
-                room = self.size if left >= self.size else 1 << (left.bit_length() - 1)
-                if left < self.size and not last:
-                    for piece in reversed(pieces):
-                        self._place(piece)
-                    return
-            doc_id, start, ids, total = pieces.pop()
-            taken = min(room, len(ids) // 4)
-            current.append((doc_id, start, ids[: 4 * taken], total))
-            if 4 * taken < len(ids):
-                pieces.append((doc_id, start + taken, ids[4 * taken :], total))
-            room, left = room - taken, left - taken
-            if not room:
-                self._close(current)
-                current = []
+        while groups:
+            level, pieces = groups.popleft()
+            while level < self.size and groups:
+                left, donor = groups.pop()
+                piece, rest = _cut(donor.pop(), self.size - level)
+                pieces.append(piece)
+                level, left = level + len(piece[2]) // 4, left - len(piece[2]) // 4
+                if rest:
+                    donor.append(rest)
+                if donor:
+                    groups.append((left, donor))
+            while level:
+                room = 1 << (level.bit_length() - 1)  # all of it, if the sequence is full
+                if level == self.size:
+                    room = level
+                closed, level = [], level - room
+                while room:
+                    piece, rest = _cut(pieces.pop(0), room)
+                    closed.append(piece)
+                    room -= len(piece[2]) // 4
+                    if rest:
+                        pieces.insert(0, rest)
+                self._close(closed)
 
     def take(self) -> list[tuple]:
         """The rows of the sequences closed since the last call."""
