@@ -40,7 +40,7 @@ BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 
 #: Phrases that a task gathers before it writes them as a filter.
-GATHERED = 2 << 20
+GATHERED = 1 << 20
 #: Words of the corpus for each range of the filters, about.
 RANGE_WORDS = 1 << 20
 BITMAP_BITS = 1 << 27
@@ -145,7 +145,7 @@ def _coded(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             for i, lang in enumerate(langs.dictionary.to_pylist()):
-                for part in slices(batch.filter(pc.equal(langs.indices, i)), limit=4 << 20):
+                for part in slices(batch.filter(pc.equal(langs.indices, i)), limit=2 << 20):
                     words, begins = words_of(part.column("text"))
                     coded = words.dictionary_encode()
                     codes = coded.indices.to_numpy().astype(np.uint32)
