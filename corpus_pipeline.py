@@ -17,12 +17,18 @@ from fieldfare.sources.readers import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike every language of the labelled documents."""
+    """Drop documents without letters or unlike every language of the labelled documents.
+
+    A null or empty text has no letters.  Repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.learn_languages(docs))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or full of symbols."""
+    """Drop documents that are too short, too repetitive or full of symbols.
+
+    A null or empty text is too short.  Repeated rows stay or go together.
+    """
     return repetition.keep_varied(docs)
 
 
@@ -33,9 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = jaccard.similar_documents(docs)
     first = groups.filter("doc_id = component_id").select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_place", place).filter("_place = 1").select(docs.columns)
-    return kept.union(docs.filter("doc_id is null"))
+    place = max(docs.columns, key=len) + "_place"  # no column of the documents has this name
+    kept = docs.join(first, "doc_id", "left_semi").withColumn(
+        place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return kept.filter(F.col(place) == 1).drop(place).union(docs.filter("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +50,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     All other text stays as it is, and so do rows without an id.
     """
-    carry = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
-    found = substrings.remove_repeats(docs, carry=carry, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
-    found = found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    text = F.col("kept").cast("string")
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    found = substrings.remove_repeats(rows, carry=("row",), whole_characters=True).select(
+        *(new[name].alias(name) if name in new else F.col("row")[name].alias(name) for name in docs.columns))
     return found.union(docs.filter("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of 1024 ids, as one row for each piece of a document."""
+    """Token sequences of 1024 ids, as one row for each piece of a document.
+
+    A null text is an empty document.  Repeated rows are packed each on its own.
+    """
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

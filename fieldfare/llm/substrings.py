@@ -23,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldfare.llm.storage import stored
-from fieldfare.llm.textbytes import RangeHash, flat, mix, slices
+from fieldfare.llm.textbytes import SLICE_BYTES, RangeHash, flat, mix, slices
 from fieldfare.sources.readers import table_path
 
 SPAN = 100
@@ -108,12 +109,17 @@ def _runs(docs: DataFrame, span: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                key, around, text, at, n = anchors(*flat(part.column("text")), span)
-                doc = part.column("doc_id").to_numpy()[text]
-                order, first = _earliest(key, around, doc, at)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[order].view(np.int64), mask=~first), pa.array(around[order].view(np.int64)),
-                     pa.array(doc[order]), pa.array(at[order]), pa.array(n[order])], ["key", "around", "doc_id", "at", "n"])
+                data, offsets = flat(part.column("text"))
+                # A long text is read piece by piece; a run of windows cut in two is two runs.
+                for begin in range(0, max(1, len(data)), 2 * SLICE_BYTES):
+                    end = min(len(data), begin + 2 * SLICE_BYTES + span - 1)
+                    key, around, text, at, n = anchors(data[begin:end], np.clip(offsets - begin, 0, end - begin), span)
+                    doc = part.column("doc_id").to_numpy()[text]
+                    at = at + np.maximum(begin - offsets[text], 0)
+                    order, first = _earliest(key, around, doc, at)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key[order].view(np.int64), mask=~first), pa.array(around[order].view(np.int64)),
+                         pa.array(doc[order]), pa.array(at[order]), pa.array(n[order])], ["key", "around", "doc_id", "at", "n"])
 
     return docs.select("doc_id", "text").mapInArrow(read, "key long, around long, doc_id long, at long, n long")
 
@@ -196,6 +202,29 @@ def _compare(open_runs: DataFrame, docs: DataFrame, span: int) -> DataFrame:
             .mapInArrow(scan, "doc_id long, at long, n long"))
 
 
+def _joined(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of rows with those that overlap or touch made one, in order."""
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (start[1:] > end[:-1])
+    first = np.flatnonzero(new)
+    return row[first], start[first], end[np.append(first[1:], len(row)) - 1] if len(row) else end
+
+
+def _widened(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, start: np.ndarray,
+             end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges with all bytes of the characters at their edges."""
+    start, end = start.copy(), end.copy()
+    for _ in range(3):  # a character has up to three bytes after its first
+        inside = (start > offsets[row]) & (data[start] & 0xC0 == 0x80)
+        start[inside] -= 1
+        inside = end < offsets[row + 1]
+        inside[inside] = data[end[inside]] & 0xC0 == 0x80
+        end[inside] += 1
+    return start, np.maximum(start, end)
+
+
 def remove_repeats(docs: DataFrame, span: int = SPAN, carry: tuple[str, ...] = (),
                    whole_characters: bool = False) -> DataFrame:
     """What is left of every document without repeated strings of ``span`` bytes.
@@ -216,30 +245,21 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, carry: tuple[str, ...] = (
         for batch in batches:
             for part in slices(batch):
                 data, offsets = flat(part.column("text"))
-                steps = np.zeros(len(data) + 1, np.int64)
-                runs = part.column("runs")
-                row = np.repeat(np.arange(len(part)), np.diff(runs.offsets.to_numpy()) if runs.null_count == 0 else
-                                [len(x) if x.is_valid else 0 for x in runs])
-                values = runs.flatten()
+                lengths = pc.fill_null(pc.list_value_length(part.column("runs")), 0).to_numpy(zero_copy_only=False)
+                values = part.column("runs").flatten()
+                row = np.repeat(np.arange(len(part)), lengths)
                 start = offsets[row] + values.field("at").to_numpy(zero_copy_only=False)
-                np.add.at(steps, start, 1)
-                np.add.at(steps, start + values.field("n").to_numpy(zero_copy_only=False) - 1 + span, -1)
-                gone = np.cumsum(steps[:-1]) > 0
-                begins = gone & np.append(True, ~gone[:-1])[: len(gone)]
-                begins[offsets[:-1][offsets[:-1] < len(gone)]] |= gone[offsets[:-1][offsets[:-1] < len(gone)]]
-                removed = np.diff(np.append(0, np.cumsum(gone))[offsets])
-                spans = np.diff(np.append(0, np.cumsum(begins))[offsets])
-                if whole_characters and gone.any():
-                    first = (data & 0xC0) != 0x80
-                    first[offsets[:-1][offsets[:-1] < len(data)]] = True
-                    gone = np.repeat(np.logical_or.reduceat(gone, np.flatnonzero(first)),
-                                     np.diff(np.append(np.flatnonzero(first), len(data))))
-                left = np.append(0, np.cumsum(~gone))[offsets]
-                kept = data[~gone].tobytes()
+                row, start, end = _joined(row, start, start + values.field("n").to_numpy(zero_copy_only=False) - 1 + span)
+                removed = np.bincount(row, weights=end - start, minlength=len(part)).astype(np.int64)
+                spans = np.bincount(row, minlength=len(part))
+                if whole_characters:
+                    start, end = _widened(data, offsets, row, start, end)
+                first = np.searchsorted(row, np.arange(len(part) + 1))
+                kept = [b"".join(data[a:b].tobytes() for a, b in zip([offsets[i], *end[x:y]], [*start[x:y], offsets[i + 1]]))
+                        for i, (x, y) in enumerate(zip(first, first[1:]))]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(name) for name in same), pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans),
-                     pa.array([kept[a:b] for a, b in zip(left[:-1], left[1:])], pa.binary())],
-                    [*same, "n_bytes", "n_removed", "n_spans", "kept"])
+                     pa.array(kept, pa.binary())], [*same, "n_bytes", "n_removed", "n_spans", "kept"])
 
     same = ("doc_id", *carry)
     schema = docs.select(*same).schema

@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes hashed at once; the tables of powers kept between calls are about so long.
+BLOCK = 1 << 18
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -66,26 +68,44 @@ def _power(base: int, n: int) -> np.ndarray:
     have = _powers[base]
     while len(have) < n:
         have = np.concatenate([have, have * np.uint64(pow(base, len(have), 1 << 64))])
-    if len(have) <= 4 * SLICE_BYTES:
+    if len(have) <= 4 * BLOCK:
         _powers[base] = have
     return have[:n]
 
 
 class RangeHash:
-    """64-bit hashes of any byte ranges of an array, from one running sum."""
+    """64-bit hashes of byte ranges of an array, from running sums over one block of it at a time."""
 
     def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=self.sums[1:])
-        self.back = _power(_INVERSE, len(data) + 1)
+        self.data = data
+
+    def _sums(self, start: int, end: int) -> np.ndarray:
+        sums = np.zeros(end - start + 1, np.uint64)
+        np.add(self.data[start:end], np.uint64(1), out=sums[1:], dtype=np.uint64)
+        sums[1:] *= _power(_BASE, end - start)
+        return np.cumsum(sums, out=sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+        """The hash of every range; ``starts`` ascend."""
+        found = np.empty(len(starts), np.uint64)
+        i = 0
+        while i < len(starts):
+            j = int(np.searchsorted(starts, starts[i] + BLOCK))
+            first = int(starts[i])
+            a, b = starts[i:j] - first, ends[i:j] - first
+            sums = self._sums(first, first + int(b.max()))
+            found[i:j] = mix((sums[b] - sums[a]) * _power(_INVERSE, int(a[-1]) + 1)[a])
+            i = j
+        return found
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of every run of ``width`` bytes, by start."""
-        n = max(0, len(self.sums) - width)
-        return mix((self.sums[width : width + n] - self.sums[:n]) * self.back[:n])
+        found = np.empty(max(0, len(self.data) + 1 - width), np.uint64)
+        for start in range(0, len(found), BLOCK):
+            n = min(BLOCK, len(found) - start)
+            sums = self._sums(start, start + n - 1 + width)
+            found[start : start + n] = mix((sums[width : width + n] - sums[:n]) * _power(_INVERSE, n))
+        return found
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -74,6 +75,29 @@ def test_long_repeats_are_cut_to_the_byte(odd_docs):
     assert sorted((r.doc_id, bytes(r.kept)) for r in twice) == sorted((i, w[3]) for i, w in want.items() for _ in "ab")
 
 
+def test_a_long_text_is_compared_in_pieces(spark):
+    # Made-up random letters, longer than what is read at once, and a shifted copy.
+    text = random.Random(9).randbytes(2_000_000).hex()
+    rows = _rows(substrings.remove_repeats(spark.createDataFrame([(1, text), (2, "xyz" + text + "\u00e9")], "doc_id long, text string")))
+    assert (rows[1].n_removed, rows[1].n_bytes) == (0, 4_000_000)
+    assert (rows[2].n_removed, rows[2].n_spans, bytes(rows[2].kept)) == (4_000_000, 1, "xyz\u00e9".encode())
+
+
+def test_pipeline_stages_take_clashing_columns(spark):
+    rng = random.Random(11)
+    passage = _text(rng, 40)
+    rows = [(i, f"{_text(rng, 30)} {passage} {_text(rng, 30)}", i, "x", [i], "p", "aa") for i in range(3)]
+    rows.append((None, None, 1, None, None, None, None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int, runs string, n_removed array<int>, _place string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "kept", "runs", "n_removed", "_place", "lang"]
+    found = _rows(docs)
+    assert {i: row.kept for i, row in found.items()} == {0: 0, 1: 1, 2: 2}
+    assert passage in found[0].text and passage not in found[1].text
+    assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_pipeline_keeps_one_row_for_each_id(spark):
     one, other = _text(random.Random(7), 60), _text(random.Random(8), 60)
     rows = [(1, one), (1, one), (2, one), (3, other), (None, other), (None, one)]
@@ -122,6 +146,31 @@ def test_packing_holds_every_id_once(odd_docs):
     assert digest.ids_crc32 == zlib.crc32(b"\0\0\0\0")
 
 
+def test_every_placement_has_the_smallest_sum_of_squares():
+    rng = random.Random(12)
+    size = 24
+    packer = packing.SumOfSquares(size)
+    for doc in range(400):
+        length = rng.randrange(1, size)
+        levels = packer.levels.tolist()
+        choices = []
+        for level in range(size + 1 - length):
+            if level == 0 or levels[level]:
+                after = levels[:]
+                after[level] -= level > 0
+                after[level + length] += level + length < size
+                choices.append(sum(n * n for n in after[1:size]))
+        packer.add(doc, b"\1\0\0\0" * length)
+        assert sum(n * n for n in packer.levels.tolist()[1:size]) == min(choices)
+    packer.refill()
+    rows = packer.take()
+    assert sum(row[2] for row in rows) == sum(row[4] for row in rows if row[1] == 0)
+    lengths = Counter()
+    for row in rows:
+        lengths[row[5]] += row[2]
+    assert all(n == size or n & (n - 1) == 0 for n in lengths.values()) and sum(n < size for n in lengths.values()) <= 5
+
+
 def test_byte_pair_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
@@ -184,10 +233,10 @@ def test_classifiers_take_odd_and_empty_tables(spark, odd_docs):
     model = language.learn_languages(labelled)
     found = _rows(language.identify_languages(odd_docs, model))
     assert {found[i].lang_pred for i in (3, 13, 23, 123)} == {"und"} and found[33].lang_pred == "aa"
-    assert all(0 <= row.score <= 1 for row in _rows(quality.score_quality(odd_docs, quality.learn_quality(labelled))).values())
+    assert all(0 <= row.score <= 1 for row in _rows(quality.score_quality(odd_docs, quality.learn_quality(labelled, labelled))).values())
     none = labelled.filter("false")
     assert language.keep_identified(odd_docs, language.learn_languages(none)).count() == odd_docs.count()
-    assert quality.score_quality(none, quality.learn_quality(none)).count() == 0
+    assert quality.score_quality(none, quality.learn_quality(none, none)).count() == 0
     assert substrings.remove_repeats(none).count() == 0
     assert jaccard.similar_documents(none).count() == 0
 
@@ -204,7 +253,7 @@ def test_labelled_texts_without_letters_teach_nothing(spark):
 
 
 def test_quality_features_are_made_before_rows_meet_in_one_task(odd_docs):
-    fitted = quality._fitted(odd_docs.selectExpr("doc_id", "text", "at % 2 as quality"))
+    fitted = quality._fitted(odd_docs, odd_docs.selectExpr("doc_id", "at % 2 as quality"))
     plan = fitted._jdf.queryExecution().optimizedPlan().toString()
     fit, features = (i for i, line in enumerate(plan.splitlines()) if "MapInArrow" in line)
     assert "Repartition 1, true" in "".join(plan.splitlines()[fit:features])
@@ -294,3 +343,21 @@ def test_licences_of_one_family_are_told_apart(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
     found = licenses.find_licenses(docs).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
+def test_comments_and_banners_are_never_the_article():
+    short, long = "A short story about birds, told in one line.", "Great, great, great post, thank you so much for it! " * 60
+    assert html.main_text(f'<div id="post"><h1>T</h1><p>{short}</p></div><div id="comments"><p>{long}</p></div>') == f"T {short}"
+    assert html.main_text(f'<div><p>{short}</p></div><div class="cookie-banner"><p>{long}</p></div>') == short
+
+
+def test_stray_quotes_in_tags_do_not_reach_the_text():
+    page = '<article><p>One <a href="x"">link</a> and <b class=5">bold</b> <i title="a > b">it</i>.</p></article>'
+    assert html.main_text(page) == "One link and bold it."
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    for tags in ("<div>x", "<p><div>y, z", "<section id=a>x", "</p><span>"):
+        start = time.process_time()
+        html.main_text(tags * 40_000)
+        assert time.process_time() - start < 5
