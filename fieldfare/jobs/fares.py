@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldfare.jobs.tables import publish_tables, read_snapshot, write_snapshot
 from fieldfare.plans import fares, quality
 from fieldfare.session import new_run_folder
-from fieldfare.sources.readers import table_path
+from fieldfare.sources.readers import read_csv, table_path
 from fieldfare.sources.schemas import FARE_QUOTES_SCHEMA
 
 FARES_PARTITION = "search_date"
@@ -46,7 +46,18 @@ def load_fare_quotes(spark: SparkSession, source: str, fares_root: str) -> DataF
     One row per ``quote_id`` with every column unchanged; nothing else is
     dropped or altered.  Returns the published table.
     """
-    feed = read_feed(spark, source)
+    return _publish_fares(spark, read_feed(spark, source), fares_root)
+
+
+def load_fare_csv(spark: SparkSession, source: str, fares_root: str) -> DataFrame:
+    """Publish the fares table from CSV files with a header row; otherwise like :func:`load_fare_quotes`.
+
+    Timestamps in the files name their offset from UTC, so the machine's time zone does not matter.
+    """
+    return _publish_fares(spark, read_csv(spark, source, FARE_QUOTES_SCHEMA), fares_root)
+
+
+def _publish_fares(spark: SparkSession, feed: DataFrame, fares_root: str) -> DataFrame:
     # Rebalancing on the partition column lets adaptive execution size the
     # files: a day's rows share files, and a heavy day is split across tasks.
     unique = feed.dropDuplicates(["quote_id"]).hint("rebalance", FARES_PARTITION)

@@ -494,7 +494,10 @@ MIN_CELL_SUPPORT = 50
 
 def best_booking_windows(quotes: DataFrame, copies: bool = True, min_support: int = MIN_CELL_SUPPORT,
                          keep: int = 2) -> DataFrame:
-    """Per route, the cheapest well-supported economy booking windows (rank <= 2 by rounded mean)."""
+    """Per route, the cheapest well-supported economy booking windows (rank <= 2 by rounded mean).
+
+    A window whose quotes all lack a fare has no mean and ranks first.
+    """
     q = _quotes(quotes, ["origin", "destination", DAYS, FARE], economy=True, copies=copies)
     q = q.select(route_label().alias("route"), bucket_ranges(DAYS, LEAD5).alias("optimal_booking_window"), FARE)
     g = (
@@ -502,7 +505,7 @@ def best_booking_windows(quotes: DataFrame, copies: bool = True, min_support: in
         .agg(_count("_n"), money(exact_mean(FARE)).alias("expected_avg_fare"))
         .filter(F.col("_n") >= min_support)
     )
-    ranked = g.withColumn("cheapness_rank", rank_within(["route"], [F.asc_nulls_last("expected_avg_fare")]))
+    ranked = g.withColumn("cheapness_rank", rank_within(["route"], [F.asc_nulls_first("expected_avg_fare")]))
     return ranked.filter(F.col("cheapness_rank") <= keep).select(
         "route", "optimal_booking_window", "expected_avg_fare", "cheapness_rank"
     ).orderBy("route", "cheapness_rank", "optimal_booking_window")

@@ -293,7 +293,7 @@ BEST_BOOKING_WINDOWS = f"""WITH {UNIQUE}, {ECONOMY},
 g AS (SELECT {ROUTE} AS route, {LEAD5} AS optimal_booking_window, count(*) AS n, {_mean_cents()} AS c
       FROM e GROUP BY 1, 2 HAVING count(*) >= 50),
 r AS (SELECT route, optimal_booking_window, c,
-        CAST(rank() OVER (PARTITION BY route ORDER BY c ASC NULLS LAST) AS INTEGER) AS cheapness_rank FROM g)
+        CAST(rank() OVER (PARTITION BY route ORDER BY c ASC NULLS FIRST) AS INTEGER) AS cheapness_rank FROM g)
 SELECT route, optimal_booking_window, {_money('c')} AS expected_avg_fare, cheapness_rank
 FROM r WHERE cheapness_rank <= 2"""
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfare.plans import approx, fares, network, quality, regression
+from fieldfare.plans import approx, fares, network, quality, regression, trends
 from fieldfare.sources.quotes import read_fare_quotes
 from fieldfare.sources.readers import read_table
 
@@ -252,3 +252,13 @@ def hub_route_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fares_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Economy fares per great-circle route-distance band, using the airport table."""
     return network.fares_by_distance(read_fare_quotes(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+def weekly_fare_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.trends.weekly_fare_index`."""
+    return trends.weekly_fare_index(read_fare_quotes(spark, tables_dir))
+
+
+def cheapest_fare_settling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.trends.cheapest_fare_settling`."""
+    return trends.cheapest_fare_settling(read_fare_quotes(spark, tables_dir))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfare.operators.aggregates import histogram
-from fieldfare.plans import players, projections, squads
+from fieldfare.plans import backtests, players, projections, squads
 from fieldfare.sources.players import read_players
+from fieldfare.sources.readers import read_table
 
 COST_BINS = 20
 
@@ -148,3 +149,18 @@ def project_conceded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_saves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected games with a save of every goalkeeper."""
     return projections.project_saves(read_players(spark, tables_dir))
+
+
+def projection_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.backtests.projection_backtest`."""
+    return backtests.projection_backtest(read_players(spark, tables_dir), read_table(spark, tables_dir, "player_games"))
+
+
+def projection_model_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.backtests.projection_model_test`."""
+    return backtests.projection_model_test(read_players(spark, tables_dir), read_table(spark, tables_dir, "player_games"))
+
+
+def squad_season_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.backtests.squad_season_backtest`."""
+    return backtests.squad_season_backtest(read_players(spark, tables_dir), read_table(spark, tables_dir, "player_games"))

@@ -78,11 +78,48 @@ CARRIERS_SCHEMA = T.StructType(
     ]
 )
 
+PLAYER_GAMES_SCHEMA = T.StructType(
+    [
+        T.StructField("game_row_id", T.LongType()),
+        T.StructField("player_id", T.LongType()),
+        T.StructField("round", T.IntegerType()),
+        T.StructField("minutes", T.IntegerType()),
+        T.StructField("goals_scored", T.IntegerType()),
+        T.StructField("assists", T.IntegerType()),
+        T.StructField("goals_conceded", T.IntegerType()),
+        T.StructField("saves", T.IntegerType()),
+    ]
+)
+
+TRACKED_FLIGHTS_SCHEMA = T.StructType(
+    [
+        T.StructField("flight_id", T.LongType()),
+        T.StructField("airline_code", T.StringType()),
+        T.StructField("flight_number", T.IntegerType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("destination", T.StringType()),
+        T.StructField("departure_date", T.DateType()),
+        T.StructField("departure_hour", T.IntegerType()),
+    ]
+)
+
+FLIGHT_CHECKS_SCHEMA = T.StructType(
+    [
+        T.StructField("check_id", T.LongType()),
+        T.StructField("flight_id", T.LongType()),
+        T.StructField("checked_on", T.DateType()),
+        T.StructField("base_fare", T.DecimalType(12, 2)),
+    ]
+)
+
 SCHEMAS = {
     "fare_quotes": FARE_QUOTES_SCHEMA,
     "fantasy_players": FANTASY_PLAYERS_SCHEMA,
     "airports": AIRPORTS_SCHEMA,
     "carriers": CARRIERS_SCHEMA,
+    "player_games": PLAYER_GAMES_SCHEMA,
+    "tracked_flights": TRACKED_FLIGHTS_SCHEMA,
+    "flight_checks": FLIGHT_CHECKS_SCHEMA,
 }
 
 # Column names of the CSV season export and the snake_case names they map to.
