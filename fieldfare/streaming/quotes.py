@@ -52,13 +52,14 @@ def read_quote_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(stream_source(spark, source))
 
 
-def _keep_state_on_disk(spark: SparkSession) -> None:
+def keep_state_on_disk(spark: SparkSession) -> None:
     """Hold the state of streams started from now on in RocksDB instead of executor memory."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def trigger(writer, available_now: bool, interval: str):
+    """Run through what is there and stop, or look for new files at every interval."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -69,7 +70,7 @@ def start_fare_ingest(spark: SparkSession, source: str, fares_path: str, checkpo
 
     A micro-batch writes ``files_per_day`` files at most for each search date; raise it where days are heavy.
     """
-    _keep_state_on_disk(spark)
+    keep_state_on_disk(spark)
     quotes = read_quote_stream(spark, source, max_files_per_trigger)
     part = F.pmod(F.xxhash64("quote_id"), F.lit(files_per_day))
     unique = quotes.dropDuplicates(["quote_id"]).repartition("search_date", part)
@@ -77,7 +78,7 @@ def start_fare_ingest(spark: SparkSession, source: str, fares_path: str, checkpo
         unique.writeStream.format("parquet").outputMode("append").partitionBy("search_date")
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start(fares_path)
+    return trigger(writer, available_now, interval).start(fares_path)
 
 
 def read_ingested_fares(spark: SparkSession, fares_path: str) -> DataFrame:
@@ -114,13 +115,13 @@ def start_daily_cheapest_fare(spark: SparkSession, source: str, result_root: str
                               available_now: bool = True, interval: str = "1 minute",
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the cheapest economy fare per search date and route current as quotes arrive."""
-    _keep_state_on_disk(spark)
+    keep_state_on_disk(spark)
     state = daily_cheapest_fare_state(read_quote_stream(spark, source, max_files_per_trigger))
     writer = (
         state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
         .foreachBatch(_snapshot_each_batch(result_root))
     )
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def route_daily_stats_state(quotes: DataFrame, copies: bool = True) -> DataFrame:
@@ -137,16 +138,17 @@ def start_route_daily_stats(spark: SparkSession, source: str, result_root: str,
                             available_now: bool = True, interval: str = "1 minute",
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per route, cabin and search day the quote count, mean and lowest fare current."""
-    _keep_state_on_disk(spark)
+    keep_state_on_disk(spark)
     state = route_daily_stats_state(read_quote_stream(spark, source, max_files_per_trigger))
     writer = (
         state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
         .foreachBatch(_snapshot_each_batch(result_root))
     )
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
-def _run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a stream to stop, and fail if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -156,7 +158,7 @@ def stream_fare_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest ``fare_quotes`` from ``tables_dir`` as a stream into a fresh folder; return the fares table."""
     run = new_run_folder(spark, "stream-fare-ingest")
     fares_path = os.path.join(run, "fares")
-    _run_to_end(start_fare_ingest(spark, table_path(tables_dir, "fare_quotes"), fares_path,
+    run_to_end(start_fare_ingest(spark, table_path(tables_dir, "fare_quotes"), fares_path,
                                   os.path.join(run, "checkpoint")))
     return read_ingested_fares(spark, fares_path)
 
@@ -165,7 +167,7 @@ def stream_daily_cheapest_fare(spark: SparkSession, tables_dir: str) -> DataFram
     """Run the cheapest-fare stream over ``fare_quotes`` in ``tables_dir``; return the current result."""
     run = new_run_folder(spark, "stream-daily-cheapest-fare")
     result_root = os.path.join(run, "result")
-    _run_to_end(start_daily_cheapest_fare(spark, table_path(tables_dir, "fare_quotes"), result_root,
+    run_to_end(start_daily_cheapest_fare(spark, table_path(tables_dir, "fare_quotes"), result_root,
                                           os.path.join(run, "checkpoint")))
     return read_snapshot(spark, result_root)
 
@@ -174,6 +176,6 @@ def stream_route_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily route statistics stream over ``fare_quotes`` in ``tables_dir``; return the current result."""
     run = new_run_folder(spark, "stream-route-daily-stats")
     result_root = os.path.join(run, "result")
-    _run_to_end(start_route_daily_stats(spark, table_path(tables_dir, "fare_quotes"), result_root,
+    run_to_end(start_route_daily_stats(spark, table_path(tables_dir, "fare_quotes"), result_root,
                                         os.path.join(run, "checkpoint")))
     return read_snapshot(spark, result_root)
