@@ -75,6 +75,17 @@ def validate_fare_quotes(spark: SparkSession, source: str, quarantine_root: str)
     return read_snapshot(spark, quarantine_root).select("quote_id", "reasons")
 
 
+def split_fare_outliers(spark: SparkSession, source: str, output_root: str) -> DataFrame:
+    """Publish outlying quotes as ``quarantine`` and all others, unchanged and once each, as ``fares``; return the outliers."""
+    feed = read_feed(spark, source)
+    quarantine = os.path.join(output_root, "quarantine")
+    write_snapshot(quality.fare_outliers(feed), quarantine)
+    outliers = read_snapshot(spark, quarantine)
+    clean = feed.join(outliers.select("quote_id"), "quote_id", "left_anti").select(FARE_QUOTES_SCHEMA.names)
+    write_snapshot(clean.dropDuplicates(["quote_id"]), os.path.join(output_root, "fares"))
+    return outliers
+
+
 def fare_analysis_report(spark: SparkSession, source: str, output_root: str, concurrency: int = 8) -> DataFrame:
     """Load the fares table once, run the thirty statements over it and publish each result.
 
@@ -103,3 +114,8 @@ def validate_fare_quotes_into_run_folder(spark: SparkSession, tables_dir: str) -
 def fare_analysis_report_into_run_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`fare_analysis_report` from ``tables_dir`` into a fresh folder under the output root."""
     return fare_analysis_report(spark, table_path(tables_dir, "fare_quotes"), new_run_folder(spark, "fare-report"))
+
+
+def split_fare_outliers_into_run_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`split_fare_outliers` from ``tables_dir`` into a fresh folder under the output root."""
+    return split_fare_outliers(spark, table_path(tables_dir, "fare_quotes"), new_run_folder(spark, "fare-outliers"))

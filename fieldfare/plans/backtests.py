@@ -6,13 +6,14 @@ player and game of the season after it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfare.functions.draws import rate_per_period
 from fieldfare.operators import selection
 from fieldfare.plans.players import ROLE_SCORES
 from fieldfare.plans.squads import squad_candidates
+from fieldfare.session import cut_lineage
 
 MINUTES_PER_GAME = 90.0
 
@@ -90,3 +91,34 @@ def squad_season_backtest(players: DataFrame, games: DataFrame, quotas: dict[str
         F.sum("score").alias("predicted_score"), F.sum("next").alias("realised_score"), F.sum("goals").alias("realised_goals"))
     return squads.join(blind, "pool_id").select(
         "pool_id", "predicted_score", "realised_score", "realised_goals", "blind_score").orderBy("pool_id")
+
+
+ROUNDS = 38
+ROUND_BITS = 6
+
+
+def squad_repick_replay(players: DataFrame, games: DataFrame, quotas: dict[str, int] | None = None,
+                        budget: int = selection.DEFAULT_BUDGET, rounds: int = ROUNDS) -> DataFrame:
+    """Per pool and round: what a squad chosen anew on the results so far brings, and what the first squad brings.
+
+    Before each round every candidate's score is last season's plus that of the rounds already played.  All rounds of
+    all pools are solved together, each as a pool of its own.
+    """
+    sign = F.when(F.col("role") == "DEF", -1).otherwise(1)
+    candidates = squad_candidates(players)
+    results = games.join(candidates.select("player_id", "role"), "player_id").groupBy("player_id", "round").agg(
+        F.sum(F.coalesce(sign * role_statistic(), F.lit(0))).alias("_result"))
+    each = candidates.select("*", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round"))
+    earlier = Window.partitionBy("player_id").orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
+    each = each.join(results, ["player_id", "round"], "left").withColumn("_result", F.coalesce("_result", F.lit(0)))
+    pool_round = F.shiftleft("pool_id", ROUND_BITS) + F.col("round")
+    each = cut_lineage(each.select(
+        pool_round.alias("pool_id"), "player_id", "role", "cost", "round", "_result",
+        (F.col("score") + F.coalesce(F.sum("_result").over(earlier), F.lit(0))).cast("int").alias("score")))
+    chosen = cut_lineage(selection.select_squads(each, quotas, budget).select("pool_id", "player_id"))
+    repicked = each.join(chosen, ["pool_id", "player_id"]).groupBy("pool_id").agg(F.sum("_result").alias("repicked_score"))
+    pool = F.shiftright("pool_id", ROUND_BITS)
+    first = chosen.filter(F.col("pool_id") - F.shiftleft(pool, ROUND_BITS) == 1).select("player_id")
+    kept = each.join(first, "player_id").groupBy("pool_id").agg(F.sum("_result").alias("kept_score"))
+    return repicked.join(kept, "pool_id").select(
+        pool.alias("pool_id"), (F.col("pool_id") - F.shiftleft(pool, ROUND_BITS)).cast("int").alias("round"), "repicked_score", "kept_score")

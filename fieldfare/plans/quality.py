@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldfare.functions.calendar import derive_calendar, differs
 from fieldfare.operators.profile import table_profile
+from fieldfare.operators.quantiles import exact_quantiles
 from fieldfare.sources.quotes import CABIN_CLASSES, unique_quotes
 
 CHECK_NAMES = (
@@ -78,3 +79,23 @@ def derive_calendar_fields(quotes: DataFrame, copies: bool = True) -> DataFrame:
 def fare_table_profile(quotes: DataFrame) -> DataFrame:
     """Every column of the raw feed with its type and non-null count; copies are counted as rows."""
     return table_profile(quotes)
+
+
+OUTLIER_FACTOR = 10
+LEAST_FARES = 50
+
+
+def fare_outliers(quotes: DataFrame, factor: int = OUTLIER_FACTOR, least: int = LEAST_FARES) -> DataFrame:
+    """Quotes whose fare is over ``factor`` times the median of their route and cabin, or under a ``factor``-th of it.
+
+    Returns ``quote_id, base_fare, typical_fare``.  Only groups with ``least`` fares or more are judged; a null cabin is a
+    group of its own.  The median is exact and comes from counts per fare, so a busy route is not sorted row by row.
+    """
+    group = ["origin", "destination", "cabin_class"]
+    priced = unique_quotes(quotes, [*group, "base_fare"], where=F.col("base_fare").isNotNull())
+    typical = exact_quantiles(priced, group, "base_fare", {"_median": 0.5}, count_name="_n").filter(F.col("_n") >= least)
+    typical = typical.select(*(F.col(c).alias(f"_{c}") for c in group), F.col("_median").cast("decimal(16,3)").alias("typical_fare"))
+    same = (F.col("origin") == F.col("_origin")) & (F.col("destination") == F.col("_destination")) & F.col("cabin_class").eqNullSafe(
+        F.col("_cabin_class"))
+    far = (F.col("base_fare") > F.col("typical_fare") * factor) | (F.col("base_fare") * factor < F.col("typical_fare"))
+    return priced.join(typical, same).filter(far).select("quote_id", "base_fare", "typical_fare")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfare.plans import approx, fares, network, quality, regression, trends
+from fieldfare.plans import approx, fares, forecast, network, quality, regression, trends
 from fieldfare.sources.quotes import read_fare_quotes
 from fieldfare.sources.readers import read_table
 
@@ -262,3 +262,8 @@ def weekly_fare_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cheapest_fare_settling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See :func:`fieldfare.plans.trends.cheapest_fare_settling`."""
     return trends.cheapest_fare_settling(read_fare_quotes(spark, tables_dir))
+
+
+def fare_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.forecast.fare_forecast`."""
+    return forecast.fare_forecast(read_fare_quotes(spark, tables_dir))

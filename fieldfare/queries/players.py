@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfare.operators.aggregates import histogram
-from fieldfare.plans import backtests, players, projections, squads
+from fieldfare.plans import backtests, forecast, players, projections, squads
 from fieldfare.sources.players import read_players
 from fieldfare.sources.readers import read_table
 
@@ -164,3 +164,13 @@ def projection_model_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 def squad_season_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See :func:`fieldfare.plans.backtests.squad_season_backtest`."""
     return backtests.squad_season_backtest(read_players(spark, tables_dir), read_table(spark, tables_dir, "player_games"))
+
+
+def player_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.forecast.player_forecast`."""
+    return forecast.player_forecast(read_players(spark, tables_dir), read_table(spark, tables_dir, "player_games"))
+
+
+def squad_repick_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.backtests.squad_repick_replay`."""
+    return backtests.squad_repick_replay(read_players(spark, tables_dir), read_table(spark, tables_dir, "player_games"))
