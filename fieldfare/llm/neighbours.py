@@ -68,7 +68,10 @@ def _walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.
         met = links[ids[rows, pick[rows]]]
         known = seen[rows[:, None], met]
         seen[rows[:, None], met] = True
-        far = np.where(known, np.inf, _distances(points, queries[rows], met))
+        row, place = np.nonzero(~known)  # no distance is computed twice
+        gaps = points[met[row, place]] - queries[rows[row]]
+        far = np.full(met.shape, np.inf, np.float32)
+        far[row, place] = np.einsum("nd,nd->n", gaps, gaps)
         all_near = np.hstack([near[rows], far])
         order = np.argpartition(all_near, width - 1, axis=1)[:, :width]
         near[rows] = np.take_along_axis(all_near, order, 1)
