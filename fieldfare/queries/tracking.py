@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfare.plans import tracking
+from fieldfare.plans import advice, tracking
 from fieldfare.sources.readers import read_table
 
 
@@ -22,3 +22,8 @@ def buy_or_wait_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_day_to_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See :func:`fieldfare.plans.tracking.best_day_to_book`."""
     return tracking.best_day_to_book(read_table(spark, tables_dir, "flight_checks"))
+
+
+def buy_or_wait_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :func:`fieldfare.plans.advice.buy_or_wait_advice`."""
+    return advice.buy_or_wait_advice(read_table(spark, tables_dir, "flight_checks"), read_table(spark, tables_dir, "tracked_flights"))
