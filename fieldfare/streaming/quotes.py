@@ -16,8 +16,8 @@ a quote.
 * :func:`start_route_daily_stats` keeps count, mean and minimum per route,
   cabin and search date, with copies dropped before counting.
 
-The two result tables are published once per micro-batch as a complete
-snapshot (:mod:`fieldfare.jobs.tables`); the newest completed one is current.
+Each micro-batch of the two result tables publishes only the rows it changed, and readers
+take the newest row of each group (:func:`read_daily_cheapest_fare`, :func:`read_route_daily_stats`).
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldfare.functions.exact import exact_mean, money
-from fieldfare.jobs.tables import path_is_file, read_snapshot, write_snapshot
+from fieldfare.jobs.tables import path_is_file, read_changes, write_changes
 from fieldfare.session import new_run_folder
 from fieldfare.sources.quotes import is_economy, route_label
 from fieldfare.sources.readers import table_path
@@ -87,9 +87,13 @@ def read_ingested_fares(spark: SparkSession, fares_path: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in FARE_QUOTES_SCHEMA.fields])
 
 
-def _snapshot_each_batch(result_root: str):
+CHEAPEST_KEYS = ("search_date", "route")
+STATS_KEYS = ("route", "cabin_class", "search_date")
+
+
+def _publish_changes(result_root: str, keys: tuple[str, ...]):
     def publish(batch: DataFrame, epoch: int) -> None:
-        write_snapshot(batch, result_root)
+        write_changes(batch, result_root, keys, epoch)
 
     return publish
 
@@ -118,8 +122,8 @@ def start_daily_cheapest_fare(spark: SparkSession, source: str, result_root: str
     keep_state_on_disk(spark)
     state = daily_cheapest_fare_state(read_quote_stream(spark, source, max_files_per_trigger))
     writer = (
-        state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_each_batch(result_root))
+        state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(_publish_changes(result_root, CHEAPEST_KEYS))
     )
     return trigger(writer, available_now, interval).start()
 
@@ -141,12 +145,22 @@ def start_route_daily_stats(spark: SparkSession, source: str, result_root: str,
     keep_state_on_disk(spark)
     state = route_daily_stats_state(read_quote_stream(spark, source, max_files_per_trigger))
     writer = (
-        state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_each_batch(result_root))
+        state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(_publish_changes(result_root, STATS_KEYS))
     )
     return trigger(writer, available_now, interval).start()
 
 
+def read_daily_cheapest_fare(spark: SparkSession, result_root: str) -> DataFrame:
+    """The table that :func:`start_daily_cheapest_fare` keeps."""
+    return read_changes(spark, result_root, CHEAPEST_KEYS)
+
+
+def read_route_daily_stats(spark: SparkSession, result_root: str) -> DataFrame:
+    """The table that :func:`start_route_daily_stats` keeps."""
+    return read_changes(spark, result_root, STATS_KEYS)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a stream to stop, and fail if it failed."""
     query.awaitTermination()
@@ -169,7 +183,7 @@ def stream_daily_cheapest_fare(spark: SparkSession, tables_dir: str) -> DataFram
     result_root = os.path.join(run, "result")
     run_to_end(start_daily_cheapest_fare(spark, table_path(tables_dir, "fare_quotes"), result_root,
                                           os.path.join(run, "checkpoint")))
-    return read_snapshot(spark, result_root)
+    return read_daily_cheapest_fare(spark, result_root)
 
 
 def stream_route_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,4 +192,4 @@ def stream_route_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     result_root = os.path.join(run, "result")
     run_to_end(start_route_daily_stats(spark, table_path(tables_dir, "fare_quotes"), result_root,
                                         os.path.join(run, "checkpoint")))
-    return read_snapshot(spark, result_root)
+    return read_route_daily_stats(spark, result_root)

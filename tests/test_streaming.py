@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldfare.jobs.tables import read_snapshot
+from fieldfare.jobs import tables
 from fieldfare.plans import fares
 from fieldfare.sources.quotes import read_fare_quotes
 from fieldfare.streaming import quotes as streams
@@ -30,7 +30,7 @@ def _rows(df) -> list[tuple]:
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_ingest_restart_keeps_each_quote_once(spark, tiny):
+def test_ingest_restart_keeps_each_quote_once(spark, tiny, monkeypatch):
     work = tempfile.mkdtemp(prefix="fieldfare-stream-test-")
     landings = _feed_files(spark, tiny, work, 4)
     source = os.path.join(work, "feed")
@@ -46,21 +46,30 @@ def test_ingest_restart_keeps_each_quote_once(spark, tiny):
     for path in landings[:2]:
         land(path)
     streams.start_fare_ingest(spark, source, fares_path, checkpoint, max_files_per_trigger=1).awaitTermination()
-    streams.start_route_daily_stats(spark, source, stats_root, stats_checkpoint).awaitTermination()
+    monkeypatch.setattr(tables, "WHOLE_EVERY", 2)
+    streams.start_route_daily_stats(spark, source, stats_root, stats_checkpoint, max_files_per_trigger=1).awaitTermination()
     for path in landings[2:]:
         land(path)
     # A second run with the same checkpoints picks up where the first stopped.
     streams.start_fare_ingest(spark, source, fares_path, checkpoint, max_files_per_trigger=1).awaitTermination()
-    streams.start_route_daily_stats(spark, source, stats_root, stats_checkpoint).awaitTermination()
+    streams.start_route_daily_stats(spark, source, stats_root, stats_checkpoint, max_files_per_trigger=1).awaitTermination()
 
     ingested = _rows(streams.read_ingested_fares(spark, fares_path))
     assert ingested == _rows(read_fare_quotes(spark, tiny).distinct())
     assert len({r[0] for r in ingested}) == len(ingested)
 
-    stats = _rows(read_snapshot(spark, stats_root))
+    stats = _rows(streams.read_route_daily_stats(spark, stats_root))
     assert stats == _rows(streams.route_daily_stats_state(read_fare_quotes(spark, tiny)))
 
 
+def test_the_newest_change_of_a_group_holds(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="fieldfare-changes-test-")
+    monkeypatch.setattr(tables, "WHOLE_EVERY", 3)
+    for batch, rows in enumerate([[("a", None, 1), ("b", "x", 1)], [("a", None, 2)], [("c", "x", 3)], [("b", "x", 4)], [("b", "x", 4)]]):
+        tables.write_changes(spark.createDataFrame(rows, "k string, l string, v int"), root, ["k", "l"], min(batch, 3))
+    assert _rows(tables.read_changes(spark, root, ["k", "l"])) == [("a", None, 2), ("b", "x", 4), ("c", "x", 3)]
+
+
 def test_cheapest_fare_stream_equals_batch(spark, tiny):
     got = streams.stream_daily_cheapest_fare(spark, tiny)
     assert _rows(got) == _rows(fares.daily_cheapest_fare(read_fare_quotes(spark, tiny)))
