@@ -10,11 +10,14 @@ and are handled together:
 
 1. Where all their text equals that of an earlier anchor they are all repeats.  This
    settles the inside of copies and of common passages without moving any text.
-2. Where only the anchor's bytes recur, the surrounding text is fetched and dealt out by
-   anchor.  Each task reads it in document order into a logarithmic family of suffix
-   arrays: a new batch gets its own array, which is merge-scanned against the existing
-   levels for matches and then merged with levels of its size.  The arrays hold each
-   window once, cut to ``span`` bytes and ordered by fingerprint.
+2. Where only the anchor's bytes recur, the surrounding text is fetched and cut into
+   stretches of neighbouring windows.  All windows of a stretch hold the same bytes around the
+   anchor, most of a window's length, and stretches are dealt out by these bytes.  So an
+   anchor in very many documents is spread over as many tasks as it has surroundings.
+3. Each task reads its stretches in document order into a logarithmic family of suffix
+   arrays: a new batch gets its suffixes sorted, they are scanned against the existing
+   levels for matches of ``span`` bytes, and levels of like size are merged.  Levels are
+   given up as soon as no later stretch can match them.
 """
 
 from __future__ import annotations
@@ -36,15 +39,23 @@ SPAN = 100
 #: Bytes of an anchor.  Windows are at least so long.
 ANCHOR = 32
 POSITION_BITS = np.uint64(34)
+#: Into how many stretches the windows of one anchor are cut at most.
+STRETCHES = 3
+#: Suffixes whose strings are held at once while two arrays are merged.
+MERGED = 100_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: hash of the anchor, hash of all their text, text number, first window, windows."""
+    """Runs of windows with one anchor.
+
+    Returns the hash of the anchor, the hash of all their text, the text's number, the first window, the number of
+    windows, and how far behind the first window's start the anchor lies.
+    """
     hashed = RangeHash(data)
     grams = hashed.windows(ANCHOR)
     places = span - ANCHOR + 1
     if len(grams) < places:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64))
     least = (grams >> POSITION_BITS << POSITION_BITS) | np.arange(len(grams), dtype=np.uint64)
     width = 1
     while 2 * width <= places:
@@ -64,7 +75,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarra
     n = np.diff(np.append(first, len(windows)))
     around = mix(hashed(start, start + n - 1 + span) + (anchor - start).astype(np.uint64))
     text = np.searchsorted(offsets, start, side="right") - 1
-    return grams[anchor], around, text, start - offsets[text], n
+    return grams[anchor], around, text, start - offsets[text], n, anchor - start
 
 
 def _earliest(keys: np.ndarray, around: np.ndarray, docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,25 +91,77 @@ def _earliest(keys: np.ndarray, around: np.ndarray, docs: np.ndarray, at: np.nda
     return order, (docs == docs[head]) & (at == at[head])
 
 
-class SuffixLevels:
-    """Sorted arrays of the windows seen so far; their sizes grow geometrically."""
+class SuffixArray:
+    """Places in a text in the order of the ``span`` bytes that follow them; no two of these strings are equal."""
+
+    def __init__(self, text: np.ndarray, places: np.ndarray, span: int):
+        self.text, self.places, self.span = text, places, span
+
+    def strings(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The strings at some ranks of the array."""
+        return strings_at(self.text, self.places[which], self.span)
+
+    def ranks(self, strings: np.ndarray) -> np.ndarray:
+        """How many strings of the array come before each of the given ones."""
+        low, high = np.zeros(len(strings), np.int64), np.full(len(strings), len(self.places))
+        while (open_ := np.flatnonzero(low < high)).size:
+            middle = (low[open_] + high[open_]) // 2
+            before = self.strings(middle) < strings[open_]
+            low[open_[before]] = middle[before] + 1
+            high[open_[~before]] = middle[~before]
+        return low
+
+    def holds(self, strings: np.ndarray) -> np.ndarray:
+        """Which of the strings are in the array."""
+        ranks = self.ranks(strings)
+        found = ranks < len(self.places)
+        found[found] = self.strings(ranks[found]) == strings[found]
+        return found
+
+    def merged(self, other: SuffixArray) -> SuffixArray:
+        """Both arrays as one, if they have no string in common."""
+        ranks = [self.ranks(other.strings(slice(i, i + MERGED))) for i in range(0, len(other.places), MERGED)]
+        places = np.insert(self.places, np.concatenate(ranks), other.places + len(self.text))
+        return SuffixArray(np.concatenate([self.text, other.text]), places, self.span)
+
 
-    def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
+def strings_at(text: np.ndarray, places: np.ndarray, span: int) -> np.ndarray:
+    """The ``span`` bytes from each place on, as strings that numpy orders byte by byte."""
+    if not len(places):
+        return np.zeros(0, f"S{span}")
+    return np.lib.stride_tricks.sliding_window_view(text, span)[places].view(f"S{span}")[:, 0]
 
-    def add(self, windows: np.ndarray) -> np.ndarray:
-        """Enter a batch of window fingerprints in text order; which of them occurred before."""
-        array, first = np.unique(windows, return_index=True)
-        repeated = np.ones(len(windows), bool)
-        known = np.zeros(len(array), bool)
+
+class SuffixLevels:
+    """A logarithmic family of suffix arrays over the text seen so far; each is over twice as long as the next."""
+
+    def __init__(self, span: int) -> None:
+        self.span = span
+        self.levels: list[SuffixArray] = []
+
+    def add(self, text: np.ndarray, places: np.ndarray, lasting: int = 0) -> np.ndarray:
+        """Which of the strings at ``places`` occurred before, in this text or an earlier one.
+
+        Strings from ``places[lasting]`` on are kept for later texts, and all earlier ones are given up if there are any.
+        """
+        strings = strings_at(text, places, self.span)
+        order = np.argsort(strings, kind="stable")
+        ordered = strings[order]
+        repeated = np.zeros(len(places), bool)
+        repeated[order[1:]] = ordered[1:] == ordered[:-1]
+        fresh = order[~repeated[order]]
         for level in self.levels:
-            place = np.minimum(np.searchsorted(level, array), len(level) - 1)
-            known |= level[place] == array
-        repeated[first[~known]] = False
-        array = array[~known]
-        if len(array):
-            while self.levels and len(self.levels[-1]) <= 2 * len(array):
-                array = np.sort(np.concatenate([self.levels.pop(), array]), kind="stable")
+            known = level.holds(strings[fresh])
+            repeated[fresh[known]] = True
+            fresh = fresh[~known]
+        if lasting:
+            self.levels = []
+            fresh = fresh[fresh >= lasting]
+        if len(fresh):
+            begin = places[lasting]
+            array = SuffixArray(text[begin:].copy(), places[fresh] - begin, self.span)
+            while self.levels and len(self.levels[-1].places) <= 2 * len(array.places):
+                array = self.levels.pop().merged(array)
             self.levels.append(array)
         return repeated
 
@@ -113,15 +176,16 @@ def _runs(docs: DataFrame, span: int) -> DataFrame:
                 # A long text is read piece by piece; a run of windows cut in two is two runs.
                 for begin in range(0, max(1, len(data)), 2 * SLICE_BYTES):
                     end = min(len(data), begin + 2 * SLICE_BYTES + span - 1)
-                    key, around, text, at, n = anchors(data[begin:end], np.clip(offsets - begin, 0, end - begin), span)
+                    key, around, text, at, n, back = anchors(data[begin:end], np.clip(offsets - begin, 0, end - begin), span)
                     doc = part.column("doc_id").to_numpy()[text]
                     at = at + np.maximum(begin - offsets[text], 0)
                     order, first = _earliest(key, around, doc, at)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key[order].view(np.int64), mask=~first), pa.array(around[order].view(np.int64)),
-                         pa.array(doc[order]), pa.array(at[order]), pa.array(n[order])], ["key", "around", "doc_id", "at", "n"])
+                         pa.array(doc[order]), pa.array(at[order]), pa.array(n[order]), pa.array(back[order].astype(np.int32))],
+                        ["key", "around", "doc_id", "at", "n", "back"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "key long, around long, doc_id long, at long, n long")
+    return docs.select("doc_id", "text").mapInArrow(read, "key long, around long, doc_id long, at long, n long, back int")
 
 
 def _settle(runs: DataFrame) -> DataFrame:
@@ -132,12 +196,12 @@ def _settle(runs: DataFrame) -> DataFrame:
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        sure = table.filter(table["key"].is_null()).select(["key", "doc_id", "at", "n"])
+        sure = table.filter(table["key"].is_null()).select(["key", "doc_id", "at", "n", "back"])
         yield from sure.to_batches()
         table = table.filter(table["key"].is_valid())
-        key, around, doc, at, n = (table[name].to_numpy() for name in ("key", "around", "doc_id", "at", "n"))
+        key, around, doc, at, n, back = (table[name].to_numpy() for name in ("key", "around", "doc_id", "at", "n", "back"))
         order, first = _earliest(key, around, doc, at)
-        key, doc, at, n = key[order], doc[order], at[order], n[order]
+        key, doc, at, n, back = key[order], doc[order], at[order], n[order], back[order]
         # An anchor with several surroundings is compared further, with the earliest run of each.
         around = around[order]
         fresh = np.append(True, key[1:] != key[:-1])[: len(key)]
@@ -146,10 +210,31 @@ def _settle(runs: DataFrame) -> DataFrame:
         several = np.bincount(group[kinds])[group] > 1 if len(key) else first
         kept = ~first | several
         yield from pa.table({"key": pa.array(key, mask=~first).filter(pa.array(kept)), "doc_id": doc[kept], "at": at[kept],
-                             "n": n[kept]}).to_batches(max_chunksize=100_000)
+                             "n": n[kept], "back": back[kept]}).to_batches(max_chunksize=100_000)
 
     route = F.coalesce("key", F.xxhash64("doc_id"))
-    return runs.repartition(route).mapInArrow(settle, "key long, doc_id long, at long, n long")
+    return runs.repartition(route).mapInArrow(settle, "key long, doc_id long, at long, n long, back int")
+
+
+def _stretches(data: np.ndarray, at: np.ndarray, n: np.ndarray, back: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows cut into stretches: run, first window, windows, and the hash of the bytes all such windows share.
+
+    The windows of one stretch start at a like distance before their anchor, so equal windows are in equal stretches.
+    """
+    distances = span - ANCHOR + 1
+    width = -(-distances // STRETCHES)
+    hashed = RangeHash(data)
+    found = []
+    for near in range(0, distances, width):
+        far = min(near + width, distances) - 1
+        first, last = np.maximum(0, back - far), np.minimum(n - 1, back - near)
+        run = np.flatnonzero(first <= last)
+        shared = (at + back)[run] - near
+        order = np.argsort(shared, kind="stable")
+        run, shared = run[order], shared[order]
+        key = mix(hashed(shared, shared + near - far + span) + np.uint64(near))
+        found.append((run, at[run] + first[run], (last - first + 1)[run], key))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _compare(open_runs: DataFrame, docs: DataFrame, span: int) -> DataFrame:
@@ -159,24 +244,34 @@ def _compare(open_runs: DataFrame, docs: DataFrame, span: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 data, offsets = flat(part.column("text"))
-                data = data.tobytes()
-                rows = [(run["key"], doc, run["at"], run["n"], data[start + run["at"] : start + run["at"] + run["n"] - 1 + span])
-                        for doc, start, runs in zip(part.column("doc_id").to_pylist(), offsets, part.column("runs").to_pylist())
-                        for run in runs]
-                for i in range(0, len(rows), 50_000):
-                    columns = zip(*rows[i : i + 50_000])
-                    types = [pa.int64()] * 4 + [pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                                     ["key", "doc_id", "at", "n", "text"])
+                runs = part.column("runs").flatten()
+                row = np.repeat(np.arange(len(part)), pc.list_value_length(part.column("runs")).to_numpy())
+                at, n, back = (runs.field(name).to_numpy().astype(np.int64) for name in ("at", "n", "back"))
+                run, start, windows, key = _stretches(data, offsets[row] + at, n, back, span)
+                doc = part.column("doc_id").to_numpy()[row[run]]
+                for i in range(0, len(run), 50_000):
+                    some = slice(i, i + 50_000)
+                    texts = [data[a : a + size].tobytes() for a, size in zip(start[some], windows[some] - 1 + span)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key[some].view(np.int64)), pa.array(doc[some]), pa.array((start - offsets[row[run]])[some]),
+                         pa.array(windows[some]), pa.array(texts, pa.binary())], ["key", "doc_id", "at", "n", "text"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, last = SuffixLevels(), None
+        levels, last = SuffixLevels(span), None
         for batch in batches:
             for part in slices(batch):
-                places = list(zip(*(part.column(name).to_pylist() for name in ("doc_id", "at"))))
-                fresh = [place != before for place, before in zip(places, [last, *places])]
-                last = places[-1]
-                part = part.filter(pa.array(fresh))  # a repeated row comes twice
+                place = np.stack([part.column(name).to_numpy() for name in ("key", "doc_id", "at")], axis=1)
+                before = np.concatenate([place[:1] - 1 if last is None else last, place[:-1]])
+                fresh = (place != before).any(axis=1)  # a repeated row comes twice
+                if place[0, 0] != before[0, 0]:
+                    levels = SuffixLevels(span)
+                last = place[-1:]
+                part, place = part.filter(pa.array(fresh)), place[fresh]
+                # A key with a single stretch has nothing to compare, unless it goes on before or after this part.
+                new = np.append(True, place[1:, 0] != place[:-1, 0])[: len(part)]
+                alone = new & np.append(new[1:], False)[: len(part)]
+                alone[:1] = False
+                part, place = part.filter(pa.array(~alone)), place[~alone]
                 if not len(part):
                     continue
                 data, offsets = flat(part.column("text"))
@@ -184,21 +279,20 @@ def _compare(open_runs: DataFrame, docs: DataFrame, span: int) -> DataFrame:
                 total = np.cumsum(n)
                 run = np.repeat(np.arange(len(n)), n)
                 inner = np.arange(total[-1]) - np.repeat(total - n, n)
-                start = offsets[run] + inner
-                repeated = levels.add(RangeHash(data)(start, start + span))
+                ongoing = int(np.argmax(place[:, 0] == place[-1, 0]))  # only the last key can go on in the next part
+                repeated = levels.add(data, offsets[run] + inner, int((total - n)[ongoing]))
                 edge = np.append(True, (run[1:] != run[:-1]) | (repeated[1:] != repeated[:-1]))
                 first = np.flatnonzero(edge)
                 length = np.diff(np.append(first, len(run)))
                 first, length = first[repeated[first]], length[repeated[first]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part.column("doc_id").to_numpy()[run[first]]),
-                     pa.array(part.column("at").to_numpy()[run[first]] + inner[first]), pa.array(length)],
+                    [pa.array(place[run[first], 1]), pa.array(place[run[first], 2] + inner[first]), pa.array(length)],
                     ["doc_id", "at", "n"])
 
-    wanted = open_runs.groupBy("doc_id").agg(F.collect_set(F.struct("key", "at", "n")).alias("runs"))
+    wanted = open_runs.groupBy("doc_id").agg(F.collect_set(F.struct("at", "n", "back")).alias("runs"))
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
         fetch, "key long, doc_id long, at long, n long, text binary")
-    return (texts.repartition("key").sortWithinPartitions("doc_id", "at")
+    return (texts.repartition("key").sortWithinPartitions("key", "doc_id", "at")
             .mapInArrow(scan, "doc_id long, at long, n long"))
 
 
