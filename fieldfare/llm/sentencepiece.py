@@ -9,6 +9,8 @@ For a unigram model an arc weighs minus the piece's score.  For a byte-pair mode
 is free if the two pieces may stand side by side, that is if merging their characters
 gives back these two pieces, and forbidden if not; one path is left, which is the model's
 own encoding, so it is searched for depth first.
+
+Models with user-defined pieces are refused with a ``ValueError``.
 """
 
 from __future__ import annotations
@@ -64,6 +66,59 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
         at += size
 
 
+class Rewriter:
+    """The normaliser's rules for characters, such as full-width letters written as plain ones.
+
+    Model files keep them as a trie over UTF-8 bytes in a double array, whose leaves point into a
+    list of replacements.  At every place of a text the longest rule wins.
+    """
+
+    def __init__(self, rules: bytes):
+        size = int.from_bytes(rules[:4], "little")
+        written = rules[4 + size :]
+        self.rules = {key.decode(): written[at : written.index(0, at)].decode()
+                      for key, at in self._leaves(np.frombuffer(rules[4 : 4 + size], "<u4").astype(np.int64))}
+        self.longest = max(map(len, self.rules), default=0)
+        single, first, second = ("".join(sorted(some)) for some in (
+            {key for key in self.rules if len(key) == 1}, {key[0] for key in self.rules if len(key) > 1},
+            {key[1] for key in self.rules if len(key) > 1}))
+        starts = [f"[{re.escape(single)}]"] * bool(single) + [f"[{re.escape(first)}](?=[{re.escape(second)}])"] * bool(first)
+        #: Finds every place where a rule may begin.
+        self.starts = re.compile("|".join(starts) or r"(?!)")
+
+    @staticmethod
+    def _leaves(units: np.ndarray) -> Iterator[tuple[bytes, int]]:
+        """All keys of the trie with their values."""
+        offsets = (units >> 10) << ((units & 512) >> 6)
+        labels = units & 0x800000FF
+        steps = np.arange(1, 256)
+        nodes = [(b"", 0)]
+        while nodes:
+            key, at = nodes.pop()
+            children = at ^ int(offsets[at])
+            if units[at] & 256:
+                yield key, int(units[children] & 0x7FFFFFFF)
+            places = children ^ steps
+            inside = places < len(units)
+            for step in steps[inside][labels[places[inside]] == steps[inside]].tolist():
+                nodes.append((key + bytes([step]), children ^ step))
+
+    def __call__(self, text: str) -> str:
+        parts = []
+        at = 0
+        while found := self.starts.search(text, at):
+            start = found.start()
+            parts.append(text[at:start])
+            for at in range(min(len(text), start + self.longest), start, -1):
+                new = self.rules.get(text[start:at])
+                if new is not None:
+                    break
+            else:
+                at, new = start + 1, text[start]
+            parts.append(new)
+        return "".join(parts) + text[at:]
+
+
 class Transducer:
     """A compiled model: normaliser, pieces and byte fallback."""
 
@@ -73,6 +128,7 @@ class Transducer:
         self.kinds: list[int] = []
         self.kind, self.byte_fallback = UNIGRAM, False
         self.dummy_prefix = self.trim = True
+        self.rewrite: Rewriter | None = None
         for number, value in _fields(model):
             if number == 1:
                 piece = dict(_fields(value))
@@ -86,10 +142,12 @@ class Transducer:
                 rules = dict(_fields(value))
                 self.dummy_prefix, self.trim = bool(rules.get(3, 1)), bool(rules.get(4, 1))
                 if rules.get(2):
-                    raise ValueError("the model rewrites characters before encoding, which is not supported")
+                    self.rewrite = Rewriter(rules[2])
         if self.kind not in (UNIGRAM, BPE):
             raise ValueError(f"models of type {self.kind} are not supported")
-        self.ids = {piece: i for i, piece in enumerate(self.pieces) if self.kinds[i] in (NORMAL, USER_DEFINED)}
+        if USER_DEFINED in self.kinds:
+            raise ValueError("models with user-defined pieces are not supported")
+        self.ids = {piece: i for i, piece in enumerate(self.pieces) if self.kinds[i] == NORMAL}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i, kind in enumerate(self.kinds) if kind == BYTE}
         self.unknown = next((i for i, kind in enumerate(self.kinds) if kind == UNKNOWN), 0)
         self.longest = max(map(len, self.ids), default=1)
@@ -124,11 +182,14 @@ class Transducer:
 
     def normalise(self, text: str) -> str:
         """The text as the pieces spell it."""
-        if self.trim:
-            text = " ".join(word for word in text.split(" ") if word)
         if not text:
             return ""
-        return (SPACE if self.dummy_prefix else "") + text.replace(" ", SPACE)
+        if self.rewrite:
+            text = self.rewrite(text)
+        if self.trim:
+            text = " ".join(word for word in text.split(" ") if word)
+        text = (SPACE if self.dummy_prefix else "") + text.replace(" ", SPACE)
+        return text.rstrip(SPACE) if self.trim else text
 
     def _merged(self, text: str) -> list[str]:
         """Byte-pair merges of a short string, best score first and leftmost among equals."""
@@ -258,7 +319,9 @@ class Transducer:
 
     def splits_at_spaces(self) -> bool:
         """Whether no piece goes on past the start of a word, so that words can be encoded one by one."""
-        return self.kind == BPE and not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        if self.kind == BPE:
+            return not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        return SPACE in self.ids and not any(SPACE in piece[1:] for piece in self.ids)
 
 
 @lru_cache(maxsize=1)
