@@ -8,12 +8,17 @@ with a probability below one in ten thousand.  The share of the template's shing
 window then decides, together with the phrases that tell the licence from others of its
 family: a window without its name or version is not that licence.
 
+Full licences are known by passages: their texts are cut into templates of ``PASSAGE`` words,
+so any quotation twice as long holds one of them whole.  A passage that several licences share
+is named after all of them.
+
 A band can only agree where the window holds the very shingle that is smallest in the
 template, so texts without any such shingle are passed over before windows are cut.
 """
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +32,10 @@ CONTAINED = 0.8
 #: A window of 2s shingles against a template of more than s/2, of which 80 % are there.
 LEAST_SIMILARITY = 0.19
 BANDS = 48
+#: Words of a passage of a full licence.
+PASSAGE = 124
+#: Where Debian and its relatives keep the texts of common licences.
+SYSTEM_TEXTS = "/usr/share/common-licenses"
 
 
 def _once(value: Column) -> Column:
@@ -47,6 +56,34 @@ def _words(text: str) -> list[str]:
     return [word for word in re.split(r"[^a-z0-9\x80-\U0010ffff]+", text.lower()) if word]
 
 
+def full_texts(folder: str) -> dict[str, str]:
+    """The licence texts in a folder by file name; links are left out, and a missing folder holds none."""
+    texts = {}
+    for entry in sorted(os.scandir(folder), key=lambda entry: entry.name) if os.path.isdir(folder) else ():
+        if entry.is_file(follow_symlinks=False):
+            with open(entry.path, encoding="utf-8", errors="replace") as file:
+                texts[entry.name] = file.read()
+    return texts
+
+
+def passages(texts: dict[str, str]) -> dict[str, tuple[str, ...]]:
+    """Full licence texts as notices: every passage of ``PASSAGE`` words under the names of the licences that hold it."""
+    def shingles(words: list[str]) -> set[tuple[str, ...]]:
+        return {tuple(words[i : i + WORDS]) for i in range(len(words) - WORDS + 1)}
+
+    words = {name: _words(text) for name, text in texts.items()}
+    known = {name: shingles(own) for name, own in words.items()}
+    found: dict[str, list[str]] = {}
+    for own in words.values():
+        for start in range(0, max(1, len(own) - WORDS + 1), PASSAGE - WORDS + 1):
+            passage = own[max(0, min(start, len(own) - PASSAGE)) :][:PASSAGE]
+            parts = shingles(passage)
+            holders = [name for name, held in known.items() if parts and len(parts & held) >= CONTAINED * len(parts)]
+            if holders:
+                found.setdefault(" or ".join(holders) + " passage", []).append(" ".join(passage))
+    return {name: tuple(some) for name, some in found.items()}
+
+
 def _named(text: str) -> tuple[str, list[list[int]]]:
     """The words of a notice, and for each phrase in braces the places of the shingles that show it."""
     words: list[str] = []
@@ -89,23 +126,23 @@ def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | N
     first such window.  Documents without a notice, null and empty texts give no row;
     repeated rows of a document count together.
     """
-    spark = docs.sparkSession
-    rows = _templates(spark, NOTICES if notices is None else notices).collect()
-    schema = ("license string, template array<long>, names array<array<long>>, step int, shingle long, "
-              "bands array<struct<band: int, value: long>>")
-    templates = F.broadcast(spark.createDataFrame(rows, schema))
-    wanted = sorted({row.shingle for row in rows})
-
-    # Only the places that hold a wanted shingle become rows, so the text's shingles are copied few times.
-    some = F.arrays_overlap("shingles", F.array(*map(F.lit, wanted)).cast("array<long>"))
-    marked = _with_shingles(docs.select("doc_id", "text")).filter(some).withColumn("hits", _once(F.filter(
-        F.transform("shingles", lambda s, i: F.when(s.isin(wanted), F.struct(i.alias("at"), s.alias("shingle")))),
-        lambda hit: hit.isNotNull())))
-    hits = marked.withColumn("hit", F.explode("hits")).select("doc_id", "shingles", "hit.at", "hit.shingle")
+    templates = _templates(docs.sparkSession, NOTICES if notices is None else notices)
+    rows = templates.select("shingle", "step").distinct().collect()
+    # As SQL text, thousands of values are planned in a moment; as columns they take seconds.
+    wanted = f"shingle in ({', '.join(f'{value}L' for value in sorted({row.shingle for row in rows})) or 'null'})"
+    reach = 2 * max((row.step for row in rows), default=1)
+
+    # Only the places that hold a wanted shingle become rows, each with no more of the text than its windows can cover.
+    marked = _with_shingles(docs.select("doc_id", "text")).filter(f"exists(shingles, shingle -> {wanted})")
+    places = F.expr(f"transform(shingles, (shingle, at) -> if({wanted}, struct(at, shingle), null))")
+    marked = marked.withColumn("hits", _once(F.filter(places, lambda hit: hit.isNotNull())))
+    base = F.greatest(F.col("hit.at") - reach, F.lit(0))
+    hits = marked.withColumn("hit", F.explode("hits")).select(
+        "doc_id", "hit.at", "hit.shingle", base.alias("base"), F.slice("shingles", base + 1, 2 * reach).alias("around"))
     start = F.explode(F.array_distinct(F.array(F.floor(F.col("at") / F.col("step")) * F.col("step"),
                                                F.greatest(F.floor(F.col("at") / F.col("step")) - 1, F.lit(0)) * F.col("step"))))
-    windows = (hits.join(templates, "shingle").withColumn("start", start)
-               .withColumn("window", _once(F.slice("shingles", F.col("start").cast("int") + 1, 2 * F.col("step"))))
+    windows = (hits.join(F.broadcast(templates), "shingle").withColumn("start", start)
+               .withColumn("window", _once(F.slice("around", (F.col("start") - F.col("base")).cast("int") + 1, 2 * F.col("step"))))
                .filter(_agrees("bands", "window"))
                .filter(F.forall("names", lambda phrase: F.arrays_overlap(phrase, "window"))))
     share = F.size(F.array_intersect("template", "window")) / F.size("template")
@@ -116,5 +153,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | N
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices in every row of ``documents``."""
-    return find_licenses(spark.read.parquet(table_path(tables_dir, "documents")))
+    """Licence notices, and passages of full licences, in every row of ``documents``.
+
+    The full texts are those in the folder that the environment variable ``LICENSE_DIR`` names, by default the system's own.
+    """
+    known = NOTICES | passages(full_texts(os.environ.get("LICENSE_DIR", SYSTEM_TEXTS)))
+    return find_licenses(spark.read.parquet(table_path(tables_dir, "documents")), known)
