@@ -18,17 +18,18 @@ operation and nothing is collected to the driver:
 2. **Dominance.**  A candidate beaten by k others of its role (costing no more
    and scoring no less, or equal with a smaller id) can also be swapped out.
    Counted in one ordered pass over each pool-role's bounded list.
-3. **Role subsets.**  Sets of k ids grow by joining on a larger id, keeping
-   the best set per ``(pool, role, last id, cost)`` after each step and per
-   ``(pool, role, cost)`` at the end.
+3. **Role subsets.**  Role by role, sets of k ids grow by joining on a larger
+   id, keeping the best set per ``(pool, last id, cost)`` after each step and
+   per ``(pool, cost)`` at the end.
 4. **Roles combined.**  Joined one role at a time on the pool, dropping
    totals over the budget and keeping the best squad per ``(pool, cost)``.
 
 After steps 3 and 4 only the cost frontier survives: a state that costs more
 than another of its key without scoring more is dropped, which is exact and
-keeps every table to a few rows per pool.  The frontier is taken with windows
-right after each join, which already groups a pool's rows in one task, so
-the pruning adds no shuffle.
+keeps every table to a few rows per pool.  The rows left after step 2 are
+shuffled by pool once; every later join and window works on a pool's rows where
+they are.  The joins hash their smaller side, which spares a sort and its memory
+for each of them.
 5. **Best squad** per pool, exploded to one row per player.
 
 Costs must be non-negative integers (the budget prunes partial totals).
@@ -46,6 +47,8 @@ from fieldfare.session import cut_lineage
 # Squad shape of the original model: 1 goalkeeper, 4 defenders, 3 midfielders, 3 forwards.
 DEFAULT_QUOTAS = {"GKP": 1, "DEF": 4, "MID": 3, "FWD": 3}
 DEFAULT_BUDGET = 800
+#: Pools solved by one task, which bounds its memory.
+POOLS_PER_TASK = 256
 
 
 def _quota_of(quotas: dict[str, int]) -> Column:
@@ -115,55 +118,50 @@ def cost_frontier(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return kept.drop("_best_before")
 
 
-def role_subsets(survivors: DataFrame, quotas: dict[str, int]) -> DataFrame:
-    """Step 3: per ``(pool, role, cost)`` the best set of exactly ``quota`` players.
+def spread_pools(survivors: DataFrame) -> DataFrame:
+    """``survivors`` with each pool in one task and at most about ``POOLS_PER_TASK`` pools in any.
 
-    Output: ``pool_id, role, cost, score, ids`` with ``ids`` ascending.
+    A pool's few rows grow a thousandfold in the joins below, so the number of tasks follows the number of pools
+    and not the size of these rows.
     """
-    s = survivors.withColumn("_k", _quota_of(quotas))
-    partial = s.select(
-        "pool_id", "role", "_k", F.lit(1).alias("_j"), F.col("player_id").alias("_last"),
-        "cost", "score", F.array(F.col("player_id")).alias("ids"),
-    )
-    finished = []
-    for j in range(1, max(quotas.values()) + 1):
-        done = partial.filter(F.col("_j") == F.col("_k"))
-        finished.append(done.select("pool_id", "role", "cost", "score", "ids"))
-        growing = partial.filter(F.col("_j") < F.col("_k"))
-        if j == max(quotas.values()):
-            break
-        nxt = s.select(
-            "pool_id", "role", F.col("player_id").alias("_next"), F.col("cost").alias("_c"),
-            F.col("score").alias("_s"),
-        )
-        grown = growing.join(nxt, ["pool_id", "role"]).filter(F.col("_next") > F.col("_last")).select(
-            "pool_id", "role", "_k", (F.col("_j") + 1).alias("_j"), F.col("_next").alias("_last"),
-            (F.col("cost") + F.col("_c")).alias("cost"), (F.col("score") + F.col("_s")).alias("score"),
-            F.concat("ids", F.array(F.col("_next"))).alias("ids"),
+    pools = survivors.select("pool_id").distinct().count()
+    cores = survivors.sparkSession.sparkContext.defaultParallelism
+    return survivors.repartition(max(1, min(pools, cores), -(-pools // POOLS_PER_TASK)), "pool_id")
+
+
+def role_subsets(survivors: DataFrame, role: str, quota: int) -> DataFrame:
+    """Step 3: per ``(pool, cost)`` the best set of exactly ``quota`` players of ``role``.
+
+    Output: ``pool_id, cost, score, ids`` with ``ids`` ascending.
+    """
+    members = survivors.filter(F.col("role") == role)
+    sets = members.select("pool_id", F.col("player_id").alias("_last"), "cost", "score", F.array("player_id").alias("ids"))
+    added = members.select("pool_id", F.col("player_id").alias("_next"), F.col("cost").alias("_c"), F.col("score").alias("_s"))
+    for _ in range(1, quota):
+        grown = sets.join(added.hint("shuffle_hash"), "pool_id").filter(F.col("_next") > F.col("_last")).select(
+            "pool_id", F.col("_next").alias("_last"), (F.col("cost") + F.col("_c")).alias("cost"),
+            (F.col("score") + F.col("_s")).alias("score"), F.concat("ids", F.array("_next")).alias("ids"),
         )
         # Sets ending in the same id extend the same way, so only their cost frontier matters.
-        partial = cost_frontier(grown, ["pool_id", "role", "_k", "_j", "_last"])
-    every = finished[0]
-    for f in finished[1:]:
-        every = every.unionByName(f)
-    return cost_frontier(every, ["pool_id", "role"])
+        sets = cost_frontier(grown, ["pool_id", "_last"])
+    return cost_frontier(sets.drop("_last"), ["pool_id"])
 
 
-def squads_by_cost(subsets: DataFrame, role_order: Sequence[str], max_cost: int) -> DataFrame:
-    """Step 4: per ``(pool, total cost <= max_cost)`` the best complete squad.
+def squads_by_cost(survivors: DataFrame, quotas: dict[str, int], role_order: Sequence[str], max_cost: int) -> DataFrame:
+    """Steps 3 and 4: per ``(pool, total cost <= max_cost)`` the best complete squad.
 
     Output: ``pool_id, cost, score, ids`` with ids listed role by role.
     """
     acc = None
     for role in role_order:
-        part = subsets.filter(F.col("role") == role).select(
+        part = role_subsets(survivors, role, quotas[role]).select(
             "pool_id", F.col("cost").alias("_c"), F.col("score").alias("_s"), F.col("ids").alias("_ids")
         )
         if acc is None:
             joined = part.select("pool_id", F.col("_c").alias("cost"), F.col("_s").alias("score"),
                                  F.col("_ids").alias("ids"))
         else:
-            joined = acc.join(part, "pool_id").select(
+            joined = acc.join(part.hint("shuffle_hash"), "pool_id").select(
                 "pool_id", (F.col("cost") + F.col("_c")).alias("cost"), (F.col("score") + F.col("_s")).alias("score"),
                 F.concat("ids", "_ids").alias("ids"),
             )
@@ -184,8 +182,8 @@ def select_squads(candidates: DataFrame, quotas: dict[str, int] | None = None, b
     """
     quotas = dict(quotas or DEFAULT_QUOTAS)
     order = list(role_order or quotas)
-    survivors = cut_lineage(prune_candidates(candidates, quotas, budget)).repartition("pool_id")
-    by_cost = squads_by_cost(role_subsets(survivors, quotas), order, budget)
+    survivors = spread_pools(cut_lineage(prune_candidates(candidates, quotas, budget)))
+    by_cost = squads_by_cost(survivors, quotas, order, budget)
     best = by_cost.groupBy("pool_id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("cost").alias("cost"), F.col("ids").alias("ids"))).alias("_b")
     )
@@ -203,8 +201,8 @@ def budget_frontier(candidates: DataFrame, budgets: Sequence[int], quotas: dict[
     quotas = dict(quotas or DEFAULT_QUOTAS)
     order = list(role_order or quotas)
     top = max(budgets)
-    survivors = cut_lineage(prune_candidates(candidates, quotas, top)).repartition("pool_id")
-    by_cost = squads_by_cost(role_subsets(survivors, quotas), order, top)
+    survivors = spread_pools(cut_lineage(prune_candidates(candidates, quotas, top)))
+    by_cost = squads_by_cost(survivors, quotas, order, top)
     spread = by_cost.select(
         "pool_id", "cost", "score", F.explode(F.array(*[F.lit(b) for b in sorted(budgets)])).alias("budget")
     ).filter(F.col("cost") <= F.col("budget"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldfare.operators import selection
 from fieldfare.operators.selection import DEFAULT_QUOTAS, budget_frontier, select_squads
 
 ROLES = ("GKP", "DEF", "MID", "FWD")
@@ -103,3 +105,17 @@ def test_budget_edges_and_identical_candidates(spark):
     assert set(pools) == {1, 4}
     assert len(pools[1]) == 11
     assert 399 in pools[4] and 400 not in pools[4]
+
+
+def test_tasks_follow_the_number_of_pools(spark, monkeypatch):
+    monkeypatch.setattr(selection, "POOLS_PER_TASK", 5)
+    rows = spark.range(200).select((F.col("id") % 100).alias("pool_id"), F.col("id").alias("player_id"))
+    spread = selection.spread_pools(rows)
+    assert spread.rdd.getNumPartitions() == 20
+    assert spread.select("pool_id", F.spark_partition_id()).distinct().count() == 100
+
+
+def test_squads_are_joined_where_their_pool_lies(spark):
+    plan = budget_frontier(spark.createDataFrame(random_pools(3), SCHEMA), [700])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert "ENSURE_REQUIREMENTS" not in plan
