@@ -6,7 +6,7 @@ player and game of the season after it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfare.functions.draws import rate_per_period
@@ -95,6 +95,21 @@ def squad_season_backtest(players: DataFrame, games: DataFrame, quotas: dict[str
 
 ROUNDS = 38
 ROUND_BITS = 6
+#: Players whose rounds one task lists.
+PLAYERS_PER_TASK = 50_000
+
+
+def _running_results(players: DataFrame, games: DataFrame, rounds: int) -> DataFrame:
+    """Candidates with ``_so_far``, what they brought before round 1, 2 and so on, and at last in all ``rounds``."""
+    tasks = max(players.sparkSession.sparkContext.defaultParallelism, -(-players.count() // PLAYERS_PER_TASK))
+    candidates = squad_candidates(players).repartition(tasks, "player_id").hint("shuffle_hash")
+    played = games.filter(F.col("round").between(1, rounds)).select(
+        "player_id", "round", *sorted({stat for stat, _ in ROLE_SCORES.values()})).repartition(tasks, "player_id")
+    sign = F.when(F.col("role") == "DEF", -1).otherwise(1)
+    own = ["pool_id", "player_id", "role", "cost", "score"]
+    results = candidates.join(played, "player_id", "left").select(*own, "round", (sign * role_statistic()).alias("_result"))
+    before = (F.sum(F.when(F.col("round") < r, F.col("_result"))) for r in range(1, rounds + 2))
+    return results.groupBy(*own).agg(F.array(*(F.coalesce(total, F.lit(0)) for total in before)).alias("_so_far"))
 
 
 def squad_repick_replay(players: DataFrame, games: DataFrame, quotas: dict[str, int] | None = None,
@@ -102,23 +117,24 @@ def squad_repick_replay(players: DataFrame, games: DataFrame, quotas: dict[str,
     """Per pool and round: what a squad chosen anew on the results so far brings, and what the first squad brings.
 
     Before each round every candidate's score is last season's plus that of the rounds already played.  All rounds of
-    all pools are solved together, each as a pool of its own.
+    all pools are solved together, each as a pool of its own.  A candidate stays one row with its running results; rounds
+    are listed only on the way into the selection, which drops most of them before anything moves.
     """
-    sign = F.when(F.col("role") == "DEF", -1).otherwise(1)
-    candidates = squad_candidates(players)
-    results = games.join(candidates.select("player_id", "role"), "player_id").groupBy("player_id", "round").agg(
-        F.sum(F.coalesce(sign * role_statistic(), F.lit(0))).alias("_result"))
-    each = candidates.select("*", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round"))
-    earlier = Window.partitionBy("player_id").orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
-    each = each.join(results, ["player_id", "round"], "left").withColumn("_result", F.coalesce("_result", F.lit(0)))
-    pool_round = F.shiftleft("pool_id", ROUND_BITS) + F.col("round")
-    each = cut_lineage(each.select(
-        pool_round.alias("pool_id"), "player_id", "role", "cost", "round", "_result",
-        (F.col("score") + F.coalesce(F.sum("_result").over(earlier), F.lit(0))).cast("int").alias("score")))
-    chosen = cut_lineage(selection.select_squads(each, quotas, budget).select("pool_id", "player_id"))
-    repicked = each.join(chosen, ["pool_id", "player_id"]).groupBy("pool_id").agg(F.sum("_result").alias("repicked_score"))
+    candidates = cut_lineage(_running_results(players, games, rounds))
+    every_round = F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round")
+    before = F.element_at("_so_far", F.col("round"))
+    each = candidates.select("*", every_round).select(
+        (F.shiftleft("pool_id", ROUND_BITS) + F.col("round")).alias("pool_id"), "player_id", "role", "cost",
+        (F.col("score") + before).cast("int").alias("score"))
     pool = F.shiftright("pool_id", ROUND_BITS)
-    first = chosen.filter(F.col("pool_id") - F.shiftleft(pool, ROUND_BITS) == 1).select("player_id")
-    kept = each.join(first, "player_id").groupBy("pool_id").agg(F.sum("_result").alias("kept_score"))
-    return repicked.join(kept, "pool_id").select(
-        pool.alias("pool_id"), (F.col("pool_id") - F.shiftleft(pool, ROUND_BITS)).cast("int").alias("round"), "repicked_score", "kept_score")
+    chosen = cut_lineage(selection.select_squads(each, quotas, budget).select(
+        pool.alias("pool_id"), (F.col("pool_id") - F.shiftleft(pool, ROUND_BITS)).cast("int").alias("round"), "player_id"))
+
+    def brought(squads: DataFrame, name: str) -> DataFrame:
+        return squads.groupBy("pool_id", "round").agg(F.sum(F.element_at("_so_far", F.col("round") + 1) - before).alias(name))
+
+    results = candidates.select("pool_id", "player_id", "_so_far")
+    repicked = brought(chosen.join(results, ["pool_id", "player_id"]), "repicked_score")
+    first = chosen.filter(F.col("round") == 1).select("pool_id", "player_id").join(results, ["pool_id", "player_id"])
+    kept = brought(first.select("*", every_round), "kept_score")
+    return repicked.join(kept, ["pool_id", "round"]).select("pool_id", "round", "repicked_score", "kept_score")

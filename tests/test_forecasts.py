@@ -14,7 +14,7 @@ from builders import player, players_df, quote, quotes_df
 from fieldfare.jobs import fares as fare_jobs
 from fieldfare.jobs.tables import read_snapshot
 from fieldfare.operators import selection
-from fieldfare.plans import forecast
+from fieldfare.plans import backtests, forecast
 from fieldfare.plans.forecast import CUT_OFF
 from fieldfare.queries import fares as fare_queries
 from fieldfare.queries import players as player_queries
@@ -93,8 +93,7 @@ def test_squads_are_chosen_anew_each_round(spark, tiny):
     found = {(r.pool_id, r.round): (r.repicked_score, r.kept_score) for r in player_queries.squad_repick_replay(spark, tiny).collect()}
     games = spark.read.parquet(os.path.join(tiny, "player_games.parquet")).collect()
     from fieldfare.plans.squads import squad_candidates
-    from fieldfare.sources.players import read_players
-    candidates = squad_candidates(read_players(spark, tiny)).collect()
+        candidates = squad_candidates(read_players(spark, tiny)).collect()
     pools = {r.pool_id for r in candidates}
     assert set(found) == {(pool, n) for pool in pools for n in range(1, 39)}
     role = {r.player_id: r.role for r in candidates}
@@ -111,3 +110,10 @@ def test_squads_are_chosen_anew_each_round(spark, tiny):
         for pool in pools:
             want = tuple(sum(result[r.player_id, n] for r in rows if r.pool_id == pool) for rows in (squad, first))
             assert found[pool, n] == want
+
+
+def test_a_candidate_stays_one_row_with_running_results(spark):
+    players = players_df(spark, [player(player_id=1, position="FWD", goals_scored=9), player(player_id=2, position="DEF")])
+    games = games_df(spark, [(1, 90, 2, 0, 0, 0), (3, 90, 7, 0, 0, 0), (1, 90, 1, 0, 0, 0), (1, 90, 5, 0, 0, 0)])
+    found = {r.player_id: r._so_far for r in backtests._running_results(players, games, 3).collect()}
+    assert found == {1: [0, 2, 2, 3], 2: [0, 0, 0, 0]}
