@@ -35,7 +35,8 @@ def _rated(players: DataFrame, per_minutes: float) -> DataFrame:
 
 def _played(players: DataFrame, games: DataFrame, per_minutes: float) -> DataFrame:
     """Games with minutes and the role's statistic known, as ``player_id, role, rate, minutes, stat``."""
-    joined = _rated(players, per_minutes).join(games.withColumnRenamed("minutes", "_minutes"), "player_id")
+    # Players are the smaller side by far: hashed, they spare sorting all games.
+    joined = _rated(players, per_minutes).hint("shuffle_hash").join(games.withColumnRenamed("minutes", "_minutes"), "player_id")
     return joined.select("player_id", "role", "rate", F.col("_minutes").alias("minutes"), role_statistic().alias("stat")).filter(
         F.col("minutes").isNotNull() & F.col("stat").isNotNull())
 

@@ -19,7 +19,9 @@ from fieldfare.plans.forecast import CUT_OFF
 from fieldfare.queries import fares as fare_queries
 from fieldfare.queries import players as player_queries
 from fieldfare.session import new_run_folder
+from fieldfare.sources.players import read_players
 from fieldfare.sources.quotes import read_fare_quotes
+from fieldfare.sources.readers import read_table
 from test_tracking import games_df
 
 STATS = {"FWD": "goals_scored", "MID": "assists", "DEF": "goals_conceded", "GKP": "saves"}
@@ -93,7 +95,8 @@ def test_squads_are_chosen_anew_each_round(spark, tiny):
     found = {(r.pool_id, r.round): (r.repicked_score, r.kept_score) for r in player_queries.squad_repick_replay(spark, tiny).collect()}
     games = spark.read.parquet(os.path.join(tiny, "player_games.parquet")).collect()
     from fieldfare.plans.squads import squad_candidates
-        candidates = squad_candidates(read_players(spark, tiny)).collect()
+    from fieldfare.sources.players import read_players
+    candidates = squad_candidates(read_players(spark, tiny)).collect()
     pools = {r.pool_id for r in candidates}
     assert set(found) == {(pool, n) for pool in pools for n in range(1, 39)}
     role = {r.player_id: r.role for r in candidates}
@@ -112,6 +115,19 @@ def test_squads_are_chosen_anew_each_round(spark, tiny):
             assert found[pool, n] == want
 
 
+@pytest.mark.parametrize("name", ["projection_backtest"])
+def test_games_are_not_sorted_to_find_their_player(spark, tiny, name):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to send to every task
+    try:
+        found = getattr(backtests, name)(read_players(spark, tiny), read_table(spark, tiny, "player_games"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_a_candidate_stays_one_row_with_running_results(spark):
     players = players_df(spark, [player(player_id=1, position="FWD", goals_scored=9), player(player_id=2, position="DEF")])
     games = games_df(spark, [(1, 90, 2, 0, 0, 0), (3, 90, 7, 0, 0, 0), (1, 90, 1, 0, 0, 0), (1, 90, 5, 0, 0, 0)])
