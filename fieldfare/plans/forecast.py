@@ -72,7 +72,7 @@ def player_forecast(players: DataFrame, games: DataFrame, first_round: int = SEC
         "player_id", "role", F.col("minutes").cast("double").alias("_minutes"), role_statistic().alias("_stat"))
     usable = F.col("_minutes").isNotNull() & F.col("_stat").isNotNull()
     stat = role_statistic()
-    so_far = (games.filter(F.col("round") < first_round).join(roles.select("player_id", "role"), "player_id")
+    so_far = (games.filter(F.col("round") < first_round).join(roles.select("player_id", "role").hint("shuffle_hash"), "player_id")
               .filter(F.col("minutes").isNotNull() & stat.isNotNull())
               .groupBy("player_id").agg(F.sum("minutes").alias("_minutes_now"), F.sum(stat).alias("_stat_now")))
 

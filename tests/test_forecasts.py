@@ -115,7 +115,7 @@ def test_squads_are_chosen_anew_each_round(spark, tiny):
             assert found[pool, n] == want
 
 
-@pytest.mark.parametrize("name", ["projection_backtest"])
+@pytest.mark.parametrize("name", ["projection_backtest", "projection_model_test"])
 def test_games_are_not_sorted_to_find_their_player(spark, tiny, name):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
