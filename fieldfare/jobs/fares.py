@@ -40,6 +40,15 @@ def read_feed(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(FARE_QUOTES_SCHEMA).parquet(source)
 
 
+def _once(quotes: DataFrame) -> DataFrame:
+    """One row per ``quote_id``, with every column.
+
+    Rows meet by their id first.  Otherwise each task would sort all it reads of the feed, whole rows, to
+    find the few copies that lie in the same part of it.
+    """
+    return quotes.repartition("quote_id").dropDuplicates(["quote_id"])
+
+
 def load_fare_quotes(spark: SparkSession, source: str, fares_root: str) -> DataFrame:
     """Collapse re-delivered copies and publish the fares table, partitioned by search date.
 
@@ -60,7 +69,7 @@ def load_fare_csv(spark: SparkSession, source: str, fares_root: str) -> DataFram
 def _publish_fares(spark: SparkSession, feed: DataFrame, fares_root: str) -> DataFrame:
     # Rebalancing on the partition column lets adaptive execution size the
     # files: a day's rows share files, and a heavy day is split across tasks.
-    unique = feed.dropDuplicates(["quote_id"]).hint("rebalance", FARES_PARTITION)
+    unique = _once(feed).hint("rebalance", FARES_PARTITION)
     write_snapshot(unique, fares_root, partition_by=[FARES_PARTITION])
     return read_snapshot(spark, fares_root, FARE_QUOTES_SCHEMA)
 
@@ -69,8 +78,7 @@ def validate_fare_quotes(spark: SparkSession, source: str, quarantine_root: str)
     """Publish the quarantine table (failing quotes with their reasons); return ``quote_id, reasons``."""
     feed = read_feed(spark, source)
     # Copies fail alike, so only failing quotes are shuffled to collapse them.
-    failing = (feed.withColumn("reasons", quality.failed_checks()).filter(F.size("reasons") > 0)
-               .dropDuplicates(["quote_id"]))
+    failing = _once(feed.withColumn("reasons", quality.failed_checks()).filter(F.size("reasons") > 0))
     write_snapshot(failing, quarantine_root)
     return read_snapshot(spark, quarantine_root).select("quote_id", "reasons")
 

@@ -10,7 +10,7 @@ import pytest
 
 from fieldfare.jobs import fares as fare_jobs
 from fieldfare.jobs import players as player_jobs
-from fieldfare.jobs.tables import latest_snapshot
+from fieldfare.jobs.tables import latest_snapshot, write_snapshot
 from fieldfare.plans import fares, players
 from fieldfare.sources.players import normalize_positions
 from reference import normalise
@@ -67,3 +67,17 @@ def test_load_rerun_publishes_the_same_table(spark, odd):
     ids = fare_jobs.read_feed(spark, source).select("quote_id").distinct().count()
     assert second.count() == ids
     assert os.path.isdir(first_path.replace("file:", ""))
+
+
+@pytest.mark.parametrize("job", ["load_fare_quotes", "validate_fare_quotes"])
+def test_quotes_meet_by_id_before_copies_are_sought(spark, tiny, monkeypatch, job):
+    plans = []
+
+    def write(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_snapshot(df, *args, **options)
+
+    monkeypatch.setattr(fare_jobs, "write_snapshot", write)
+    getattr(fare_jobs, job)(spark, os.path.join(tiny, "fare_quotes.parquet"), tempfile.mkdtemp(prefix="fares-"))
+    moved = plans[-1].index("REPARTITION_BY_COL")
+    assert "SortAggregate" in plans[-1][:moved] and "SortAggregate" not in plans[-1][moved:]
