@@ -90,7 +90,7 @@ def split_fare_outliers(spark: SparkSession, source: str, output_root: str) -> D
     write_snapshot(quality.fare_outliers(feed), quarantine)
     outliers = read_snapshot(spark, quarantine)
     clean = feed.join(outliers.select("quote_id"), "quote_id", "left_anti").select(FARE_QUOTES_SCHEMA.names)
-    write_snapshot(clean.dropDuplicates(["quote_id"]), os.path.join(output_root, "fares"))
+    write_snapshot(_once(clean), os.path.join(output_root, "fares"))
     return outliers
 
 

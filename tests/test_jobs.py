@@ -69,7 +69,7 @@ def test_load_rerun_publishes_the_same_table(spark, odd):
     assert os.path.isdir(first_path.replace("file:", ""))
 
 
-@pytest.mark.parametrize("job", ["load_fare_quotes", "validate_fare_quotes"])
+@pytest.mark.parametrize("job", ["load_fare_quotes", "validate_fare_quotes", "split_fare_outliers"])
 def test_quotes_meet_by_id_before_copies_are_sought(spark, tiny, monkeypatch, job):
     plans = []
 
