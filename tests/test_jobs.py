@@ -69,7 +69,7 @@ def test_load_rerun_publishes_the_same_table(spark, odd):
     assert os.path.isdir(first_path.replace("file:", ""))
 
 
-@pytest.mark.parametrize("job", ["load_fare_quotes", "validate_fare_quotes", "split_fare_outliers"])
+@pytest.mark.parametrize("job", ["load_fare_quotes", "validate_fare_quotes", "split_fare_outliers", "fare_analysis_report"])
 def test_quotes_meet_by_id_before_copies_are_sought(spark, tiny, monkeypatch, job):
     plans = []
 
@@ -78,6 +78,7 @@ def test_quotes_meet_by_id_before_copies_are_sought(spark, tiny, monkeypatch, jo
         return write_snapshot(df, *args, **options)
 
     monkeypatch.setattr(fare_jobs, "write_snapshot", write)
+    monkeypatch.setattr(fare_jobs, "publish_tables", lambda *args: [])  # of the report, only its load is looked at
     getattr(fare_jobs, job)(spark, os.path.join(tiny, "fare_quotes.parquet"), tempfile.mkdtemp(prefix="fares-"))
     moved = plans[-1].index("REPARTITION_BY_COL")
     assert "SortAggregate" in plans[-1][:moved] and "SortAggregate" not in plans[-1][moved:]
