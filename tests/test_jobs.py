@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pytest
 
 from fieldfare.jobs import fares as fare_jobs
 from fieldfare.jobs import players as player_jobs
-from fieldfare.jobs.tables import latest_snapshot, write_snapshot
+from fieldfare.jobs.tables import latest_snapshot, stored_bytes, write_snapshot
 from fieldfare.plans import fares, players
 from fieldfare.sources.players import normalize_positions
 from reference import normalise
@@ -69,6 +70,28 @@ def test_load_rerun_publishes_the_same_table(spark, odd):
     assert os.path.isdir(first_path.replace("file:", ""))
 
 
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_a_larger_feed_is_dealt_to_more_tasks(spark, tiny, monkeypatch, kind):
+    source = os.path.join(tiny, "fare_quotes.parquet")
+    feed = fare_jobs.read_feed(spark, source)
+    load = fare_jobs.load_fare_quotes
+    if kind == "csv":
+        source = os.path.join(tempfile.mkdtemp(prefix="fare-csv-"), "quotes")
+        feed.write.option("header", True).option("escape", '"').csv(source)
+        load = fare_jobs.load_fare_csv
+    plans = []
+
+    def write(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_snapshot(df, *args, **options)
+
+    monkeypatch.setattr(fare_jobs, "write_snapshot", write)
+    monkeypatch.setattr(fare_jobs, "BYTES_PER_TASK", max(1, stored_bytes(spark, source) // 20), raising=False)
+    loaded = load(spark, source, tempfile.mkdtemp(prefix="fares-"))
+    assert int(re.search(r"hashpartitioning\(quote_id#\d+L, (\d+)\), REPARTITION", plans[0])[1]) >= 20
+    assert loaded.count() == feed.select("quote_id").distinct().count()
+
+
 @pytest.mark.parametrize("job", ["load_fare_quotes", "validate_fare_quotes", "split_fare_outliers", "fare_analysis_report"])
 def test_quotes_meet_by_id_before_copies_are_sought(spark, tiny, monkeypatch, job):
     plans = []
