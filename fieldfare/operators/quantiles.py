@@ -129,8 +129,9 @@ def percent_rank_within(df: DataFrame, keys: Sequence[str], value: str, name: st
 
     Equal to ``percent_rank()`` over the group, but ranks are computed on the
     distinct values and joined back on ``(keys, value)``: nulls match nulls.
+    The ranks, few beside the rows, are held in a hash table, so rows pass unsorted.
     """
-    ranks = value_ranks(df, keys, value)
+    ranks = value_ranks(df, keys, value).hint("shuffle_hash")
     cols = list(keys) + [value]
     left = df.alias("_l")
     right = ranks.alias("_r")

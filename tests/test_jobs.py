@@ -105,3 +105,9 @@ def test_quotes_meet_by_id_before_copies_are_sought(spark, tiny, monkeypatch, jo
     getattr(fare_jobs, job)(spark, os.path.join(tiny, "fare_quotes.parquet"), tempfile.mkdtemp(prefix="fares-"))
     moved = plans[-1].index("REPARTITION_BY_COL")
     assert "SortAggregate" in plans[-1][:moved] and "SortAggregate" not in plans[-1][moved:]
+
+
+def test_quotes_find_their_price_rank_unsorted(spark, tiny):
+    labels = fares.deal_labels(fare_jobs.read_feed(spark, os.path.join(tiny, "fare_quotes.parquet")), copies=False)
+    plan = labels._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
