@@ -5,7 +5,7 @@ vocabulary.  Wherever two bytes never do, the text is certain to be cut, whateve
 order of the merges.  So are the places where the vocabulary's own split pattern cuts.
 The fragments between these places are encoded independently and their ids concatenated.
 
-Texts repeat their words, so each task keeps what it found for the words it met.
+Texts repeat their words, so each process keeps what it found for the words it met.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,33 @@ from fieldfare.llm.textbytes import slices
 from fieldfare.llm.tokens import packed
 from fieldfare.sources.readers import table_path
 
-#: Words whose ids a task remembers; when there are more it starts anew, which changes no result.
+#: Words whose ids a task remembers; when there are more it keeps those of the texts at hand, which changes no result.
 REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 #: White space by Unicode's definition, at which no token crosses.
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 #: What Python's own split takes for white space although it is not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: How a file with word ends usually rewrites text and splits it.
+USUAL = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed",
+         "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+#: The same split for printable ASCII in lower case, whose bytes are spelt as themselves.
+PRINTABLE = re.compile("[!-~]+")
+PRINTABLE_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class ForcedBoundaryEncoder:
     """Texts to packed ids under a BPE file of the tokenizers library, given as the file's content.
 
     The file's normaliser and split pattern must leave white space outside all tokens.
+    Where they are the usual ones, printable ASCII is split by a regular expression, which
+    finds the same words in a tenth of the time.
     """
 
     def __init__(self, file: str):
@@ -50,6 +65,7 @@ class ForcedBoundaryEncoder:
         self.end = model.get("end_of_word_suffix") or ""
         whole = Tokenizer.from_str(file)
         self.normalizer, self.splitter = whole.normalizer, whole.pre_tokenizer
+        self.usual = all(rules[name] == rule for name, rule in USUAL.items())
         merges = [tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")) for pair in model["merges"]]
         #: Encoders for a fragment inside a word and for one at its end.
         self.inner = Tokenizer(BPE(model["vocab"], merges))
@@ -70,28 +86,38 @@ class ForcedBoundaryEncoder:
         """Find the ids of words, given as runs of byte characters."""
         parts = [self.fragments(word) for word in words]
         inner = list({fragment for part in parts if len(part) > 1 for fragment in part[:-1]})
-        last = [part[-1] for part in parts]
+        last = list({part[-1] for part in parts})
         found = {fragment: packed(x.ids) for fragment, x in zip(inner, self.inner.encode_batch(inner, add_special_tokens=False))}
-        for word, part, x in zip(words, parts, self.last.encode_batch(last, add_special_tokens=False)):
-            self.words[word] = b"".join([*map(found.__getitem__, part[:-1]), packed(x.ids)])
+        ends = {fragment: packed(x.ids) for fragment, x in zip(last, self.last.encode_batch(last, add_special_tokens=False))}
+        for word, part in zip(words, parts):
+            end = ends[part[-1]]
+            self.words[word] = end if len(part) == 1 else b"".join([*map(found.__getitem__, part[:-1]), end])
+
+    def _split(self, chunk: str) -> list[str]:
+        """The words of a run of text without white space, as runs of byte characters."""
+        if self.usual and PRINTABLE.fullmatch(chunk):
+            return PRINTABLE_WORDS.findall(chunk.lower())
+        normal = self.normalizer.normalize_str(chunk) if self.normalizer else chunk
+        return [word for word, _ in self.splitter.pre_tokenize_str(normal)]
 
     def _read(self, chunks: list[str]) -> None:
         """Find the ids of runs of text without white space."""
-        normal = map(self.normalizer.normalize_str, chunks) if self.normalizer else chunks
-        split = [[word for word, _ in self.splitter.pre_tokenize_str(text)] for text in normal]
+        split = [self._split(chunk) for chunk in chunks]
+        if len(self.words) > REMEMBERED:
+            self.words = still_used(self.words, split)
         new = list({word for words in split for word in words}.difference(self.words))
         self._learn(new)
         for chunk, words in zip(chunks, split):
             self.known[chunk] = self.words[words[0]] if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
-        for word in new if len(self.words) <= REMEMBERED else list(self.words):
-            if len(word) > LONGEST_REMEMBERED or len(self.words) > REMEMBERED:
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
                 del self.words[word]
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without special tokens."""
         split = [SPACE.split(text) if SEPARATORS.search(text) else text.split() for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known = still_used(self.known, split)
         self.known[""] = b""
         new = list({chunk for chunks in split for chunk in chunks}.difference(self.known))
         for i in range(0, len(new), 10_000):
@@ -110,6 +136,17 @@ class ForcedBoundaryEncoder:
         return [b"".join(self.special[part] if i % 2 else next(found) for i, part in enumerate(parts)) for parts in pieces]
 
 
+def still_used(known: dict[str, bytes], texts: list[list[str]]) -> dict[str, bytes]:
+    """What is known of the words of ``texts``, among which are the common ones."""
+    return {word: known[word] for word in {word for words in texts for word in words}.intersection(known)}
+
+
+@lru_cache(maxsize=1)
+def kept_encoder(file: str) -> ForcedBoundaryEncoder:
+    """The encoder of a file, kept with the words it knows for the next task of the same process."""
+    return ForcedBoundaryEncoder(file)
+
+
 def neighbouring_pairs(vocabulary: dict[str, int], end: str = "") -> set[tuple[str, str]]:
     """Every two bytes that stand side by side inside a token."""
     found: set[tuple[str, str]] = set()
@@ -129,7 +166,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ForcedBoundaryEncoder(content.value)
+        encode = kept_encoder(content.value)
         for batch in batches:
             for part in slices(batch):
                 ids = encode([text or "" for text in part.column("text").to_pylist()])

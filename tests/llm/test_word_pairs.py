@@ -65,3 +65,22 @@ def test_forgetting_words_changes_no_ids(encoder, monkeypatch):
     want = encoder(texts)
     monkeypatch.setattr(wordpairs, "REMEMBERED", 2)
     assert [encoder([text])[0] for text in texts] == want
+
+
+def test_printable_text_is_split_as_the_file_says(encoder):
+    assert encoder.usual
+    rng = random.Random(5)
+    signs = [*map(chr, range(33, 127)), *"'''", "'s", "'LL", "'Re", "the", "THE"]
+    for _ in range(3000):
+        chunk = "".join(rng.choices(signs, k=rng.randrange(1, 12)))
+        words = encoder.splitter.pre_tokenize_str(encoder.normalizer.normalize_str(chunk))
+        assert encoder._split(chunk) == [word for word, _ in words]
+
+
+def test_common_words_stay_known_when_others_are_forgotten(encoder, monkeypatch):
+    encoder(["river stone cloud"])
+    monkeypatch.setattr(wordpairs, "REMEMBERED", 2)
+    read = []
+    monkeypatch.setattr(encoder, "_read", lambda chunks, learn=encoder._read: (read.extend(chunks), learn(chunks)))
+    encoder(["river meadow"])
+    assert read == ["meadow"] and "cloud" not in encoder.known
