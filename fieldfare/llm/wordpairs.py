@@ -27,7 +27,7 @@ from fieldfare.llm.tokens import packed
 from fieldfare.sources.readers import table_path
 
 #: Words whose ids a task remembers; when there are more it keeps those of the texts at hand, which changes no result.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 #: White space by Unicode's definition, at which no token crosses.
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -45,14 +45,20 @@ USUAL = {
 #: The same split for printable ASCII in lower case, whose bytes are spelt as themselves.
 PRINTABLE = re.compile("[!-~]+")
 PRINTABLE_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: All but ASCII, Latin letters and common punctuation.  Of text without these characters the usual rules only lower the case.
+UNCOMMON = re.compile("[^\x00-\u012f\u0131-\u017f\u2010-\u2027\u20ac]")
+#: A sign right after a letter or digit, before which that split always cuts.
+SIGN = re.compile(r"[!-/:-@\[-`{-~](?<=[A-Za-z0-9\xc0-\xd6\xd8-\xf6\xf8-\xff].)")
+#: How byte characters spell the bytes from 127 on that are no visible character of that number.
+SPELT = {b: 256 + i for i, b in enumerate([*range(0x7F, 0xA1), 0xAD], 33)}
 
 
 class ForcedBoundaryEncoder:
     """Texts to packed ids under a BPE file of the tokenizers library, given as the file's content.
 
     The file's normaliser and split pattern must leave white space outside all tokens.
-    Where they are the usual ones, printable ASCII is split by a regular expression, which
-    finds the same words in a tenth of the time.
+    Where they are the usual ones, Latin text is lowered and cut at its signs as a whole, so
+    that a word is the same at the start, inside and at the end of a sentence.
     """
 
     def __init__(self, file: str):
@@ -73,28 +79,30 @@ class ForcedBoundaryEncoder:
         self.joined = neighbouring_pairs(model["vocab"], self.end)
         self.special = {token["content"]: packed([token["id"]]) for token in rules["added_tokens"]}
         self.apart = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        #: Ids of words met so far, as written in texts and as byte characters.
+        #: Ids of the runs of text without white space met so far.
         self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def fragments(self, word: str) -> list[str]:
         """``word``, a run of byte characters, cut wherever two neighbours never meet inside a token."""
+        if self.joined.issuperset(zip(word, word[1:])):
+            return [word]
         cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def _learn(self, words: list[str]) -> None:
-        """Find the ids of words, given as runs of byte characters."""
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words, given as runs of byte characters."""
         parts = [self.fragments(word) for word in words]
         inner = list({fragment for part in parts if len(part) > 1 for fragment in part[:-1]})
         last = list({part[-1] for part in parts})
-        found = {fragment: packed(x.ids) for fragment, x in zip(inner, self.inner.encode_batch(inner, add_special_tokens=False))}
-        ends = {fragment: packed(x.ids) for fragment, x in zip(last, self.last.encode_batch(last, add_special_tokens=False))}
-        for word, part in zip(words, parts):
-            end = ends[part[-1]]
-            self.words[word] = end if len(part) == 1 else b"".join([*map(found.__getitem__, part[:-1]), end])
+        found, ends = dict(zip(inner, merged(self.inner, inner))), dict(zip(last, merged(self.last, last)))
+        return {word: ends[word] if len(part) == 1 else b"".join([*map(found.__getitem__, part[:-1]), ends[part[-1]]])
+                for word, part in zip(words, parts)}
 
     def _split(self, chunk: str) -> list[str]:
         """The words of a run of text without white space, as runs of byte characters."""
+        if self.usual and chunk.isalpha() and not UNCOMMON.search(chunk):
+            word = chunk.lower()
+            return [word if word.isascii() else word.encode().decode("latin-1").translate(SPELT)]
         if self.usual and PRINTABLE.fullmatch(chunk):
             return PRINTABLE_WORDS.findall(chunk.lower())
         normal = self.normalizer.normalize_str(chunk) if self.normalizer else chunk
@@ -103,23 +111,23 @@ class ForcedBoundaryEncoder:
     def _read(self, chunks: list[str]) -> None:
         """Find the ids of runs of text without white space."""
         split = [self._split(chunk) for chunk in chunks]
-        if len(self.words) > REMEMBERED:
-            self.words = still_used(self.words, split)
-        new = list({word for words in split for word in words}.difference(self.words))
-        self._learn(new)
+        ids = self._learn(list({word for words in split for word in words}))
         for chunk, words in zip(chunks, split):
-            self.known[chunk] = self.words[words[0]] if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.words[word]
+            self.known[chunk] = ids[words[0]] if len(words) == 1 else b"".join(map(ids.__getitem__, words))
+
+    def _chunks(self, text: str) -> list[str]:
+        """``text`` cut at white space and, under the usual rules, before signs that follow a word."""
+        if self.usual:
+            text = SIGN.sub(r" \g<0>", text if UNCOMMON.search(text) else text.lower())
+        return SPACE.split(text) if SEPARATORS.search(text) else text.split()
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without special tokens."""
-        split = [SPACE.split(text) if SEPARATORS.search(text) else text.split() for text in texts]
+        split = [self._chunks(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = still_used(self.known, split)
         self.known[""] = b""
-        new = list({chunk for chunks in split for chunk in chunks}.difference(self.known))
+        new = list(set().union(*split).difference(self.known))
         for i in range(0, len(new), 10_000):
             self._read(new[i : i + 10_000])
         found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
@@ -136,9 +144,19 @@ class ForcedBoundaryEncoder:
         return [b"".join(self.special[part] if i % 2 else next(found) for i, part in enumerate(parts)) for parts in pieces]
 
 
+def merged(encoder, fragments: list[str]) -> list[bytes]:
+    """The packed ids of every fragment, merged by itself."""
+    if not fragments:
+        return []
+    found = encoder.encode(fragments, is_pretokenized=True, add_special_tokens=False)
+    ids = packed(found.ids)
+    ends = (4 * np.searchsorted(found.word_ids, np.arange(len(fragments) + 1))).tolist()
+    return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def still_used(known: dict[str, bytes], texts: list[list[str]]) -> dict[str, bytes]:
     """What is known of the words of ``texts``, among which are the common ones."""
-    return {word: known[word] for word in {word for words in texts for word in words}.intersection(known)}
+    return {word: known[word] for word in set().union(*texts).intersection(known)}
 
 
 @lru_cache(maxsize=1)

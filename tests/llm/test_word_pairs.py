@@ -84,3 +84,22 @@ def test_common_words_stay_known_when_others_are_forgotten(encoder, monkeypatch)
     monkeypatch.setattr(encoder, "_read", lambda chunks, learn=encoder._read: (read.extend(chunks), learn(chunks)))
     encoder(["river meadow"])
     assert read == ["meadow"] and "cloud" not in encoder.known
+
+
+def test_a_word_is_known_whatever_its_case_and_the_signs_after_it(encoder, monkeypatch):
+    encoder(["harbour été . , ! 's"])
+    read = []
+    monkeypatch.setattr(encoder, "_read", lambda chunks, learn=encoder._read: (read.extend(chunks), learn(chunks)))
+    encoder(["Harbour, HARBOUR. harbour's Été!"])
+    assert read == []
+
+
+def test_every_common_character_is_rewritten_and_split_as_the_file_says(encoder, path):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    common = [c for c in map(chr, range(0x3000)) if not wordpairs.UNCOMMON.search(c)]
+    assert len(common) > 400
+    texts = [text for c in common for text in (c, f"a{c}", f"{c}B", f"x{c}{c}. É{c}.{c}'S", f"7{c}'t α{c},")]
+    want = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == want
