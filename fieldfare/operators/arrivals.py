@@ -9,12 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Days of targets that one task handles together.  Each reference is sent to the blocks it can serve.
+#: Days of judged rows that one task handles together.  Each reference is sent to the blocks it can serve.
 BLOCK_DAYS = 10
 #: References that arrive while a run of targets does are compared one by one; runs are cut to hold at most so many.
 NEAR = 512
-RESULT = "id long, quantile long, num_reference long"
 
 
 def below_quantile(values: np.ndarray, arrived: np.ndarray, references: np.ndarray, reference_arrived: np.ndarray,
@@ -51,41 +51,40 @@ def below_quantile(values: np.ndarray, arrived: np.ndarray, references: np.ndarr
 def _judge(days: int, percent: int, least: int) -> Callable[[pa.Table], pa.Table]:
     def judge(table: pa.Table) -> pa.Table:
         table = table.sort_by("arrived")
-        is_target = pc.is_valid(table["id"])
-        targets = {name: table.filter(is_target)[name].to_numpy() for name in ("id", "day", "arrived", "value")}
-        others = {name: table.filter(pc.invert(is_target))[name].to_numpy() for name in ("day", "arrived", "value")}
+        day, arrived, value = (table[name].to_numpy() for name in ("day", "arrived", "value"))
+        judged = pc.is_valid(table["id"]).to_numpy()
         found = [(np.zeros(0, np.int64),) * 3]
-        for day in np.unique(targets["day"]):
-            own, near = targets["day"] == day, (others["day"] < day) & (others["day"] >= day - days)
-            place, quantile, known = below_quantile(targets["value"][own], targets["arrived"][own], others["value"][near],
-                                                    others["arrived"][near], percent, least)
-            found.append((targets["id"][own][place], quantile, known))
-        return pa.table(dict(zip(("id", "quantile", "num_reference"), map(np.concatenate, zip(*found)))))
+        for own_day in np.unique(day[judged]):
+            own, near = np.flatnonzero(judged & (day == own_day)), (day < own_day) & (day >= own_day - days)
+            place, quantile, known = below_quantile(value[own], arrived[own], value[near], arrived[near], percent, least)
+            found.append((own[place], quantile, known))
+        places, quantiles, known = map(np.concatenate, zip(*found))
+        return table.take(places).append_column("quantile", pa.array(quantiles)).append_column("num_reference", pa.array(known))
 
     return judge
 
 
-def cheap_on_arrival(targets: DataFrame, history: DataFrame, keys: list[str], days: int = 30, percent: int = 20,
+def cheap_on_arrival(rows: DataFrame, since: int, keys: list[str], days: int = 30, percent: int = 20,
                      least: int = 20) -> DataFrame:
-    """Targets whose value lies below a quantile of what their group's days before had brought when they arrived.
+    """Rows arrived from ``since`` on whose value lies below a quantile of what their group's days before had brought by then.
 
-    Both tables have ``keys``, ``day`` (a whole number), ``arrived`` and ``value`` (longs); ``targets`` also has ``id``.
-    References have the same keys (null is a value like any other), a day 1 to ``days`` before the target's and
-    an earlier arrival; at least ``least`` are needed.  Returns ``id``, ``quantile`` and ``num_reference``.
+    ``rows`` has ``id``, ``keys``, ``day`` (a whole number), ``arrived`` and ``value`` (longs).
+    References have the same keys (null is a value like any other), a day 1 to ``days`` before the judged row's and
+    an earlier arrival; at least ``least`` are needed.  Returns the rows found with ``quantile`` and ``num_reference``.
 
     The rows of a group are dealt out by blocks of days, so a busy group is many tasks, and
-    references go only where there are targets.
+    references go only where there are rows to judge.  A row is sent to its own block once, to be judged and as a reference.
     """
     def block(day: Column) -> Column:
         return F.floor(day / BLOCK_DAYS).cast("long")
 
-    columns = [*keys, "day", "arrived", "value"]
-    wanted = targets.select("id", *columns, block(F.col("day")).alias("block"))
-    served = history.select(F.lit(None).cast("long").alias("id"), *columns,
-                            F.explode(F.sequence(block(F.col("day") + 1), block(F.col("day") + days))).alias("block"))
-    groups = wanted.select(*(F.col(c).alias(f"_{c}") for c in (*keys, "block"))).distinct()
-    same = F.lit(True)
-    for c in (*keys, "block"):
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    served = served.join(groups, same, "left_semi")
-    return wanted.union(served).groupBy(*keys, "block").applyInArrow(_judge(days, percent, least), RESULT)
+    # In a struct nulls are equal, so the join and the grouping below share one shuffle.
+    group = F.struct(*keys).alias("group")
+    own, is_new = block(F.col("day")), F.col("arrived") >= since
+    wanted = rows.filter(is_new).select(group, own.alias("block")).distinct()
+    dealt = rows.select("id", group, "day", "arrived", "value", F.explode(F.sequence(own, block(F.col("day") + days))).alias("block"))
+    dealt = dealt.withColumn("id", F.when(is_new & (F.col("block") == own), F.col("id")))
+    near = dealt.join(wanted, ["group", "block"], "left_semi").select("group", "block", "id", "day", "arrived", "value")
+    result = T.StructType([*near.schema, T.StructField("quantile", T.LongType()), T.StructField("num_reference", T.LongType())])
+    found = near.groupBy("group", "block").applyInArrow(_judge(days, percent, least), result)
+    return found.select("id", "group.*", "day", "arrived", "value", "quantile", "num_reference")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,20 +30,22 @@ ALERTS = """quote_id long, route string, cabin_class string, search_date date, b
     p20_fare decimal(12,2), num_reference long"""
 
 
-def drop_alerts(targets: DataFrame, history: DataFrame) -> DataFrame:
-    """Alerts among ``targets``, judged by ``history``; both hold unique quotes.
+def drop_alerts(quotes: DataFrame, since: int) -> DataFrame:
+    """Alerts among the ``quotes`` received from ``since`` on (microseconds), judged by all of them; quotes are unique.
 
     Returned are ``ALERTS`` columns and ``received_at``.  A quote needs a fare, a search date and 20 reference fares.
     """
-    def priced(quotes: DataFrame) -> DataFrame:
-        return quotes.filter(F.col("base_fare").isNotNull() & F.col("search_date").isNotNull()).select(
-            F.col("quote_id").alias("id"), *GROUP, F.unix_date("search_date").cast("long").alias("day"),
-            F.unix_micros("received_at").alias("arrived"), (F.col("base_fare") * 100).cast("long").alias("value"))
+    priced = quotes.filter(F.col("base_fare").isNotNull() & F.col("search_date").isNotNull()).select(
+        F.col("quote_id").alias("id"), *GROUP, F.unix_date("search_date").cast("long").alias("day"),
+        F.unix_micros("received_at").alias("arrived"), (F.col("base_fare") * 100).cast("long").alias("value"))
 
-    found = cheap_on_arrival(priced(targets), priced(history), GROUP)
-    return targets.join(found, F.col("quote_id") == F.col("id")).select(
-        "quote_id", route_label().alias("route"), "cabin_class", "search_date", "base_fare",
-        (F.col("quantile").cast("decimal(12,0)") / 100).cast("decimal(12,2)").alias("p20_fare"), "num_reference", "received_at")
+    def fare(cents: str) -> Column:
+        return (F.col(cents).cast("decimal(12,0)") / 100).cast("decimal(12,2)")
+
+    return cheap_on_arrival(priced, since, GROUP).select(
+        F.col("id").alias("quote_id"), route_label().alias("route"), "cabin_class",
+        F.date_from_unix_date(F.col("day").cast("int")).alias("search_date"), fare("value").alias("base_fare"),
+        fare("quantile").alias("p20_fare"), "num_reference", F.timestamp_micros("arrived").alias("received_at"))
 
 
 def start_fare_drop_alerts(spark: SparkSession, source: str, root: str, checkpoint: str, available_now: bool = True,
@@ -54,17 +56,16 @@ def start_fare_drop_alerts(spark: SparkSession, source: str, root: str, checkpoi
 
     def publish(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        own = os.path.join(quotes_root, f"batch-{epoch:012d}")
-        write_snapshot(batch.select(COLUMNS), own)
-        new = session.read.parquet(latest_snapshot(session, own))
-        span = new.agg(F.min(F.unix_micros("received_at")).alias("since"), F.min("search_date").alias("first")).first()
-        if span.since is None:
+        stored = Observation()
+        first = F.min(F.unix_micros("received_at")).alias("since")
+        write_snapshot(batch.select(COLUMNS).observe(stored, first), os.path.join(quotes_root, f"batch-{epoch:012d}"))
+        since = stored.get["since"]
+        if since is None:
             return
         paths = [latest_snapshot(session, path) for path in child_folders(session, quotes_root) if path.rsplit("-", 1)[1] <= f"{epoch:012d}"]
         history = session.read.parquet(*filter(None, paths))
-        targets = history.filter(F.unix_micros("received_at") >= span.since)
         # The first moment of the batch is part of the name: from there on, it replaces what earlier batches said.
-        write_snapshot(drop_alerts(targets, history), os.path.join(alerts_root, f"batch-{epoch:012d}-{span.since}"))
+        write_snapshot(drop_alerts(history, since), os.path.join(alerts_root, f"batch-{epoch:012d}-{since}"))
 
     writer = (read_quote_stream(spark, source, max_files_per_trigger).select(COLUMNS).dropDuplicates(["quote_id"])
               .writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish))

@@ -86,3 +86,28 @@ def test_quantiles_over_many_arrivals(monkeypatch):
         if len(earlier) >= 20 and value < (p := earlier[-(-len(earlier) * 20 // 100) - 1]):
             want.append((i, p, len(earlier)))
     assert list(zip(place, quantile, known)) == want
+
+
+def test_stored_quotes_are_read_twice_and_dealt_out_once(spark, feed):
+    folder = new_run_folder(spark, "quotes")
+    land(spark, folder, list({row["quote_id"]: row for row in feed}.values()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = alerts.drop_alerts(spark.read.parquet(folder), 0)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(row)[:-1] for row in found.collect()} == expected(feed)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Once for the groups that have quotes to judge, and once for the quotes themselves.
+    assert plan.count("FileScan parquet") == 2 and plan.count("Exchange ") == 2, plan
+
+
+def test_batches_of_copies_or_without_times_add_nothing(spark, feed):
+    source, root = new_run_folder(spark, "feed"), new_run_folder(spark, "alerts")
+    land(spark, source, feed)
+    before = run(spark, source, root)
+    land(spark, source, feed[:50])
+    assert sorted(run(spark, source, root), key=str) == sorted(before, key=str)
+    land(spark, source, [quote(quote_id=-1, received_at=None)])
+    assert sorted(run(spark, source, root), key=str) == sorted(before, key=str)
