@@ -104,8 +104,10 @@ def _running_results(players: DataFrame, games: DataFrame, rounds: int) -> DataF
     """Candidates with ``_so_far``, what they brought before round 1, 2 and so on, and at last in all ``rounds``."""
     tasks = max(players.sparkSession.sparkContext.defaultParallelism, -(-players.count() // PLAYERS_PER_TASK))
     candidates = squad_candidates(players).repartition(tasks, "player_id").hint("shuffle_hash")
-    played = games.filter(F.col("round").between(1, rounds)).select(
-        "player_id", "round", *sorted({stat for stat, _ in ROLE_SCORES.values()})).repartition(tasks, "player_id")
+    stats = sorted({stat for stat, _ in ROLE_SCORES.values()})
+    # A game without any of the statistics adds nothing to a sum, so it need not move.
+    counts = F.greatest(*(F.col(stat) != 0 for stat in stats))
+    played = games.filter(F.col("round").between(1, rounds) & counts).select("player_id", "round", *stats).repartition(tasks, "player_id")
     sign = F.when(F.col("role") == "DEF", -1).otherwise(1)
     own = ["pool_id", "player_id", "role", "cost", "score"]
     results = candidates.join(played, "player_id", "left").select(*own, "round", (sign * role_statistic()).alias("_result"))

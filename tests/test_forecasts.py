@@ -115,6 +115,19 @@ def test_squads_are_chosen_anew_each_round(spark, tiny):
             assert found[pool, n] == want
 
 
+def test_games_that_add_nothing_stay_where_they_are(spark):
+    players = players_df(spark, [player(player_id=i, position=role) for i, role in enumerate(("FWD", "MID", "DEF", "GKP"), 1)])
+    folder = new_run_folder(spark, "games")
+    games_df(spark, [(1, 90, 2, 0, 0, 0), (1, 0, 0, 0, 0, 0), (1, 90, 1, None, None, None), (2, 90, None, None, None, None),
+                     (3, 90, 0, None, 2, 0)]).write.parquet(folder)
+    found = backtests._running_results(players, spark.read.parquet(folder), 5)
+    assert {r.player_id: r._so_far for r in found.collect()} == {
+        1: [0, 2, 2, 3, 3, 3], 2: [0] * 6, 3: [0, 0, 0, 0, 0, -2], 4: [0] * 6}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    moved = next(part for part in plan.split("Exchange ") if "FileScan parquet" in part)
+    assert "Filter" in moved and "greatest" in moved, plan
+
+
 @pytest.mark.parametrize("name", ["projection_backtest", "projection_model_test"])
 def test_games_are_not_sorted_to_find_their_player(spark, tiny, name):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
